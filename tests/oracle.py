@@ -32,7 +32,7 @@ def _norm(v):
             v = v.item()
         except (ValueError, AttributeError):
             pass
-    if v is pd.NaT:
+    if v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
