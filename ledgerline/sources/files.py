@@ -125,3 +125,20 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
 def string_schema(columns: list[str]) -> StructType:
     """A schema of nullable text columns."""
     return StructType([StructField(c, StringType(), True) for c in columns])
+
+
+def read_table_stream(spark: SparkSession, root: str, name: str, schema: StructType | str,
+                      files_per_batch: int | None = None) -> DataFrame:
+    """Stream the Parquet files of table ``name`` below ``root`` as they arrive.
+
+    A table stored as a folder is watched as that folder; a table stored as a single file is
+    watched through its parent folder with a file-name filter.
+    """
+    path = f"{root.rstrip('/')}/{name}.parquet"
+    fs, hpath, _ = _hadoop_fs(spark, path)
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if fs.exists(hpath) and not fs.getFileStatus(hpath).isDirectory():
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root.rstrip("/"))
+    return reader.parquet(path)
