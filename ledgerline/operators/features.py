@@ -19,13 +19,13 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.operators.statistics import covariance_matrix, exact_quantiles, long_values, moments
+from ledgerline.operators.statistics import covariance_matrix, exact_quantiles, long_values, moments, spread
 
 # Search range and refinement of the Yeo-Johnson parameter: a 21-point grid on [-5, 5],
-# then three finer grids around the best point, each ten times finer.
+# then two finer grids around the best point, each ten times finer (final step 0.005).
 YJ_RANGE = (-5.0, 5.0)
 YJ_POINTS = 21
-YJ_ROUNDS = 4
+YJ_ROUNDS = 3
 # Two quantile edges closer than this are merged.
 EDGE_EPSILON = 1e-8
 
@@ -207,7 +207,7 @@ def yj_loglik_table(df: DataFrame, cols: Sequence[str], grid: dict[str, list[flo
     (column, candidate) grid, and ``var_pop`` of the transform is aggregated per candidate.
     """
     spark = df.sparkSession
-    long = long_values(df, cols)
+    long = spread(long_values(df, cols))
     table = spark.createDataFrame([(c, float(l)) for c, ls in grid.items() for l in ls],
                                   "column_name string, lam double")
     x = F.col("value")

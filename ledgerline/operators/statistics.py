@@ -26,6 +26,16 @@ def long_values(df: DataFrame, cols: Sequence[str], name: str = "column_name", v
     return long.filter(F.col(value).isNotNull())
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores when the input has fewer partitions than cores.
+
+    Large inputs already have many scan partitions and pass through unchanged; a small
+    single-file input would otherwise put CPU-heavy work into one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def column_counts(long: DataFrame) -> dict[str, int]:
     """Non-NULL values per column of a long table (one small row per column)."""
     return {r["column_name"]: int(r["n"]) for r in long.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -67,19 +77,10 @@ def order_statistics(long: DataFrame, counts: dict[str, int], ranks: dict[str, s
         n = counts[c]
         for r in sorted(rs):
             probes[(c, r)] = (max(0.0, r / n - margin), min(1.0, (r + 1) / n + margin))
-    exprs = []
-    names = []
-    for c in ranks:
-        ps = sorted({p for (cc, _), pair in probes.items() if cc == c for p in pair})
-        exprs.append(F.percentile_approx(F.when(F.col("column_name") == c, F.col("value")), ps, accuracy))
-        names.append((c, ps))
-    sketch = long.agg(*exprs).first()
-    brackets = []
-    for i, (c, ps) in enumerate(names):
-        vals = dict(zip(ps, sketch[i]))
-        for (cc, r), (plo, phi) in probes.items():
-            if cc == c:
-                brackets.append((c, r, float(vals[plo]), float(vals[phi])))
+    probe_ps = sorted({p for pair in probes.values() for p in pair})
+    sketch = {r["column_name"]: dict(zip(probe_ps, r["q"])) for r in long.groupBy("column_name").agg(
+        F.percentile_approx("value", probe_ps, accuracy).alias("q")).collect()}
+    brackets = [(c, r, float(sketch[c][plo]), float(sketch[c][phi])) for (c, r), (plo, phi) in probes.items()]
     return _resolve(spark, long, brackets, counts)
 
 

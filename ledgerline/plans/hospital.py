@@ -1,7 +1,8 @@
 """Hospital mart: typed core tables in the catalog, KPI views, masked extracts per role.
 
 Four schemas hold the layers: ``<prefix>_raw`` (staging), ``<prefix>_core`` (the nine typed
-tables), ``<prefix>_analytics`` (KPI views) and ``<prefix>_security`` (masked extracts). Each
+tables), ``<prefix>_analytics`` (KPI views) and ``<prefix>_security``; per-role views live in
+``<prefix>_role_<role>``, with personal fields masked at read time for roles without clear access. Each
 load points the core tables at a fresh folder below the shared output folder, so a rerun
 replaces the tables without touching files of earlier runs.
 """
@@ -11,9 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators.clinical import (CORE_TABLES, MASKED_COLUMNS, ROLES, admissions_by_dept,
-                                           avg_stay_by_dept, length_of_stay, mask_columns,
-                                           masked_for_roles, outcome_by_dept, readable_objects)
+from ledgerline.operators.clinical import (CORE_TABLES, MASK, MASKED_COLUMNS, PRIVILEGED_ROLES, ROLES,
+                                           length_of_stay, masked_for_roles, readable_objects)
 from ledgerline.operators.quality import key_violations as key_violations_of
 from ledgerline.session import read_table, run_dir, shared_dir
 from ledgerline.sources.files import write_parquet
@@ -142,12 +142,8 @@ def hospital_model_tables(spark: SparkSession, root: str) -> DataFrame:
     load_model(spark, root)
     publish_kpi_views(spark)
     core = schema_name("core")
-    counts = None
-    for t in CORE_TABLES:
-        one = spark.table(f"{core}.{t}").agg(F.count(F.lit(1)).alias("rows_loaded")).select(
-            F.lit(t).alias("table_name"), "rows_loaded")
-        counts = one if counts is None else counts.unionByName(one)
-    return counts
+    rows = [(t, spark.table(f"{core}.{t}").count()) for t in CORE_TABLES]
+    return spark.createDataFrame(rows, "table_name string, rows_loaded bigint")
 
 
 def _kpi(spark: SparkSession, root: str, kpi: str) -> DataFrame:
@@ -194,49 +190,73 @@ def key_violations(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-def role_extracts(spark: SparkSession, root: str, out: str, roles=ROLES) -> DataFrame:
-    """Write, per role, the core tables and KPI views it may read (patients masked as it sees them).
+def publish_role_views(spark: SparkSession, prefix: str = PREFIX, roles=ROLES) -> list[tuple]:
+    """Publish, per role, views over the core tables and KPI views that role may read.
 
-    Extracts go to ``<out>/<role>/<object>``. Returns one row per role and object with its row count.
+    Views live in ``<prefix>_role_<role>``; the patients view applies the mask for roles
+    without clear access, so masking happens when the data is read and nothing is copied.
+    Returns ``(role, object, kind, view name, masked, source)`` per published view.
     """
-    sources = {t: read_table(spark, root, t) for t in LOADED}
-    enc, dept = sources["encounters"], sources["departments"]
-    kpis = {"admissions_by_dept": admissions_by_dept(enc, dept), "avg_stay_by_dept": avg_stay_by_dept(enc, dept),
-            "outcome_by_dept": outcome_by_dept(enc, dept)}
-    rows = []
+    core, analytics = schema_name("core", prefix), schema_name("analytics", prefix)
+    warehouse = f"{shared_dir(spark)}/ledgerline-warehouse"
+    published = []
     for role in roles:
         tables, views = readable_objects(role)
-        objects = {t: ("table", sources[t]) for t in tables if t in sources}
+        schema = f"{prefix}_role_{role.lower()}"
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {schema} LOCATION '{warehouse}/{schema}.db'")
+        for t in tables:
+            masked = t == "patients" and role not in PRIVILEGED_ROLES
+            source = f"{core}.{t}"
+            if masked:
+                cols = ", ".join(f"'{MASK}' AS {name}" if name in MASKED_COLUMNS else name
+                                 for name, _ in _table_columns(t))
+                body = f"SELECT {cols} FROM {source}"
+            else:
+                body = f"SELECT * FROM {source}"
+            spark.sql(f"CREATE OR REPLACE VIEW {schema}.{t} AS {body}")
+            published.append((role, t, "table", f"{schema}.{t}", masked, source))
         if views:
-            objects.update({k: ("view", v) for k, v in kpis.items()})
-        for name, (kind, df) in objects.items():
-            if name == "patients":
-                df = mask_columns(df, role)
-            path = f"{out}/{role.lower()}/{name}"
-            write_parquet(df, path)
-            n = spark.read.parquet(path).count()
-            masked = name == "patients" and role not in ("ACCOUNTADMIN", "ROLE_DATA_ENGINEER", "ROLE_DOCTOR")
-            rows.append((role, name, kind, n, masked, path))
+            for kpi, view in VIEWS.items():
+                source = f"{analytics}.{view}"
+                spark.sql(f"CREATE OR REPLACE VIEW {schema}.{kpi} AS SELECT * FROM {source}")
+                published.append((role, kpi, "view", f"{schema}.{kpi}", False, source))
+    return published
+
+
+def _role_summary(spark: SparkSession, published: list[tuple]) -> DataFrame:
+    """Row counts of the published role views; each underlying object is counted once."""
+    counts = {src: spark.table(src).count() for src in sorted({p[5] for p in published})}
+    rows = [(role, obj, kind, counts[src], masked, name) for role, obj, kind, name, masked, src in published]
     return spark.createDataFrame(
-        rows, "role string, object_name string, object_kind string, n_rows bigint, masked boolean, path string")
+        rows, "role string, object_name string, object_kind string, n_rows bigint, masked boolean, view_name string")
 
 
 def role_extract(spark: SparkSession, root: str) -> DataFrame:
-    """Per-role extracts of the loaded tables and KPI views, masked and limited to each role's grants."""
-    return role_extracts(spark, root, run_dir(spark, "role_extract"))
+    """Per-role views of the loaded tables and KPI views, masked and limited to each role's grants."""
+    load_model(spark, root)
+    publish_kpi_views(spark)
+    return _role_summary(spark, publish_role_views(spark))
+
+
+def materialize_role_extracts(spark: SparkSession, published: list[tuple], out: str) -> None:
+    """Write the published role views as Parquet folders ``<out>/<role>/<object>``, for hand-off."""
+    for role, obj, _, name, _, _ in published:
+        write_parquet(spark.table(name), f"{out}/{role.lower()}/{obj}")
 
 
 def hospital_mart(spark: SparkSession, root: str) -> DataFrame:
-    """Whole mart: model tables loaded, KPI views published, per-role extracts written.
+    """Whole mart: model tables loaded, KPI views published, per-role views published.
 
-    Returns the row counts of the core tables and of every extract in one table.
+    Returns the row counts of the core tables and of every role's views in one table.
     """
-    tables = hospital_model_tables(spark, root).select(
-        F.lit("ACCOUNTADMIN").alias("role"), F.col("table_name").alias("object_name"),
-        F.lit("core_table").alias("object_kind"), F.col("rows_loaded").alias("n_rows"))
-    extracts = role_extracts(spark, root, run_dir(spark, "hospital_mart")).select(
-        "role", "object_name", "object_kind", "n_rows")
-    return tables.unionByName(extracts)
+    load_model(spark, root)
+    publish_kpi_views(spark)
+    core = schema_name("core")
+    tables = [(t, spark.table(f"{core}.{t}").count()) for t in CORE_TABLES]
+    base = spark.createDataFrame([("ACCOUNTADMIN", t, "core_table", n) for t, n in tables],
+                                 "role string, object_name string, object_kind string, n_rows bigint")
+    roles = _role_summary(spark, publish_role_views(spark)).select("role", "object_name", "object_kind", "n_rows")
+    return base.unionByName(roles)
 
 
 # Reference answers in DuckDB SQL.

@@ -64,6 +64,11 @@ def test_role_extract_follows_grants(spark, tiny):
     assert ("ROLE_DATA_ENGINEER", "admissions_by_dept") not in rows
     assert rows[("ROLE_NURSE", "patients")].masked and not rows[("ROLE_DOCTOR", "patients")].masked
     assert ("ROLE_ADMIN_STAFF", "departments") in rows and ("ROLE_ADMIN_STAFF", "vitals_iot") not in rows
+    nurse = spark.table(rows[("ROLE_NURSE", "patients")].view_name)
+    assert nurse.filter(f"email <> '{MASK}' OR email IS NULL OR fiscal_code <> '{MASK}'").count() == 0
+    doctor = spark.table(rows[("ROLE_DOCTOR", "patients")].view_name)
+    assert doctor.exceptAll(spark.table("hospital_core.patients")).count() == 0
+    assert rows[("ROLE_NURSE", "patients")].n_rows == spark.read.parquet(f"{tiny}/patients.parquet").count()
 
 
 def test_sketches_are_close(spark, small):
