@@ -41,22 +41,37 @@ def column_counts(long: DataFrame) -> dict[str, int]:
     return {r["column_name"]: int(r["n"]) for r in long.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
 
 
-def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float]) -> DataFrame:
+def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
+                    accuracy: int = BRACKET_ACCURACY) -> DataFrame:
     """Quantiles with linear interpolation: the p-quantile sits at position ``p * (n - 1)``.
 
+    One aggregate gives each column's count and a sketch at ``p`` and ``p +- 3/accuracy``;
+    those sketch values bracket the order statistics around ``p * (n - 1)``. One grouped
+    count checks each bracket, and only values inside a bracket are ranked. A bracket that
+    does not hold (possible only for small columns) falls back to the whole column.
     Returns ``(column_name, prob, value)``; a column without values gives no rows.
     """
     spark = df.sparkSession
-    long = long_values(df, cols)
-    counts = column_counts(long)
-    ranks: dict[str, set[int]] = {}
-    for c, n in counts.items():
+    long = spread(long_values(df, cols))
+    delta = 3.0 / accuracy
+    probe_ps = sorted({min(1.0, max(0.0, p + d)) for p in probs for d in (-delta, 0.0, delta)})
+    stats = long.groupBy("column_name").agg(F.count(F.lit(1)).alias("n"),
+                                            F.percentile_approx("value", probe_ps, accuracy).alias("q")).collect()
+    brackets, seen = [], set()
+    for r in stats:
+        c, n, sketch = r["column_name"], int(r["n"]), dict(zip(probe_ps, r["q"]))
         for p in probs:
             pos = p * (n - 1)
-            ranks.setdefault(c, set()).update({math.floor(pos), math.ceil(pos)})
-    picked = order_statistics(long, counts, ranks)
+            lo_v = float(sketch[min(1.0, max(0.0, p - delta))])
+            hi_v = float(sketch[min(1.0, max(0.0, p + delta))])
+            for rank in (math.floor(pos), math.ceil(pos)):
+                if (c, rank) not in seen:
+                    seen.add((c, rank))
+                    brackets.append((c, rank, lo_v, hi_v))
+    picked = _resolve(spark, long, brackets, None) if brackets else {}
     rows = []
-    for c, n in counts.items():
+    for r in stats:
+        c, n = r["column_name"], int(r["n"])
         for p in probs:
             pos = p * (n - 1)
             lo, hi = math.floor(pos), math.ceil(pos)

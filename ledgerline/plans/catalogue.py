@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators.extract import extract_records
 from ledgerline.operators.relational import filter_numeric_text, select_rename
+from ledgerline.operators.statistics import spread
 from ledgerline.session import read_table, run_dir
 from ledgerline.sources.files import text_columns, write_csv, write_csv_single
 
@@ -18,7 +19,7 @@ MOVIE_REPORT = {"title": "Film", "genresgenregenre": "Genere", "rating": "Valuta
 
 def product_catalog(spark: SparkSession, root: str) -> DataFrame:
     """One record per product card of the stored pages; also written as UTF-8 CSV with header."""
-    records = extract_records(read_table(spark, root, "product_pages"))
+    records = extract_records(spread(read_table(spark, root, "product_pages")))
     write_csv(records, run_dir(spark, "product_catalog") + "/products")
     return records
 

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from ledgerline.operators.regression import split_flag
 from ledgerline.operators.text import (accuracy, confusion_counts, corpus_profile, fit_classifier,
                                        fit_text_features, term_document_frequency)
+from ledgerline.operators.statistics import spread
 from ledgerline.session import read_table, run_dir
 from ledgerline.sources.files import write_parquet
 
 
 def _docs(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "documents")
+    return spread(read_table(spark, root, "documents"))
 
 
 def corpus_profile_query(spark: SparkSession, root: str) -> DataFrame:

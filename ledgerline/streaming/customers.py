@@ -1,13 +1,18 @@
 """Incremental customer load: validate and deduplicate batch files as they arrive.
 
-Each micro-batch is validated row by row (stateless). Valid rows are grouped by trimmed id
-into a stateful step that remembers, per id, whether a row already won; within a batch the
-smallest ``record_no`` wins. The step streams through a key's rows holding only the current
-candidate, so an id repeated on a large share of rows never sits whole in memory.
+Each micro-batch is validated row by row. Within a batch the smallest ``record_no`` per
+trimmed id wins among valid rows; an id already claimed by an earlier batch makes every
+row of it a duplicate. Two ways to remember claimed ids are offered:
+
+- ``claims`` (default): every batch writes the ids it claimed into a claims table under
+  its own ``batch_id``; a batch consults only claims of earlier batches. All of it is joins
+  and aggregates in the JVM, and a replayed batch sees exactly what it saw the first time.
+  Each batch reads the claimed ids of all earlier batches once.
+- ``store``: a keyed state store remembers each claimed id (``applyInPandasWithState``);
+  a batch touches only its own ids, at the price of one Python call per id.
 
 Every batch is written into its own ``batch_id`` partition with partition overwrite, so a
-batch replayed after a failure replaces its own output instead of adding a second copy, and
-the state store (in the checkpoint) keeps winners unique across batches and restarts.
+batch replayed after a failure replaces its own output instead of adding a second copy.
 """
 
 from __future__ import annotations
@@ -22,6 +27,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from ledgerline.functions.columns import date_any_format, flag_from_text, number_from_text, trim_text
 from ledgerline.operators.quality import DUPLICATE_REASON, validate_rows
+from ledgerline.operators.statistics import spread
 from ledgerline.plans.customers import (CLEAN_COLUMNS, FIELDS, RAW_COLUMNS, REJECTED_COLUMNS, clean_customers,
                                         customer_checks)
 from ledgerline.session import run_dir
@@ -76,22 +82,67 @@ def _parsed_fields(df: DataFrame) -> DataFrame:
                            "_is_active": flag_from_text("is_active")})
 
 
+def _write_partition(df: DataFrame, path: str, batch_id: int) -> None:
+    (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+
+
+def _route(tagged: DataFrame, out: str, batch_id: int) -> None:
+    clean = clean_customers(tagged)
+    rejected = tagged.filter(F.col("rejection_reason").isNotNull()).select(*REJECTED_COLUMNS)
+    _write_partition(clean, f"{out}/customers", batch_id)
+    _write_partition(rejected, f"{out}/quarantine", batch_id)
+
+
 def _write_batch(out: str):
     """Route one tagged micro-batch into the customers and quarantine folders, idempotently."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        tagged = _parsed_fields(batch)
-        clean = clean_customers(tagged)
-        rejected = tagged.filter(F.col("rejection_reason").isNotNull()).select(*REJECTED_COLUMNS)
-        for df, name in ((clean, "customers"), (rejected, "quarantine")):
-            (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{out}/{name}"))
+        _route(_parsed_fields(batch), out, batch_id)
+    return write
+
+
+def _earlier_claims(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+    fs_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = fs_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(fs_path):
+        return None
+    return spark.read.parquet(path).filter(F.col("batch_id") < batch_id).select("_id")
+
+
+def _claim_batch(out: str):
+    """Validate one raw micro-batch, claim its first valid rows against earlier claims, route it."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        parsed = _parsed_fields(spread(batch).select(*RAW_COLUMNS, trim_text("customer_id").alias("_id")))
+        checked = validate_rows(parsed, customer_checks()).persist()
+        try:
+            first = (checked.filter(F.col("rejection_reason").isNull())
+                     .groupBy("_id").agg(F.min("record_no").alias("record_no")))
+            earlier = _earlier_claims(spark, f"{out}/claims", batch_id)
+            claims = first if earlier is None else first.join(earlier, "_id", "left_anti")
+            _write_partition(claims, f"{out}/claims", batch_id)
+            won = spark.read.parquet(f"{out}/claims").filter(F.col("batch_id") == batch_id).select(
+                "_id", "record_no", F.lit(True).alias("_winner"))
+            tagged = checked.join(won, ["_id", "record_no"], "left").withColumn(
+                "rejection_reason", F.when(F.col("rejection_reason").isNull() & F.col("_winner").isNull(),
+                                           F.lit(DUPLICATE_REASON)).otherwise(F.col("rejection_reason")))
+            _route(tagged, out, batch_id)
+        finally:
+            checked.unpersist()
     return write
 
 
-def run_customer_stream(raw: DataFrame, out: str, checkpoint: str, available_now: bool = True):
-    """Start (and with ``available_now`` finish) the incremental load from a streaming source."""
-    writer = (tag_stream(raw).writeStream.foreachBatch(_write_batch(out))
-              .option("checkpointLocation", checkpoint).outputMode("append"))
+def run_customer_stream(raw: DataFrame, out: str, checkpoint: str, available_now: bool = True,
+                        state: str = "claims"):
+    """Start (and with ``available_now`` finish) the incremental load from a streaming source.
+
+    ``state`` chooses how claimed ids are remembered: ``claims`` or ``store`` (see above).
+    """
+    if state == "store":
+        writer = tag_stream(raw).writeStream.foreachBatch(_write_batch(out))
+    else:
+        writer = raw.writeStream.foreachBatch(_claim_batch(out))
+    writer = writer.option("checkpointLocation", checkpoint).outputMode("append")
     query = writer.trigger(availableNow=True).start() if available_now else writer.start()
     if available_now:
         query.awaitTermination()

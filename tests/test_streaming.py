@@ -19,7 +19,11 @@ def _land(df, folder, key, order):
     return len(keys)
 
 
-def test_customer_stream_equals_batch_across_batches_and_restart(spark, small):
+import pytest
+
+
+@pytest.mark.parametrize("state", ["claims", "store"])
+def test_customer_stream_equals_batch_across_batches_and_restart(spark, small, state):
     raw = spark.read.parquet(f"{small}/raw_customers.parquet")
     expected = batch_customers.customer_clean_load(spark, small)
     rejected = batch_customers.customer_rejections(spark, small)
@@ -31,14 +35,14 @@ def test_customer_stream_equals_batch_across_batches_and_restart(spark, small):
         sub = raw.filter(F.col("batch_file").isin(part))
         _land(sub, f"{land}/{name}", "batch_file", "record_no")
         source = spark.readStream.schema(sc.RAW_SCHEMA).option("maxFilesPerTrigger", 2).parquet(f"{land}/*/*")
-        sc.run_customer_stream(source, out, ckpt)
+        sc.run_customer_stream(source, out, ckpt, state=state)
     got = sc.read_stream_output(spark, out, "customers").select(*batch_customers.CLEAN_COLUMNS)
     assert got.count() == expected.count()
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
     quarantine = sc.read_stream_output(spark, out, "quarantine").select(*batch_customers.REJECTED_COLUMNS)
     assert quarantine.exceptAll(rejected).count() == 0 and rejected.exceptAll(quarantine).count() == 0
     source = spark.readStream.schema(sc.RAW_SCHEMA).parquet(f"{land}/*/*")
-    sc.run_customer_stream(source, out, ckpt)
+    sc.run_customer_stream(source, out, ckpt, state=state)
     assert sc.read_stream_output(spark, out, "customers").count() == expected.count()
 
 
