@@ -36,7 +36,7 @@ def top_rated_titles(spark: SparkSession, root: str) -> DataFrame:
     return report
 
 
-# Reference answers in DuckDB SQL.
+# Expected results stated in DuckDB SQL.
 _WS = r"[\t\n\x0B\f\r\x{85}\p{Z}]"
 _RATING = f"regexp_replace(rating, '^{_WS}+|{_WS}+$', '', 'g')"
 TOP_RATED_SQL = f"""

@@ -53,7 +53,7 @@ def classify_articles(spark: SparkSession, root: str) -> DataFrame:
     return scored
 
 
-# Reference answers in DuckDB SQL.
+# Expected results stated in DuckDB SQL.
 _NOT_WS = r"[^\t\n\x0B\f\r\x{85}\p{Z}]+"
 CORPUS_PROFILE_SQL = f"""
 SELECT lang, count(*) AS n_docs, avg(w) AS avg_words, min(w) AS min_words, max(w) AS max_words,

@@ -259,7 +259,7 @@ def hospital_mart(spark: SparkSession, root: str) -> DataFrame:
     return base.unionByName(roles)
 
 
-# Reference answers in DuckDB SQL.
+# Expected results stated in DuckDB SQL.
 ADMISSIONS_SQL = """
 SELECT e.department_id, d.department_name, count(*) AS total_encounters
 FROM encounters e LEFT JOIN departments d ON d.department_id = e.department_id GROUP BY 1, 2

@@ -130,7 +130,7 @@ def index_report(spark: SparkSession, root: str) -> DataFrame:
         F.lit(out).alias("report_dir"))
 
 
-# Reference answers in DuckDB SQL.
+# Expected results stated in DuckDB SQL.
 _TYPED = r"""
 SELECT quote_id, index_code,
   timezone('UTC', CASE

@@ -130,7 +130,7 @@ def coin_weekly_gold(spark: SparkSession, root: str) -> DataFrame:
             .select("asset", "date", "price_ma10", "google_trend").orderBy("asset", "date"))
 
 
-# Reference answers in DuckDB SQL over the raw tables.
+# Expected results stated in DuckDB SQL over the raw tables.
 _WS = r"[\t\n\x0B\f\r\x{85}\p{Z}]"
 _TRIM = "regexp_replace(COL, '^" + _WS + "+|" + _WS + "+$', '', 'g')"
 _PRICE_TEXT = _TRIM.replace("COL", "col1")

@@ -114,7 +114,7 @@ def regression_workflow(spark: SparkSession, root: str) -> DataFrame:
     return _comparison(spark, result).withColumn("model_path", F.concat(F.lit(out + "/"), F.col("model")))
 
 
-# Reference answers in DuckDB SQL.
+# Expected results stated in DuckDB SQL.
 DESCRIBE_SQL = "\nUNION ALL\n".join(
     f"SELECT '{c}' AS column_name, count({c}) AS count, avg({c}) AS mean, stddev_samp({c}) AS std, "
     f"min({c}) AS min, quantile_cont({c}, 0.25) AS q25, quantile_cont({c}, 0.5) AS q50, "

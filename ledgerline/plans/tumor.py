@@ -254,7 +254,7 @@ def prep_numeric_pca(spark: SparkSession, root: str) -> DataFrame:
     return long.select(ID, F.substring("component", 3, 10).cast("int").alias("component"), "value")
 
 
-# Reference answers in DuckDB SQL.
+# Expected results stated in DuckDB SQL.
 _NUM_LIST = ", ".join(NUMERIC)
 PREVIEW_SQL = "SELECT * FROM tumor_cases ORDER BY case_id LIMIT 5"
 TARGET_COUNTS_SQL = """
@@ -284,3 +284,46 @@ LEFT JOIN (
          count(*) AS n
   FROM tumor_cases, (SELECT min({c}) AS lo, max({c}) AS hi FROM tumor_cases) s2
   WHERE {c} IS NOT NULL GROUP BY 1) h ON h.bin = b.bin""" for c in NUMERIC)
+
+
+def _skew_sql(c: str) -> str:
+    return f"CASE WHEN count({c}) < 3 THEN NULL WHEN var_pop({c}) = 0 THEN 0.0 ELSE skewness({c}) END"
+
+
+COLUMN_SKEWNESS_SQL = f"""
+SELECT column_name, n, skewness,
+       CAST(row_number() OVER (ORDER BY abs(skewness) DESC NULLS LAST, column_name) AS INTEGER) AS abs_rank
+FROM ({' UNION ALL '.join(f"SELECT '{c}' AS column_name, count({c}) AS n, {_skew_sql(c)} AS skewness FROM tumor_cases"
+                          for c in NUMERIC)}) s
+"""
+SKEW_ROUTING_SQL = f"""
+WITH s AS ({' UNION ALL '.join(f"SELECT '{c}' AS column_name, {i} AS pos, {_skew_sql(c)} AS skewness "
+                               f"FROM tumor_cases WHERE target = 1" for i, c in enumerate(NUMERIC))})
+SELECT column_name, skewness, CASE WHEN abs(skewness) > 1 THEN 'skewed' ELSE 'symmetric' END AS route,
+  CAST(row_number() OVER (ORDER BY CASE WHEN abs(skewness) > 1 THEN 1 ELSE 0 END,
+                                   CASE WHEN abs(skewness) > 1 THEN NULL ELSE pos END,
+                                   abs(skewness) DESC, column_name) AS INTEGER) AS position
+FROM s
+"""
+_ALL_COLUMNS = ["case_id", *NUMERIC, *CATEGORICAL, "target"]
+NULL_COUNTS_SQL = f"""
+SELECT column_name, null_count, null_count / total AS null_share,
+       CAST(row_number() OVER (ORDER BY null_count DESC, column_name) AS INTEGER) AS null_rank
+FROM ({' UNION ALL '.join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL{f' OR isnan({c})' if c in NUMERIC else ''}) "
+    f"AS null_count, count(*) AS total FROM tumor_cases" for c in _ALL_COLUMNS)}) s
+"""
+_PROBS = "[" + ", ".join(str(i / 20) for i in range(21)) + "]"
+QUANTILE_EDGES_SQL = f"""
+WITH cand AS ({' UNION ALL '.join(
+    f"SELECT '{c}' AS column_name, unnest(q) AS e, generate_subscripts(q, 1) AS i FROM ("
+    f"SELECT quantile_cont(coalesce({c}, m), {_PROBS}) AS q FROM tumor_cases, "
+    f"(SELECT avg({c}) AS m FROM tumor_cases) a) s" for c in NUMERIC)}),
+kept AS (SELECT column_name, e, i FROM (
+           SELECT *, lag(e) OVER (PARTITION BY column_name ORDER BY i) AS prev FROM cand) s
+         WHERE prev IS NULL OR e - prev > 1e-8),
+numbered AS (SELECT column_name, CAST(row_number() OVER (PARTITION BY column_name ORDER BY i) - 1 AS INTEGER)
+                    AS edge_no, e AS edge FROM kept)
+SELECT * FROM numbered
+UNION ALL SELECT column_name, 1, max(edge) FROM numbered GROUP BY column_name HAVING count(*) = 1
+"""

@@ -63,7 +63,7 @@ def vitals_distinct_patients_approx(spark: SparkSession, root: str) -> DataFrame
     return distinct_patients_per_day(read_table(spark, root, "vitals_iot"))
 
 
-# Reference answer in DuckDB SQL (exact; the sketched queries are checked against exact counts in tests).
+# Expected result stated in DuckDB SQL (exact; the sketched queries are checked against exact counts in tests).
 DAILY_SUMMARY_SQL = """
 WITH d AS (SELECT DISTINCT * FROM vitals_iot)
 SELECT patient_id, CAST(measure_ts AS DATE) AS day, count(*) AS readings,

@@ -1,4 +1,4 @@
-"""Stock index report against reference SQL, plus zone and gap rules."""
+"""Stock index report against DuckDB SQL, plus zone and gap rules."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Coin layers against reference SQL, plus the edge cases of the silver typing rules."""
+"""Coin layers against DuckDB SQL, plus the edge cases of the silver typing rules."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Progression summaries against reference SQL; fits against NumPy solutions."""
+"""Progression summaries against DuckDB SQL; fits against NumPy solutions."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Tumour profiling and preprocessing against reference SQL and NumPy."""
+"""Tumour profiling and preprocessing against DuckDB SQL and NumPy."""
 
 from __future__ import annotations
 
@@ -21,6 +21,10 @@ CASES = [
     (tumor.category_encoding, tumor.CATEGORY_CODES_SQL),
     (tumor.feature_fill_values, tumor.FILL_VALUES_SQL),
     (tumor.histogram_query, tumor.HISTOGRAM_SQL),
+    (tumor.column_skewness, tumor.COLUMN_SKEWNESS_SQL),
+    (tumor.skew_routing, tumor.SKEW_ROUTING_SQL),
+    (tumor.null_counts_query, tumor.NULL_COUNTS_SQL),
+    (tumor.quantile_bin_edges, tumor.QUANTILE_EDGES_SQL),
 ]
 
 
