@@ -98,9 +98,25 @@ def load_model_table(spark: SparkSession, df: DataFrame, table: str, prefix: str
     df.select(*cols).write.insertInto(f"{schema_name('core', prefix)}.{table}", overwrite=True)
 
 
-def publish_kpi_views(spark: SparkSession, prefix: str = PREFIX) -> dict[str, str]:
-    """Publish the three department KPI views over the catalog's core tables."""
-    core, analytics = schema_name("core", prefix), schema_name("analytics", prefix)
+def register_source_tables(spark: SparkSession, root: str, tables, prefix: str = PREFIX) -> str:
+    """Register input tables in ``<prefix>_source`` as external catalog tables over their files.
+
+    Nothing is copied and nothing is ever written through these tables; dropping one drops
+    only its catalog entry. Returns the schema name.
+    """
+    schema = schema_name("source", prefix)
+    warehouse = f"{shared_dir(spark)}/ledgerline-warehouse"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {schema} LOCATION '{warehouse}/{schema}.db'")
+    for t in tables:
+        spark.sql(f"DROP TABLE IF EXISTS {schema}.{t}")
+        spark.sql(f"CREATE TABLE {schema}.{t} ({CORE_DDL[t]}) USING parquet "
+                  f"LOCATION '{root.rstrip('/')}/{t}.parquet'")
+    return schema
+
+
+def publish_kpi_views(spark: SparkSession, prefix: str = PREFIX, tables_schema: str | None = None) -> dict[str, str]:
+    """Publish the three department KPI views over catalog tables (the core tables by default)."""
+    core, analytics = tables_schema or schema_name("core", prefix), schema_name("analytics", prefix)
     bodies = {
         "admissions_by_dept": f"""
             SELECT e.department_id, d.department_name, COUNT(*) AS total_encounters
@@ -147,11 +163,11 @@ def hospital_model_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _kpi(spark: SparkSession, root: str, kpi: str) -> DataFrame:
-    location = run_dir(spark, f"hospital_{kpi}") + "/core"
-    create_model_tables(spark, location, tables=("encounters", "departments"))
-    for t in ("encounters", "departments"):
-        load_model_table(spark, read_table(spark, root, t), t)
-    return spark.table(publish_kpi_views(spark)[kpi])
+    for layer in LAYERS:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {schema_name(layer)} "
+                  f"LOCATION '{shared_dir(spark)}/ledgerline-warehouse/{schema_name(layer)}.db'")
+    source = register_source_tables(spark, root, ("encounters", "departments"))
+    return spark.table(publish_kpi_views(spark, tables_schema=source)[kpi])
 
 
 def admissions_by_dept_view(spark: SparkSession, root: str) -> DataFrame:
