@@ -73,16 +73,26 @@ def price_daily_return(prices: DataFrame) -> DataFrame:
     return daily_return(prices, "price", by=["asset"], order=PRICE_ORDER, bucket=F.col("date"))
 
 
-def market_gold(prices: DataFrame, trends: DataFrame, day_offset: int = 0) -> DataFrame:
-    """Weekly ``price_ma10`` per asset joined to the trend row dated on the week's Monday.
+def weekly_mean(df: DataFrame, date: str, value: str, by=("asset",)) -> DataFrame:
+    """Mean of ``value`` per series and week, the week labelled by its Monday (``week_start``)."""
+    return (df.withColumn("week_start", week_start(date))
+            .groupBy(*by, "week_start").agg(F.avg(value).alias(value)))
+
+
+def join_price_trend(weekly: DataFrame, trend: DataFrame, by=("asset",), day_offset: int = 0) -> DataFrame:
+    """Inner join of weekly prices to trend rows dated exactly on the week start.
 
     ``day_offset`` shifts trend dates before matching (``1`` matches Sunday-dated weeks).
+    A repeated trend week gives one row per trend row.
     """
-    weekly = (price_moving_average(prices)
-              .withColumn("week_start", week_start("date"))
-              .groupBy("asset", "week_start").agg(F.avg("price_ma10").alias("price_ma10")))
-    trend = trends.select("asset", F.date_add("week_date", day_offset).alias("week_start"), "google_trend")
-    return (weekly.join(trend, ["asset", "week_start"], "inner")
+    t = trend.select(*by, F.date_add("week_date", day_offset).alias("week_start"), "google_trend")
+    return weekly.join(t, [*by, "week_start"], "inner")
+
+
+def market_gold(prices: DataFrame, trends: DataFrame, day_offset: int = 0) -> DataFrame:
+    """Weekly ``price_ma10`` per asset joined to the trend row dated on the week's Monday."""
+    weekly = weekly_mean(price_moving_average(prices), "date", "price_ma10")
+    return (join_price_trend(weekly, trends, day_offset=day_offset)
             .select("asset", F.col("week_start").alias("date"), "price_ma10", "google_trend"))
 
 
