@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 
 # Accuracy of the sketch that brackets order statistics (rank error about n / 10000).
 BRACKET_ACCURACY = 10000
+# Most values one bracket may hold before it is narrowed by a sketch of its own range.
+MAX_BRACKET_VALUES = 2_000_000
+# Even probabilities at which an oversized bracket is re-sketched.
+REFINE_GRID = [i / 1000 for i in range(1001)]
 
 
 def long_values(df: DataFrame, cols: Sequence[str], name: str = "column_name", value: str = "value",
@@ -68,7 +72,7 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
                 if (c, rank) not in seen:
                     seen.add((c, rank))
                     brackets.append((c, rank, lo_v, hi_v))
-    picked = _resolve(spark, long, brackets, None) if brackets else {}
+    picked = _resolve(spark, long, brackets, {r['column_name']: int(r['n']) for r in stats}) if brackets else {}
     rows = []
     for r in stats:
         c, n = r["column_name"], int(r["n"])
@@ -131,34 +135,69 @@ def _rank_counts(long: DataFrame, bounds: dict[str, list[float]]) -> dict[str, t
     return out
 
 
-def _resolve(spark, long: DataFrame, brackets, counts) -> dict[tuple[str, int], float]:
+def _resolve(spark, long: DataFrame, brackets, counts, max_values: int | None = None) -> dict[tuple[str, int], float]:
+    """Exact values at the bracketed ranks: count below each bracket, narrow oversized
+    brackets, then rank the values inside each bracket."""
+    max_values = MAX_BRACKET_VALUES if max_values is None else max_values
     bounds = {}
     for c, _, lo, hi in brackets:
         bounds.setdefault(c, set()).update({lo, hi})
     bounds = {c: sorted(b) for c, b in bounds.items()}
     ranks_below = _rank_counts(long, bounds)
-    chosen = []
+    good = []
     for c, r, lo, hi in brackets:
         lt, le = ranks_below[c]
-        below, upto = lt[bounds[c].index(lo)], le[bounds[c].index(hi)]
-        if below <= r < upto:
-            chosen.append((c, r, lo, hi, below))
-        else:
-            chosen.append((c, r, -math.inf, math.inf, 0))
-    table = spark.createDataFrame(
-        [(c, [(r, lo, hi, b) for cc, r, lo, hi, b in chosen if cc == c]) for c in bounds],
-        "column_name string, brackets array<struct<rank:long, lo:double, hi:double, below:long>>")
-    v = F.col("value")
-    inside = (long.join(F.broadcast(table), "column_name")
-              .select("column_name", "value", F.explode(
-                  F.filter("brackets", lambda b: (v >= b["lo"]) & (v <= b["hi"]))).alias("b")))
-    w = Window.partitionBy("column_name", F.col("b.rank")).orderBy("value")
-    hits = (inside.withColumn("_pos", F.col("b.below") + F.row_number().over(w) - 1)
-            .filter(F.col("_pos") == F.col("b.rank"))
-            .select("column_name", F.col("b.rank").alias("rank"), "value").collect())
+        b, u = lt[bounds[c].index(lo)], le[bounds[c].index(hi)]
+        good.append((c, r, lo, hi, b, u) if b <= r < u else
+                    (c, r, -math.inf, math.inf, 0, counts[c] if counts else counts_of(ranks_below, c)))
+    for _ in range(4):
+        big = [g for g in good if g[5] - g[4] > max_values]
+        if not big:
+            break
+        good = [g for g in good if g[5] - g[4] <= max_values] + _narrow(spark, long, big)
+    chosen = spark.createDataFrame([g[:5] for g in good],
+                                   "column_name string, rank long, lo double, hi double, below long")
+    inside = (long.join(F.broadcast(chosen), "column_name")
+              .filter((F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi"))))
+    w = Window.partitionBy("column_name", "rank").orderBy("value")
+    hits = (inside.withColumn("_pos", F.col("below") + F.row_number().over(w) - 1)
+            .filter(F.col("_pos") == F.col("rank")).select("column_name", "rank", "value").collect())
     return {(h["column_name"], h["rank"]): float(h["value"]) for h in hits}
 
 
+def counts_of(ranks_below, c) -> int:
+    lt, le = ranks_below[c]
+    return le[-1] if le else 0
+
+
+def _narrow(spark, long: DataFrame, big) -> list[tuple]:
+    """Re-sketch each oversized bracket on its own value range and count the new bounds."""
+    table = spark.createDataFrame([(c, r, lo, hi) for c, r, lo, hi, _, _ in big],
+                                  "column_name string, rank long, lo double, hi double")
+    sub = (long.join(F.broadcast(table), "column_name")
+           .filter((F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi")))
+           .select(F.concat_ws("#", "column_name", F.col("rank").cast("string")).alias("column_name"), "value"))
+    sketch = {r["column_name"]: r["q"] for r in sub.groupBy("column_name").agg(
+        F.percentile_approx("value", REFINE_GRID, BRACKET_ACCURACY).alias("q")).collect()}
+    step = REFINE_GRID[1] + 3.0 / BRACKET_ACCURACY
+    proposals = {}
+    for c, r, lo, hi, below, upto in big:
+        key = f"{c}#{r}"
+        t = (r - below) / max(1, upto - below)
+        grid = dict(zip(REFINE_GRID, sketch[key]))
+        nlo = grid[max(p for p in REFINE_GRID if p <= max(0.0, t - step))]
+        nhi = grid[min(p for p in REFINE_GRID if p >= min(1.0, t + step))]
+        proposals[key] = (c, r, lo, hi, below, upto, float(nlo), float(nhi))
+    counted = _rank_counts(sub, {k: sorted({p[6], p[7]}) for k, p in proposals.items()})
+    out = []
+    for key, (c, r, lo, hi, below, upto, nlo, nhi) in proposals.items():
+        bs = sorted({nlo, nhi})
+        lt, le = counted[key]
+        nb, nu = below + lt[bs.index(nlo)], below + le[bs.index(nhi)]
+        out.append((c, r, nlo, nhi, nb, nu) if nb <= r < nu else (c, r, lo, hi, below, upto))
+    return out
+
+
 def moments(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Per column over non-NULL values: n, mean, population and sample deviation, min, max, skewness.
 

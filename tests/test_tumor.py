@@ -163,3 +163,20 @@ def test_skew_before_after(spark, small):
     assert rows and all(abs(r.skew_after) < abs(r.skew_before) for r in rows)
     routes = {r.column_name: r for r in tumor.skew_routing(spark, small).collect()}
     assert {r.column_name for r in rows} == {c for c, r in routes.items() if r.route == "skewed"}
+
+
+def test_exact_quantiles_with_narrowed_brackets(spark):
+    from ledgerline.operators import statistics as st
+    rng = np.random.default_rng(7)
+    vals = rng.lognormal(size=30000)
+    df = spark.createDataFrame([(float(v), float(v) // 1) for v in vals], "a double, b double")
+    long = st.long_values(df, ["a", "b"])
+    n = 30000
+    ranks = [0, 7, 14999, 15000, 29999]
+    brackets = [(c, r, -math.inf, math.inf) for c in ("a", "b") for r in ranks]
+    got = st._resolve(spark, long, brackets, None, max_values=500)
+    for c, col in (("a", vals), ("b", np.floor(vals))):
+        srt = np.sort(col)
+        for r in ranks:
+            assert got[(c, r)] == srt[r], (c, r)
+    assert n == len(vals)
