@@ -161,6 +161,18 @@ def fit_medians(df: DataFrame, cols: Sequence[str]) -> dict[str, float | None]:
     return {c: got.get(c) for c in cols}
 
 
+def modes_from_codes(codes: DataFrame, cols: Sequence[str]) -> tuple[dict[str, str | None], dict[str, dict[str, int]]]:
+    """Modes (most rows, ties to the smallest text) and code maps from one category-count table."""
+    modes: dict[str, tuple[int, str]] = {}
+    out: dict[str, dict[str, int]] = {}
+    for r in codes.orderBy("column_name", "code").collect():
+        out.setdefault(r["column_name"], {})[r["category"]] = int(r["code"])
+        cur = modes.get(r["column_name"])
+        if cur is None or r["n"] > cur[0]:
+            modes[r["column_name"]] = (int(r["n"]), r["category"])
+    return {c: modes[c][1] if c in modes else None for c in cols}, out
+
+
 def fit_modes(df: DataFrame, cols: Sequence[str]) -> dict[str, str | None]:
     """Most frequent non-NULL value of each column as text; ties go to the smallest text.
 
@@ -214,25 +226,36 @@ def yj_loglik_table(df: DataFrame, cols: Sequence[str], grid: dict[str, list[flo
     scored = (long.join(F.broadcast(table), "column_name")
               .groupBy("column_name", "lam")
               .agg(F.count(F.lit(1)).alias("n"), F.var_pop(yeo_johnson(x, F.col("lam"))).alias("v"),
+                   F.avg(yeo_johnson(x, F.col("lam"))).alias("m"),
                    F.sum(F.signum(x) * F.log1p(F.abs(x))).alias("s")))
     n = F.col("n").cast("double")
-    return scored.select("column_name", "lam", "n", "v",
+    return scored.select("column_name", "lam", "n", "v", "m",
                          (-n / 2.0 * F.log(F.col("v")) + (F.col("lam") - 1.0) * F.col("s")).alias("ll"))
 
 
-def fit_yeo_johnson(df: DataFrame, cols: Sequence[str]) -> dict[str, tuple[int, float | None]]:
+def fit_yeo_johnson(df: DataFrame, cols: Sequence[str], stats: dict | None = None,
+                    with_scale: bool = False) -> dict[str, tuple]:
     """Maximum-likelihood Yeo-Johnson parameter in [-5, 5] per column, with the count used.
 
-    NULL parameter for a column with fewer than two values or a constant one.
+    NULL parameter for a column with fewer than two values or a constant one. ``stats`` may
+    pass the column moments already computed on ``df`` (saving a scan). With ``with_scale``
+    each entry also carries the mean and population deviation of the transformed values,
+    read from the last grid scan, so standardizing afterwards needs no further pass.
     """
-    stats = {r["column_name"]: r for r in moments(df, cols).collect()}
+    if stats is None:
+        stats = {r["column_name"]: r for r in moments(df, cols).collect()}
     live = [c for c in cols if c in stats and stats[c]["n"] >= 2 and (stats[c]["std_pop"] or 0) > 0]
-    out = {c: (int(stats[c]["n"]) if c in stats else 0, None) for c in cols}
+    out = {}
+    for c in cols:
+        n = int(stats[c]["n"]) if c in stats else 0
+        mean = stats[c]["mean"] if c in stats else None
+        out[c] = (n, None, mean, 0.0) if with_scale else (n, None)
     if not live:
         return out
     lo, hi = YJ_RANGE
     step = (hi - lo) / (YJ_POINTS - 1)
     centre = {c: 0.0 for c in live}
+    best: dict[str, tuple] = {}
     for rnd in range(YJ_ROUNDS):
         if rnd == 0:
             grid = {c: [lo + i * step for i in range(YJ_POINTS)] for c in live}
@@ -240,19 +263,23 @@ def fit_yeo_johnson(df: DataFrame, cols: Sequence[str]) -> dict[str, tuple[int,
             half = (YJ_POINTS - 1) // 2
             grid = {c: sorted({min(hi, max(lo, centre[c] + (i - half) * step)) for i in range(YJ_POINTS)})
                     for c in live}
-        rows = yj_loglik_table(df, live, grid).collect()
-        best: dict[str, tuple[float, float]] = {}
-        for r in rows:
+        best = {}
+        for r in yj_loglik_table(df, live, grid).collect():
             ll = r["ll"]
             if ll is None or (isinstance(ll, float) and math.isnan(ll)):
                 continue
             cur = best.get(r["column_name"])
             if cur is None or ll > cur[0]:
-                best[r["column_name"]] = (ll, r["lam"])
+                best[r["column_name"]] = (ll, r["lam"], r["m"], r["v"])
         centre = {c: best[c][1] if c in best else centre[c] for c in live}
         step /= 10.0
     for c in live:
-        out[c] = (int(stats[c]["n"]), centre[c])
+        n = int(stats[c]["n"])
+        if with_scale:
+            _, lam, m, v = best.get(c, (None, centre[c], None, None))
+            out[c] = (n, lam, m, math.sqrt(v) if v is not None and v > 0 else 0.0)
+        else:
+            out[c] = (n, centre[c])
     return out
 
 

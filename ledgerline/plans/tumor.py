@@ -142,8 +142,7 @@ def fit_binned_encoding(df: DataFrame) -> PipelineModel:
     means = fx.fit_means(df, NUMERIC)
     filled = fx.FillMissing(means).transform(df)
     edges = fx.quantile_edges(filled, NUMERIC, 20, exact=True)
-    modes = fx.fit_modes(df, CATEGORICAL)
-    codes = fx.codes_dict(fx.fit_category_codes(df, CATEGORICAL))
+    modes, codes = fx.modes_from_codes(fx.fit_category_codes(df, CATEGORICAL), CATEGORICAL)
     return PipelineModel(stages=[fx.FillMissing(means), fx.BinByEdges(edges), fx.FillMissing(modes),
                                  fx.CategoryCodes(codes, one_hot=False)])
 
@@ -180,11 +179,11 @@ def fit_positive_class(df: DataFrame) -> tuple[PipelineModel, list[str]]:
     means = fx.fit_means(df, symmetric)
     medians = fx.fit_medians(df, skewed)
     filled = fx.FillMissing({**means, **medians}).transform(df)
-    lambdas = {c: lam for c, (_, lam) in fx.fit_yeo_johnson(filled, skewed).items()}
-    powered = fx.PowerTransform(lambdas).transform(filled)
-    scale = fx.standard_spec(fx.fit_scaler(powered, symmetric + skewed))
-    modes = fx.fit_modes(df, CATEGORICAL)
-    codes = fx.codes_dict(fx.fit_category_codes(fx.FillMissing(modes).transform(df), CATEGORICAL))
+    fitted = fx.fit_yeo_johnson(filled, skewed, with_scale=True)
+    lambdas = {c: f[1] for c, f in fitted.items()}
+    scale = {c: (f[2] or 0.0, f[3] or 0.0) for c, f in fitted.items()}
+    scale.update(fx.standard_spec(fx.fit_scaler(filled, symmetric)) if symmetric else {})
+    modes, codes = fx.modes_from_codes(fx.fit_category_codes(df, CATEGORICAL), CATEGORICAL)
     model = PipelineModel(stages=[fx.FillMissing({**means, **medians}), fx.PowerTransform(lambdas),
                                   fx.AffineScale(scale), fx.FillMissing(modes), fx.CategoryCodes(codes, one_hot=True)])
     indicators = [f"{c}={cat}" for c in CATEGORICAL for cat in codes.get(c, {})]
@@ -218,10 +217,12 @@ def _standardized(df: DataFrame, power: bool) -> tuple[list, DataFrame]:
     stages = [fx.FillMissing(means)]
     cur = stages[0].transform(df)
     if power:
-        lambdas = {c: lam for c, (_, lam) in fx.fit_yeo_johnson(cur, NUMERIC).items()}
-        stages.append(fx.PowerTransform(lambdas))
+        fitted = fx.fit_yeo_johnson(cur, NUMERIC, with_scale=True)
+        stages.append(fx.PowerTransform({c: f[1] for c, f in fitted.items()}))
         cur = stages[-1].transform(cur)
-    stages.append(fx.AffineScale(fx.standard_spec(fx.fit_scaler(cur, NUMERIC))))
+        stages.append(fx.AffineScale({c: (f[2] or 0.0, f[3] or 0.0) for c, f in fitted.items()}))
+    else:
+        stages.append(fx.AffineScale(fx.standard_spec(fx.fit_scaler(cur, NUMERIC))))
     return stages, stages[-1].transform(cur)
 
 
