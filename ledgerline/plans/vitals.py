@@ -51,6 +51,36 @@ def distinct_patients_per_day(vitals: DataFrame) -> DataFrame:
                  F.hll_sketch_estimate(F.hll_sketch_agg("patient_id", DISTINCT_LG_K)).alias("approx_patients")))
 
 
+# Plausibility limits of bedside readings; outside them a reading is flagged, never changed.
+HEART_RATE_RANGE = (20, 250)
+SPO2_MIN = 50
+CELSIUS_MAX = 45.0
+
+
+def quality_flags(vitals: DataFrame) -> DataFrame:
+    """One row per distinct reading with flags for sensor glitches and unit or order mistakes.
+
+    ``hr_glitch``: heart rate outside 20..250; ``spo2_glitch``: saturation below 50;
+    ``pressure_swapped``: systolic below diastolic; ``temperature_fahrenheit``: a temperature
+    above 45, which only a Fahrenheit reading reaches. NULL readings are not flagged.
+    """
+    hr, spo2 = F.col("heart_rate"), F.col("spo2")
+    flags = {
+        "hr_glitch": F.coalesce((hr < HEART_RATE_RANGE[0]) | (hr > HEART_RATE_RANGE[1]), F.lit(False)),
+        "spo2_glitch": F.coalesce(spo2 < SPO2_MIN, F.lit(False)),
+        "pressure_swapped": F.coalesce(F.col("systolic_bp") < F.col("diastolic_bp"), F.lit(False)),
+        "temperature_fahrenheit": F.coalesce(F.col("temperature_c") > CELSIUS_MAX, F.lit(False)),
+    }
+    out = distinct_readings(vitals).select("vital_id", "patient_id", "measure_ts", *[v.alias(k) for k, v in flags.items()])
+    return out.withColumn("any_flag", F.col("hr_glitch") | F.col("spo2_glitch") | F.col("pressure_swapped")
+                          | F.col("temperature_fahrenheit"))
+
+
+def vitals_quality_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Plausibility flags of every distinct bedside reading."""
+    return quality_flags(read_table(spark, root, "vitals_iot"))
+
+
 def vitals_daily_summary(spark: SparkSession, root: str) -> DataFrame:
     return daily_summary(read_table(spark, root, "vitals_iot"))
 
@@ -63,6 +93,18 @@ def vitals_distinct_patients_approx(spark: SparkSession, root: str) -> DataFrame
     return distinct_patients_per_day(read_table(spark, root, "vitals_iot"))
 
 
+QUALITY_FLAGS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM vitals_iot)
+SELECT vital_id, patient_id, measure_ts,
+  coalesce(heart_rate < 20 OR heart_rate > 250, false) AS hr_glitch,
+  coalesce(spo2 < 50, false) AS spo2_glitch,
+  coalesce(systolic_bp < diastolic_bp, false) AS pressure_swapped,
+  coalesce(temperature_c > 45.0, false) AS temperature_fahrenheit,
+  coalesce(heart_rate < 20 OR heart_rate > 250, false) OR coalesce(spo2 < 50, false)
+    OR coalesce(systolic_bp < diastolic_bp, false) OR coalesce(temperature_c > 45.0, false) AS any_flag
+FROM d
+"""
+
 # Expected result stated in DuckDB SQL (exact; the sketched queries are checked against exact counts in tests).
 DAILY_SUMMARY_SQL = """
 WITH d AS (SELECT DISTINCT * FROM vitals_iot)

@@ -19,6 +19,7 @@ CASES = [
     (hospital.masked_patients, hospital.MASKED_PATIENTS_SQL),
     (hospital.key_violations, hospital.KEY_VIOLATIONS_SQL),
     (vitals.vitals_daily_summary, vitals.DAILY_SUMMARY_SQL),
+    (vitals.vitals_quality_flags, vitals.QUALITY_FLAGS_SQL),
 ]
 
 
