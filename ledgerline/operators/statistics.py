@@ -229,34 +229,35 @@ def pearson(x: Column, y: Column) -> Column:
 
 
 def correlation_pairs(df: DataFrame, cols: Sequence[str], pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """``(col_a, col_b, corr, n_pairs)`` for the given pairs, all in one aggregate."""
+    """``(col_a, col_b, corr, n_pairs)`` for the given pairs.
+
+    Every row emits one ``(pair, x, y)`` entry per distinct unordered pair, and the entries
+    are aggregated per pair (combined map-side), so each pair drops only its own NULL rows.
+    """
     spark = df.sparkSession
     uniq = sorted({tuple(sorted(p)) for p in pairs})
-    exprs = []
-    for i, (a, b) in enumerate(uniq):
-        xa, xb = F.col(a).cast("double"), F.col(b).cast("double")
-        exprs += [pearson(xa, xb).alias(f"r{i}"), F.regr_count(xb, xa).alias(f"n{i}"),
-                  F.regr_sxx(xb, xa).alias(f"s{i}")]
-    row = df.agg(*exprs).first()
-    stats = {p: (row[f"r{i}"], int(row[f"n{i}"] or 0), row[f"s{i}"]) for i, p in enumerate(uniq)}
+    entries = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(a).cast("double").alias("x"),
+                                 F.col(b).cast("double").alias("y")) for a, b in uniq])
+    long = df.select(F.explode(entries).alias("p")).select("p.*")
+    stats = {(r["a"], r["b"]): (r["r"], int(r["n"] or 0)) for r in long.groupBy("a", "b").agg(
+        pearson(F.col("x"), F.col("y")).alias("r"), F.regr_count("y", "x").alias("n")).collect()}
     out = []
     for a, b in pairs:
-        r, n, sxx = stats[tuple(sorted((a, b)))]
-        if a == b and r is not None and n >= 2 and sxx:
+        r, n = stats.get(tuple(sorted((a, b))), (None, 0))
+        if a == b and r is not None:
             r = 1.0
         out.append((a, b, None if r is None else float(r), n))
     return spark.createDataFrame(out, "col_a string, col_b string, corr double, n_pairs bigint")
 
 
 def covariance_matrix(df: DataFrame, cols: Sequence[str]) -> list[list[float]]:
-    """Sample covariance (divisor n - 1) of every pair of columns, from one aggregate."""
+    """Sample covariance (divisor n - 1) of every pair of columns, aggregated per pair."""
     d = len(cols)
-    exprs = [F.covar_samp(F.col(cols[i]).cast("double"), F.col(cols[j]).cast("double")).alias(f"c{i}_{j}")
-             for i in range(d) for j in range(i, d)]
-    row = df.agg(*exprs).first()
+    entries = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.col(cols[i]).cast("double").alias("x"),
+                                 F.col(cols[j]).cast("double").alias("y")) for i in range(d) for j in range(i, d)])
+    long = df.select(F.explode(entries).alias("p")).select("p.*")
     m = [[0.0] * d for _ in range(d)]
-    for i in range(d):
-        for j in range(i, d):
-            v = row[f"c{i}_{j}"]
-            m[i][j] = m[j][i] = float(v) if v is not None else 0.0
+    for r in long.groupBy("i", "j").agg(F.covar_samp("x", "y").alias("c")).collect():
+        v = float(r["c"]) if r["c"] is not None else 0.0
+        m[r["i"]][r["j"]] = m[r["j"]][r["i"]] = v
     return m
