@@ -40,11 +40,6 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
-def column_counts(long: DataFrame) -> dict[str, int]:
-    """Non-NULL values per column of a long table (one small row per column)."""
-    return {r["column_name"]: int(r["n"]) for r in long.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
-
-
 def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
                     accuracy: int = BRACKET_ACCURACY) -> DataFrame:
     """Quantiles with linear interpolation: the p-quantile sits at position ``p * (n - 1)``.
@@ -84,25 +79,6 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
     return spark.createDataFrame(rows, "column_name string, prob double, value double")
 
 
-def order_statistics(long: DataFrame, counts: dict[str, int], ranks: dict[str, set[int]],
-                     accuracy: int = BRACKET_ACCURACY) -> dict[tuple[str, int], float]:
-    """The values at 0-based ``ranks`` of each column of a long ``(column_name, value)`` table."""
-    spark = long.sparkSession
-    if not ranks:
-        return {}
-    margin = 2.0 / accuracy
-    probes = {}
-    for c, rs in ranks.items():
-        n = counts[c]
-        for r in sorted(rs):
-            probes[(c, r)] = (max(0.0, r / n - margin), min(1.0, (r + 1) / n + margin))
-    probe_ps = sorted({p for pair in probes.values() for p in pair})
-    sketch = {r["column_name"]: dict(zip(probe_ps, r["q"])) for r in long.groupBy("column_name").agg(
-        F.percentile_approx("value", probe_ps, accuracy).alias("q")).collect()}
-    brackets = [(c, r, float(sketch[c][plo]), float(sketch[c][phi])) for (c, r), (plo, phi) in probes.items()]
-    return _resolve(spark, long, brackets, counts)
-
-
 def _rank_counts(long: DataFrame, bounds: dict[str, list[float]]) -> dict[str, tuple[list[int], list[int]]]:
     """For each column's sorted bounds, how many values lie strictly below and at-or-below each.
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerline.operators.extract import extract_records
 from ledgerline.operators.relational import filter_numeric_text, select_rename

@@ -7,7 +7,6 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from ledgerline.operators import features as fx
 from ledgerline.plans import indices, tumor
 from ledgerline.plans import corpus
 
