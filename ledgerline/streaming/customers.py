@@ -160,9 +160,19 @@ def stream_source(spark: SparkSession, path: str, files_per_batch: int | None =
     return reader.parquet(path)
 
 
+def register_stream_tables(spark: SparkSession, out: str, customers: str = "customers_stream",
+                           quarantine: str = "customers_quarantine") -> None:
+    """Expose the stream's output folders as catalog tables (external, partitioned by batch)."""
+    for name, folder in ((customers, "customers"), (quarantine, "quarantine")):
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.createTable(name, path=f"{out}/{folder}", source="parquet")
+        spark.catalog.recoverPartitions(name)
+
+
 def customer_quality_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stream the raw customer table into the customers and quarantine tables; return the customers."""
     out = run_dir(spark, "customer_quality_stream")
     source = read_table_stream(spark, root, "raw_customers", RAW_SCHEMA)
     run_customer_stream(source, out, f"{out}/_checkpoint")
-    return read_stream_output(spark, out, "customers").select(*CLEAN_COLUMNS)
+    register_stream_tables(spark, out)
+    return spark.table("customers_stream").select(*CLEAN_COLUMNS)

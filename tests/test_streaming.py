@@ -72,6 +72,7 @@ def test_vitals_streams_equal_batch(spark, small):
     _land(days.drop("_d"), f"{work}/land", "_m", "received_ts")
     source = spark.readStream.schema(sv.VITALS_DDL).option("maxFilesPerTrigger", 3).parquet(f"{work}/land/*")
     sv.run_dedup(source, f"{work}/readings", f"{work}/ck1")
+    sv.run_dedup(spark.readStream.schema(sv.VITALS_DDL).parquet(f"{work}/land/*"), f"{work}/readings", f"{work}/ck1")
     readings = spark.read.parquet(f"{work}/readings")
     assert readings.count() == vit.select("vital_id").distinct().count()
     assert readings.exceptAll(vit.dropDuplicates(["vital_id"])).count() == 0
@@ -81,3 +82,10 @@ def test_vitals_streams_equal_batch(spark, small):
     static = sv.hourly_aggregates(vit.dropDuplicates(["vital_id"]))
     assert got.count() == static.count()
     assert got.exceptAll(static).count() == 0
+
+
+def test_customer_stream_query_registers_tables(spark, tiny):
+    got = sc.customer_quality_stream(spark, tiny)
+    expected = batch_customers.customer_clean_load(spark, tiny)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    assert spark.table("customers_quarantine").count() == batch_customers.customer_rejections(spark, tiny).count()
