@@ -138,14 +138,14 @@ def test_pca_ratios(spark, small, cases):
     assert sum(r.kept for r in rows) == k
 
 
-def test_prepared_tables_and_reload(spark, small):
+def test_prepared_tables_and_reload(spark, small, tmp_path):
     df = spark.read.parquet(f"{small}/tumor_cases.parquet")
     pos = df.filter("target = 1")
     model, outputs = tumor.fit_positive_class(pos)
     out = model.transform(pos)
     stats = out.agg(*[fx.F.avg(fx.F.col(f"`{c}`")).alias(c) for c in outputs if "=" not in c]).first()
     assert all(abs(v) < 1e-9 for v in stats)
-    path = f"{spark.conf.get('ledgerline.output.dir', '/tmp')}/test-model-{id(model)}"
+    path = str(tmp_path / "positive-model")
     model.write().overwrite().save(path)
     again = PipelineModel.load(path).transform(pos)
     a = out.select("case_id", *[fx.F.col(f"`{c}`") for c in outputs]).orderBy("case_id").collect()
