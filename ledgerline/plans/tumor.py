@@ -328,3 +328,39 @@ numbered AS (SELECT column_name, CAST(row_number() OVER (PARTITION BY column_nam
 SELECT * FROM numbered
 UNION ALL SELECT column_name, 1, max(edge) FROM numbered GROUP BY column_name HAVING count(*) = 1
 """
+
+
+def _mode_sql(c: str) -> str:
+    return (f"(SELECT v FROM (SELECT CAST({c} AS VARCHAR) AS v, count(*) AS n FROM tumor_cases "
+            f"WHERE {c} IS NOT NULL GROUP BY 1) s ORDER BY n DESC, v COLLATE \"C\" LIMIT 1)")
+
+
+MUTUAL_INFORMATION_SQL = f"""
+WITH edges AS ({QUANTILE_EDGES_SQL}),
+inner_edges AS (
+  SELECT e.column_name, e.edge FROM edges e
+  JOIN (SELECT column_name, max(edge_no) AS last FROM edges GROUP BY 1) m ON m.column_name = e.column_name
+  WHERE e.edge_no > 0 AND e.edge_no < m.last),
+vals AS ({' UNION ALL '.join(
+    f"SELECT target, '{c}' AS column_name, coalesce({c}, (SELECT avg({c}) FROM tumor_cases)) AS v FROM tumor_cases"
+    for c in NUMERIC)}),
+binned AS (
+  SELECT v.target, v.column_name,
+         CAST((SELECT count(*) FROM inner_edges i WHERE i.column_name = v.column_name AND i.edge <= v.v) AS DOUBLE) AS x
+  FROM vals v),
+codes AS ({CATEGORY_CODES_SQL}),
+cats AS ({' UNION ALL '.join(
+    f"SELECT target, '{c}' AS column_name, coalesce(CAST({c} AS VARCHAR), {_mode_sql(c)}) AS category FROM tumor_cases"
+    for c in CATEGORICAL)}),
+coded AS (SELECT c.target, c.column_name, CAST(k.code AS DOUBLE) AS x FROM cats c
+          JOIN codes k ON k.column_name = c.column_name AND k.category = c.category),
+joint AS (SELECT column_name, x, target, count(*) AS nxy FROM (SELECT * FROM binned UNION ALL SELECT * FROM coded) a
+          GROUP BY 1, 2, 3),
+m AS (SELECT *, sum(nxy) OVER (PARTITION BY column_name) AS n, sum(nxy) OVER (PARTITION BY column_name, x) AS nx,
+             sum(nxy) OVER (PARTITION BY column_name, target) AS ny FROM joint),
+mi AS (SELECT column_name, sum(nxy / n * ln(nxy * n / (nx * ny))) AS mutual_info FROM m GROUP BY 1)
+SELECT column_name, mutual_info,
+       CAST(row_number() OVER (ORDER BY mutual_info DESC, column_name) AS INTEGER) AS mi_rank,
+       row_number() OVER (ORDER BY mutual_info DESC, column_name) <= 5 AS selected
+FROM mi
+"""

@@ -25,6 +25,7 @@ CASES = [
     (tumor.skew_routing, tumor.SKEW_ROUTING_SQL),
     (tumor.null_counts_query, tumor.NULL_COUNTS_SQL),
     (tumor.quantile_bin_edges, tumor.QUANTILE_EDGES_SQL),
+    (tumor.mutual_information_scores, tumor.MUTUAL_INFORMATION_SQL),
 ]
 
 
