@@ -66,6 +66,11 @@ def test_lasso_matches_coordinate_descent(spark, small, table):
         assert abs(got[c].coefficient - w) <= tol, (c, got[c].coefficient, w)
         if abs(w) > 1e-3:
             assert got[c].selected
+    from ledgerline.operators.regression import lasso_select
+    df = spark.read.parquet(f"{small}/progression_cases.parquet")
+    mllib, _ = lasso_select(df, pg.FEATURES, pg.LABEL, 0.1, solver="mllib")
+    for c, w in zip(pg.FEATURES, want):
+        assert abs(mllib[c] - w) <= tol, (c, mllib[c], w)
 
 
 def test_split_is_repeatable_and_near_a_fifth(spark, small):
