@@ -60,15 +60,13 @@ def test_clean_values(spark):
 
 def test_cleaning_is_idempotent(spark):
     clean = customers.clean_customers(_tagged(spark))
-    again = clean.select("record_no" if False else clean.columns[0], *clean.columns[1:])
-    raw_again = again.selectExpr("cast(monotonically_increasing_id() as bigint) as record_no", "'again' as batch_file",
+    raw_again = clean.selectExpr("cast(monotonically_increasing_id() as bigint) as record_no", "'again' as batch_file",
                                  *[f"cast({c} as string) as {c}" for c in customers.FIELDS])
     twice = customers.clean_customers(customers.tag_customers(raw_again))
     assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, clean.collect()))
 
 
 def test_report_laws(spark):
-    counts = customers.run_counts(_tagged(spark)) if hasattr(customers, "run_counts") else None
     from ledgerline.operators.quality import run_counts
     counts = run_counts(_tagged(spark))
     assert counts == {"rows_read": 17, "rows_cleaned": 6, "rows_rejected": 11, "duplicates_removed": 2}
