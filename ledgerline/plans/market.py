@@ -96,6 +96,24 @@ def market_gold(prices: DataFrame, trends: DataFrame, day_offset: int = 0) -> Da
             .select("asset", F.col("week_start").alias("date"), "price_ma10", "google_trend"))
 
 
+def align_trend_weeks(trends: DataFrame) -> DataFrame:
+    """Move each trend date to the Monday of the week it reports.
+
+    A Sunday-dated week (Sunday to Saturday) mostly covers the Monday-based week starting the
+    next day, so it moves forward one day; any other date moves back to its own Monday.
+    """
+    d = F.col("week_date")
+    monday = F.when(F.dayofweek(d) == 1, F.date_add(d, 1)).otherwise(week_start(d))
+    return trends.withColumn("week_date", monday)
+
+
+def coin_weekly_gold_aligned(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly gold table in which Sunday-dated trend weeks join the following Monday's week."""
+    prices = market_silver_prices(read_table(spark, root, "coin_quotes"))
+    trends = align_trend_weeks(market_silver_trends(read_table(spark, root, "search_interest")))
+    return market_gold(prices, trends)
+
+
 def _silver_prices_layer(spark: SparkSession, root: str, out: str) -> DataFrame:
     write_parquet(market_silver_prices(read_table(spark, root, "coin_quotes")), out, ["asset"])
     return read_parquet(spark, out, SILVER_PRICE_SCHEMA).select("quote_id", "asset", "date", "price")
@@ -190,3 +208,18 @@ weekly AS (
 SELECT w.asset, w.week_start AS date, w.price_ma10, t.google_trend
 FROM weekly w JOIN ({SILVER_TRENDS_SQL}) t ON t.asset = w.asset AND t.week_date = w.week_start
 """
+
+WEEKLY_GOLD_ALIGNED_SQL = f"""
+WITH ma AS ({MOVING_AVERAGE_SQL}),
+weekly AS (
+  SELECT asset, CAST(date - CAST((isodow(date) - 1) AS INTEGER) AS DATE) AS week_start,
+         avg(price_ma10) AS price_ma10
+  FROM ma GROUP BY 1, 2),
+t AS (
+  SELECT asset, google_trend,
+         CASE WHEN isodow(week_date) = 7 THEN CAST(week_date + 1 AS DATE)
+              ELSE CAST(week_date - CAST((isodow(week_date) - 1) AS INTEGER) AS DATE) END AS week_date
+  FROM ({SILVER_TRENDS_SQL}) s)
+SELECT w.asset, w.week_start AS date, w.price_ma10, t.google_trend
+FROM weekly w JOIN t ON t.asset = w.asset AND t.week_date = w.week_start
+"""

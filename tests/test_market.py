@@ -28,6 +28,12 @@ def test_weekly_gold_matches_sql(spark, small):
     assert_same_rows(market.coin_weekly_gold(spark, small), duckdb_frame(small, market.WEEKLY_GOLD_SQL))
 
 
+def test_aligned_gold_matches_sql_and_keeps_sunday_weeks(spark, small):
+    aligned = market.coin_weekly_gold_aligned(spark, small)
+    assert_same_rows(aligned, duckdb_frame(small, market.WEEKLY_GOLD_ALIGNED_SQL))
+    assert aligned.count() >= market.coin_weekly_gold(spark, small).count()
+
+
 def test_silver_price_rules(spark):
     raw = spark.createDataFrame([
         (1, "a", "Date", "Price", "Vol."),
