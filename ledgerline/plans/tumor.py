@@ -64,7 +64,7 @@ def describe_numeric_approx(spark: SparkSession, root: str) -> DataFrame:
 
 def skewness_table(df: DataFrame, cols=NUMERIC) -> DataFrame:
     names = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(cols)], "column_name string, _pos int")
-    return names.join(moments(df, cols).select("column_name", "n", "skewness"), "column_name", "left")
+    return names.join(moments(df, cols).select("column_name", "n", "skewness", "std_pop", "mean"), "column_name", "left")
 
 
 def column_skewness(spark: SparkSession, root: str) -> DataFrame:
@@ -74,16 +74,19 @@ def column_skewness(spark: SparkSession, root: str) -> DataFrame:
                      F.row_number().over(w).alias("abs_rank"))
 
 
-def route_by_skew(df: DataFrame, cols=NUMERIC, threshold: float = SKEW_THRESHOLD) -> DataFrame:
+def route_by_skew(df: DataFrame, cols=NUMERIC, threshold: float = SKEW_THRESHOLD,
+                  with_stats: bool = False) -> DataFrame:
     """``(column_name, skewness, route, position)``: symmetric columns first in table order,
-    then skewed ones by falling absolute skewness, ties by name."""
+    then skewed ones by falling absolute skewness, ties by name. ``with_stats`` adds the
+    column's non-NULL count, mean and population deviation from the same scan."""
     sk = skewness_table(df, cols)
     skewed = F.coalesce(F.abs("skewness") > threshold, F.lit(False))
     routed = sk.withColumn("route", F.when(skewed, F.lit("skewed")).otherwise(F.lit("symmetric")))
     w = Window.orderBy(F.when(F.col("route") == "symmetric", F.lit(0)).otherwise(F.lit(1)),
                        F.when(F.col("route") == "symmetric", F.col("_pos")),
                        F.abs("skewness").desc(), F.col("column_name"))
-    return routed.select("column_name", "skewness", "route", F.row_number().over(w).alias("position"))
+    extra = ["n", "mean", "std_pop"] if with_stats else []
+    return routed.select("column_name", "skewness", "route", F.row_number().over(w).alias("position"), *extra)
 
 
 def skew_routing(spark: SparkSession, root: str) -> DataFrame:
@@ -173,13 +176,15 @@ def prep_binned_top_features(spark: SparkSession, root: str) -> DataFrame:
 
 def fit_positive_class(df: DataFrame) -> tuple[PipelineModel, list[str]]:
     """Fit the positive-class preparation on ``df`` (already limited to label 1)."""
-    routes = {r["column_name"]: r for r in route_by_skew(df).collect()}
+    routes = {r["column_name"]: r for r in route_by_skew(df, with_stats=True).collect()}
     symmetric = [c for c in NUMERIC if routes[c]["route"] == "symmetric"]
     skewed = sorted((c for c in NUMERIC if routes[c]["route"] == "skewed"), key=lambda c: routes[c]["position"])
     means = fx.fit_means(df, symmetric)
     medians = fx.fit_medians(df, skewed)
     filled = fx.FillMissing({**means, **medians}).transform(df)
-    fitted = fx.fit_yeo_johnson(filled, skewed, with_scale=True)
+    # Filling changes neither whether a column has two values nor whether it is constant.
+    live = {c: {"n": routes[c]["n"] or 0, "std_pop": routes[c]["std_pop"], "mean": medians.get(c)} for c in skewed}
+    fitted = fx.fit_yeo_johnson(filled, skewed, stats=live, with_scale=True)
     lambdas = {c: f[1] for c, f in fitted.items()}
     scale = {c: (f[2] or 0.0, f[3] or 0.0) for c, f in fitted.items()}
     scale.update(fx.standard_spec(fx.fit_scaler(filled, symmetric)) if symmetric else {})
