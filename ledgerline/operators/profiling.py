@@ -59,8 +59,12 @@ def table_profile(df: DataFrame) -> DataFrame:
         rows, "column_name string, position int, data_type string, kind string, non_null bigint, n_rows bigint")
 
 
-def describe_numeric(df: DataFrame, cols: Sequence[str], exact: bool = True, accuracy: int = 10000) -> DataFrame:
-    """count, mean, sample std, min, quartiles and max per column; exact or sketched quartiles."""
+def describe_numeric(df: DataFrame, cols: Sequence[str], exact: bool = True, accuracy: int = 10000,
+                     empty_count: int | None = 0) -> DataFrame:
+    """count, mean, sample std, min, quartiles and max per column; exact or sketched quartiles.
+
+    A column without values gets ``empty_count`` as its count (0, or NULL with ``None``).
+    """
     spark = df.sparkSession
     m = moments(df, cols).select("column_name", "n", "mean", "std", "min", "max")
     if exact:
@@ -74,7 +78,7 @@ def describe_numeric(df: DataFrame, cols: Sequence[str], exact: bool = True, acc
             "column_name", F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75"))
     names = spark.createDataFrame([(c,) for c in cols], "column_name string")
     return (names.join(m, "column_name", "left").join(quart, "column_name", "left")
-            .select("column_name", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("count"), "mean", "std",
+            .select("column_name", F.coalesce(F.col("n"), F.lit(empty_count)).cast("bigint").alias("count"), "mean", "std",
                     "min", "q25", "q50", "q75", "max"))
 
 

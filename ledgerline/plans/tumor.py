@@ -59,7 +59,7 @@ def table_profile_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def describe_numeric_approx(spark: SparkSession, root: str) -> DataFrame:
-    return describe_numeric(_cases(spark, root), NUMERIC, exact=False)
+    return describe_numeric(_cases(spark, root), NUMERIC, exact=False, empty_count=None)
 
 
 def skewness_table(df: DataFrame, cols=NUMERIC) -> DataFrame:

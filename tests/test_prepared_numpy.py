@@ -109,3 +109,13 @@ def test_index_report_is_consistent(spark, small):
         if code in extremes and extremes[code].best_return is not None:
             assert r.best_return == extremes[code].best_return
             assert r.best_return_text == f"{extremes[code].best_return:,.2f}"
+
+
+def test_summary_of_an_empty_column(spark):
+    from ledgerline.operators.profiling import describe_numeric
+    df = spark.createDataFrame([(1.0, None), (2.0, None)], "a double, b double")
+    rows = {r.column_name: r for r in describe_numeric(df, ["a", "b"], exact=False, empty_count=None).collect()}
+    assert rows["b"]["count"] is None and rows["b"]["mean"] is None and rows["b"]["q50"] is None
+    assert rows["a"]["count"] == 2 and rows["a"]["min"] == 1.0
+    exact = {r.column_name: r for r in describe_numeric(df, ["a", "b"]).collect()}
+    assert exact["b"]["count"] == 0 and exact["a"]["q50"] == 1.5
