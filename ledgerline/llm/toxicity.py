@@ -1,8 +1,9 @@
 """Score documents for toxicity from a learned lexicon, misspellings and context.
 
-Terms are learned from labelled documents: words that toxic documents hold far more often than
-chance allows. A word of a text matches a term that is at most one edit away; a Levenshtein
-automaton of the word is run over a trie of the lexicon to find such terms. A match between
+Terms are learned from labelled documents: words and word stems that toxic documents hold far
+more often than chance allows, in changing company, so that copies of one document teach
+nothing. A word of a text matches a term that is at most one edit away; a Levenshtein automaton
+of the word is run over a trie of the lexicon to find such terms. A match between
 quotation marks counts apart from one in plain speech, and a small logistic model turns the
 counts into a score.
 """
@@ -10,6 +11,7 @@ counts into a score.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -26,6 +28,10 @@ from ledgerline.session import read_table
 # Labelled documents that lexicon and model are learned from at most, chosen by a hash of their ids.
 FIT_DOCUMENTS = 20_000
 LEXICON_TERMS = 20_000
+# Letters of a stem, written with a final asterisk; a stem stands for all words that begin with it.
+STEM_LETTERS = range(4, 8)
+# Share of toxic documents from which on a term is a sign of toxicity.
+PURE = 0.9
 EDITS = 1
 # Shorter terms are matched exactly: one edit away from them are too many ordinary words.
 FUZZY_LENGTH = 5
@@ -68,7 +74,9 @@ class LexiconTrie:
     """Terms of a lexicon, searched with an automaton."""
 
     def __init__(self, terms: Iterable[str], edits: int = EDITS, fuzzy_length: int = FUZZY_LENGTH):
-        self.edits, self.exact, self.root = edits, frozenset(terms), {}
+        terms = frozenset(terms)
+        self.stems = frozenset(t[:-1] for t in terms if t.endswith("*"))
+        self.edits, self.exact, self.root = edits, frozenset(t for t in terms if not t.endswith("*")), {}
         self.heads, self.tails = set(), set()
         for term in self.exact:
             if len(term) < fuzzy_length:
@@ -102,7 +110,9 @@ class LexiconTrie:
     def match(self, word: bytes) -> int:
         """2 for a term, 1 for a misspelled term, else 0."""
         text = word.decode("utf-8", "replace")
-        return 2 if text in self.exact else int(len(text) >= FUZZY_LENGTH - 1 and self.near(text))
+        if text in self.exact or any(text[:n] in self.stems for n in STEM_LETTERS):
+            return 2
+        return int(len(text) >= FUZZY_LENGTH - 1 and self.near(text))
 
 
 def _quoted(text: bytes, start: int, end: int) -> bool:
@@ -130,37 +140,69 @@ def _features(text: bytes | None, match) -> list[float]:
                 else:
                     close += 1
     return [np.log1p(plain), np.log1p(close), np.log1p(quoted), float(plain > 0),
-            min(100.0 * (plain + close) / max(len(words), 1), 10.0)]
+            min(100.0 * plain / max(len(words), 1), 10.0)]
 
 
-def learn_lexicon(docs: DataFrame, labelled: DataFrame, most: int = LEXICON_TERMS) -> list[str]:
-    """Words that mark toxic documents, from ``docs`` joined with the bounded table ``labelled``.
+def _signs(word: str) -> list[str]:
+    return [word, *(word[:n] + "*" for n in STEM_LETTERS if len(word) >= n)]
 
-    A word enters when the likelihood ratio between its own share of toxic documents and the
-    overall share exceeds what the best of all words would reach by chance.
-    """
-    def distinct(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words, toxic = [], []
-            for text, label in zip(batch.column("text"), batch.column("toxic")):
-                own = [w.decode("utf-8", "replace") for w in set(words_of(text.as_py()))]
-                words += own
-                toxic += [label.as_py()] * len(own)
-            yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array(toxic, pa.int32())], ["word", "toxic"])
 
-    overall = labelled.agg(F.avg("toxic")).first()[0]
-    if not overall or overall == 1:
-        return []
-    texts = docs.join(F.broadcast(labelled), "doc_id").select(F.col("text").cast("binary").alias("text"),
-                                                              F.col("toxic").cast("int").alias("toxic"))
-    counts = stage(texts.mapInArrow(distinct, "word string, toxic int").groupBy("word").agg(
-        F.count("*").alias("n"), F.sum("toxic").alias("hits")), "toxic-words")
+def _telling(counts: DataFrame, overall: float, chances: int) -> DataFrame:
+    """Terms whose likelihood ratio beats what the best of ``chances`` terms would reach by chance."""
     share = F.col("hits") / F.col("n")
     gain = F.col("hits") * F.log(share / overall) + F.when(
         share < 1, (F.col("n") - F.col("hits")) * F.log((1 - share) / (1 - overall))).otherwise(0.0)
-    chosen = counts.where("hits > 0").withColumn("gain", gain).where(
-        (share > 2 * overall) & (F.col("gain") > float(np.log(counts.count() + 1) + 2)))
-    return [r.word for r in chosen.orderBy(F.desc("gain"), "word").limit(most).collect()]
+    return counts.where((F.col("hits") > 0) & (share > max(PURE, overall))).withColumn("gain", gain) \
+        .where(F.col("gain") > float(np.log(chances + 1) + 2))
+
+
+def _widest(counts: dict[str, int]) -> list[str]:
+    """Drop stems that stand for one word or longer stem only, then terms that a kept stem covers."""
+    inner = {sign for term in counts for sign in _signs(term.rstrip("*")) if sign[-1] == "*" and sign != term
+             and counts.get(sign, 0) * PURE <= counts[term]}
+    kept = {term for term in counts if term not in inner}
+    return sorted(t for t in kept if not any(sign in kept for sign in _signs(t.rstrip("*")) if sign != t and sign[-1] == "*"))
+
+
+def learn_lexicon(docs: DataFrame, labelled: DataFrame, most: int = LEXICON_TERMS) -> list[str]:
+    """Words and stems that mark toxic documents, from ``docs`` joined with the bounded table ``labelled``."""
+    overall = labelled.agg(F.avg("toxic")).first()[0]
+    if not overall or overall == 1:
+        return []
+    texts = stage(docs.join(F.broadcast(labelled), "doc_id").select(
+        F.col("text").cast("binary").alias("text"), F.col("toxic").cast("int").alias("toxic")), "toxic-texts")
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            seen = {0: Counter(), 1: Counter()}
+            for text, label in zip(batch.column("text"), batch.column("toxic")):
+                words = {w.decode("utf-8", "replace") for w in words_of(text.as_py())}
+                seen[label.as_py()].update({sign for word in words for sign in _signs(word)})
+            terms = list(seen[0].keys() | seen[1].keys())
+            yield pa.RecordBatch.from_arrays([
+                pa.array(terms, pa.string()), pa.array([seen[0][t] + seen[1][t] for t in terms], pa.int64()),
+                pa.array([seen[1][t] for t in terms], pa.int64())], ["term", "n", "hits"])
+
+    counts = stage(texts.mapInArrow(count, "term string, n long, hits long").groupBy("term").agg(
+        F.sum("n").alias("n"), F.sum("hits").alias("hits")), "toxic-terms")
+    chances = counts.count()
+    first = {r.term for r in _telling(counts, overall, chances).orderBy(F.desc("gain"), "term").limit(most).collect()}
+
+    def neighbours(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = set()
+            for text, label in zip(batch.column("text"), batch.column("toxic")):
+                before = ""
+                for word in (w.decode("utf-8", "replace") for w in words_of(text.as_py())):
+                    rows.update((sign, before, label.as_py()) for sign in _signs(word) if sign in first)
+                    before = word
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(zip(*rows) if rows else ([], [], []), (pa.string(), pa.string(), pa.int32()))],
+                ["term", "before", "toxic"])
+
+    company = texts.mapInArrow(neighbours, "term string, before string, toxic int").distinct().groupBy("term").agg(
+        F.count("*").alias("n"), F.sum("toxic").alias("hits"))
+    return _widest({r.term: r.n for r in _telling(company, overall, chances).collect()})
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, fit_documents: int = FIT_DOCUMENTS) -> DataFrame:
