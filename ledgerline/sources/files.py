@@ -72,6 +72,11 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath, _ = _hadoop_fs(spark, path)
+    return fs.exists(hpath)
+
+
 def write_csv_single(df: DataFrame, directory: str, name: str,
                      options: dict[str, str] | None = None) -> str:
     """Export a result as exactly one named CSV file ``<directory>/<name>``.
@@ -81,8 +86,7 @@ def write_csv_single(df: DataFrame, directory: str, name: str,
     the marker files of the same write are removed, so the folder holds only that file.
     """
     spark = df.sparkSession
-    opts = {"header": "true", "encoding": "UTF-8", "quote": '"', "escape": "\\"}
-    opts.update(options or {})
+    opts = {**FAITHFUL_CSV, **(options or {})}
     directory = directory.rstrip("/")
     df.repartition(1).write.mode("overwrite").options(**opts).csv(directory)
     fs, dir_path, jvm = _hadoop_fs(spark, directory)
@@ -116,12 +120,6 @@ def replace_table(df: DataFrame, name: str, path: str | None = None) -> int:
     return df.sparkSession.table(name).count()
 
 
-def publish_view(df: DataFrame, name: str) -> DataFrame:
-    """Expose a DataFrame under a session-wide name and return the named view."""
-    df.createOrReplaceTempView(name)
-    return df.sparkSession.table(name)
-
-
 def string_schema(columns: list[str]) -> StructType:
     """A schema of nullable text columns."""
     return StructType([StructField(c, StringType(), True) for c in columns])

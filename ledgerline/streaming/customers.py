@@ -31,7 +31,7 @@ from ledgerline.operators.statistics import spread
 from ledgerline.plans.customers import (CLEAN_COLUMNS, FIELDS, RAW_COLUMNS, REJECTED_COLUMNS, clean_customers,
                                         customer_checks)
 from ledgerline.session import run_dir
-from ledgerline.sources.files import read_table_stream, string_schema
+from ledgerline.sources.files import path_exists, read_table_stream, string_schema
 
 RAW_SCHEMA = StructType([StructField("record_no", LongType()), *string_schema(["batch_file", *FIELDS]).fields])
 TAGGED_DDL = ", ".join([f"{f.name} {f.dataType.simpleString()}" for f in RAW_SCHEMA.fields]
@@ -101,12 +101,9 @@ def _write_batch(out: str):
     return write
 
 
-def _earlier_claims(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    fs_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = fs_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(fs_path):
-        return None
-    return spark.read.parquet(path).filter(F.col("batch_id") < batch_id).select("_id")
+def _claims(spark: SparkSession, path: str) -> DataFrame:
+    # A batch without valid rows leaves no file to read the columns from.
+    return spark.read.schema("_id string, record_no bigint, batch_id bigint").parquet(path)
 
 
 def _claim_batch(out: str):
@@ -118,10 +115,12 @@ def _claim_batch(out: str):
         try:
             first = (checked.filter(F.col("rejection_reason").isNull())
                      .groupBy("_id").agg(F.min("record_no").alias("record_no")))
-            earlier = _earlier_claims(spark, f"{out}/claims", batch_id)
-            claims = first if earlier is None else first.join(earlier, "_id", "left_anti")
+            claims = first
+            if path_exists(spark, f"{out}/claims"):
+                earlier = _claims(spark, f"{out}/claims").filter(F.col("batch_id") < batch_id)
+                claims = first.join(earlier.select("_id"), "_id", "left_anti")
             _write_partition(claims, f"{out}/claims", batch_id)
-            won = spark.read.parquet(f"{out}/claims").filter(F.col("batch_id") == batch_id).select(
+            won = _claims(spark, f"{out}/claims").filter(F.col("batch_id") == batch_id).select(
                 "_id", "record_no", F.lit(True).alias("_winner"))
             tagged = checked.join(won, ["_id", "record_no"], "left").withColumn(
                 "rejection_reason", F.when(F.col("rejection_reason").isNull() & F.col("_winner").isNull(),
@@ -149,23 +148,24 @@ def run_customer_stream(raw: DataFrame, out: str, checkpoint: str, available_now
     return query
 
 
-def read_stream_output(spark: SparkSession, out: str, name: str) -> DataFrame:
-    return spark.read.option("basePath", f"{out}/{name}").parquet(f"{out}/{name}")
+def output_schema(spark: SparkSession, name: str) -> StructType:
+    """Columns of an output table, ``customers`` or ``quarantine``, whether or not it has rows."""
+    tagged = spark.createDataFrame([], TAGGED_DDL)
+    rows = clean_customers(_parsed_fields(tagged)) if name == "customers" else tagged.select(*REJECTED_COLUMNS)
+    return StructType([*rows.schema.fields, StructField("batch_id", LongType())])
 
 
-def stream_source(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(RAW_SCHEMA)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+def read_stream_output(spark: SparkSession, out: str, name: str) -> DataFrame:
+    return spark.read.schema(output_schema(spark, name)).parquet(f"{out}/{name}")
 
 
 def register_stream_tables(spark: SparkSession, out: str, customers: str = "customers_stream",
                            quarantine: str = "customers_quarantine") -> None:
     """Expose the stream's output folders as catalog tables (external, partitioned by batch)."""
     for name, folder in ((customers, "customers"), (quarantine, "quarantine")):
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in output_schema(spark, folder))
         spark.sql(f"DROP TABLE IF EXISTS {name}")
-        spark.catalog.createTable(name, path=f"{out}/{folder}", source="parquet")
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet PARTITIONED BY (batch_id) LOCATION '{out}/{folder}'")
         spark.catalog.recoverPartitions(name)
 
 

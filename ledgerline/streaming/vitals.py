@@ -1,112 +1,101 @@
 """Streaming vitals: remove re-sent readings, and keep hourly aggregates per patient current.
 
-Readings arrive in ``received_ts`` order, copies of a reading share its ``vital_id`` and can
-arrive minutes later, and a reading can arrive up to seven days after it was measured.
-
-- Deduplication keeps the first copy of every ``vital_id`` in a state store; the watermark
-  on arrival time lets state of readings older than the copy horizon be dropped. The output
-  is an append-only Parquet table whose commit log makes restarts exactly-once.
-- Hourly aggregates read that deduplicated table as a stream, so every reading counts once,
-  and aggregate tumbling hours of measurement time in update mode. That stream takes every
-  committed batch of the deduplicated table whole (no file cap per trigger), so its batches
-  follow arrival order and the lateness watermark holds. Each micro-batch's
-  changed windows are written under its ``batch_id`` (replays overwrite themselves); the
-  current table is the latest version of every window.
+Copies of a reading are identical, so they share its ``vital_id`` and its measurement day. Each
+micro-batch is compared with the readings already stored for the days it touches, whenever they
+were stored: nothing is remembered in memory and nothing is too late.
+
+Hourly aggregates are kept as sums per patient, hour and micro-batch, taken from the batch's new
+readings. Reading the table adds these up, so late readings simply count where they belong.
+
+Every batch writes below its own ``batch_id`` and only looks at earlier ones. A batch replayed
+after a failure therefore replaces its own output.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from ledgerline.session import run_dir
-from ledgerline.sources.files import read_table_stream
+from ledgerline.sources.files import path_exists, read_table_stream
 
-# How long after its first copy a re-sent reading can still arrive.
-COPY_HORIZON = "7 days"
-# How late (in measurement time) a reading can arrive, plus the hour a window spans.
-LATENESS = "7 days 1 hour"
 VITALS_DDL = ("vital_id bigint, patient_id string, measure_ts timestamp_ntz, heart_rate decimal(38,0), "
               "spo2 decimal(38,0), systolic_bp decimal(38,0), diastolic_bp decimal(38,0), temperature_c double, "
               "received_ts timestamp_ntz")
 VITAL_COLUMNS = [c.split()[0] for c in VITALS_DDL.split(", ")]
+STORED_DDL = f"{VITALS_DDL}, batch_id bigint, measure_day date"
+PARTIALS_DDL = ("patient_id string, window_start timestamp_ntz, readings bigint, heart_rates bigint, "
+                "heart_rate_sum double, max_heart_rate decimal(38,0), min_spo2 decimal(38,0), batch_id bigint")
 
 
-def vitals_source(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(VITALS_DDL)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
-
+def stored_readings(spark: SparkSession, path: str) -> DataFrame:
+    """The table of distinct readings, with the batch and measurement day it is stored by."""
+    return spark.read.schema(STORED_DDL).parquet(path)
 
-def dedup_readings(stream: DataFrame) -> DataFrame:
-    """First copy of every reading; later copies of the same ``vital_id`` are dropped.
 
-    The watermark runs on arrival time; it only bounds how long a ``vital_id`` is remembered.
-    """
-    arrival = stream.withColumn("_arrival", F.col("received_ts").cast("timestamp"))
-    return (arrival.withWatermark("_arrival", COPY_HORIZON).dropDuplicatesWithinWatermark(["vital_id"])
-            .select(*VITAL_COLUMNS))
+def _store_new(batch: DataFrame, batch_id: int, path: str) -> None:
+    spark = batch.sparkSession
+    new = batch.select(*VITAL_COLUMNS).dropDuplicates(["vital_id"]).withColumn("measure_day", F.to_date("measure_ts"))
+    if path_exists(spark, path):
+        first, last = batch.agg(F.min(F.to_date("measure_ts")), F.max(F.to_date("measure_ts"))).first()
+        earlier = stored_readings(spark, path).filter(
+            (F.col("batch_id") < batch_id) & (F.col("measure_day").between(first, last) | F.col("measure_day").isNull()))
+        new = new.join(earlier.select("vital_id"), "vital_id", "left_anti")
+    _write_batch(new.select(*VITAL_COLUMNS, "measure_day"), batch_id, path, ["batch_id", "measure_day"])
 
 
-def run_dedup(stream: DataFrame, out: str, checkpoint: str) -> None:
-    q = (dedup_readings(stream).writeStream.format("parquet").option("path", out)
-         .option("checkpointLocation", checkpoint).outputMode("append").trigger(availableNow=True).start())
-    q.awaitTermination()
+def _write_batch(df: DataFrame, batch_id: int, path: str, by: list[str]) -> None:
+    (df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path))
 
 
-def hourly_aggregates(readings: DataFrame) -> DataFrame:
-    """Per patient and tumbling hour ``[h, h+1h)`` of measurement: readings, heart rate, min spo2.
-
-    The hour start is taken from the zone-less measurement time field by field, so windows do
-    not depend on the session time zone; its UTC instant carries the watermark.
-    """
+def hourly_partials(readings: DataFrame) -> DataFrame:
+    """Sums per patient and tumbling hour ``[h, h+1h)`` of the zone-less measurement time."""
     m = F.col("measure_ts")
     start = F.make_timestamp_ntz(F.year(m), F.month(m), F.dayofmonth(m), F.hour(m), F.lit(0), F.lit(0))
-    event = F.make_timestamp(F.year(m), F.month(m), F.dayofmonth(m), F.hour(m), F.lit(0), F.lit(0), F.lit("UTC"))
-    return (readings.withColumns({"window_start": start, "_hour": event})
-            .withWatermark("_hour", LATENESS)
-            .groupBy("patient_id", "_hour", "window_start")
-            .agg(F.count(F.lit(1)).alias("readings"),
-                 F.avg(F.col("heart_rate").cast("double")).alias("avg_heart_rate"),
-                 F.max("heart_rate").alias("max_heart_rate"), F.min("spo2").alias("min_spo2"))
-            .select("patient_id", "window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
-                    "readings", "avg_heart_rate", "max_heart_rate", "min_spo2"))
+    return readings.groupBy("patient_id", start.alias("window_start")).agg(
+        F.count(F.lit(1)).alias("readings"), F.count("heart_rate").alias("heart_rates"),
+        F.sum(F.col("heart_rate").cast("double")).alias("heart_rate_sum"),
+        F.max("heart_rate").alias("max_heart_rate"), F.min("spo2").alias("min_spo2"))
+
 
+def hourly_aggregates(partials: DataFrame) -> DataFrame:
+    """Readings, mean and highest heart rate and lowest saturation per patient and hour."""
+    return partials.groupBy("patient_id", "window_start").agg(
+        F.sum("readings").alias("readings"),
+        F.try_divide(F.sum("heart_rate_sum"), F.sum("heart_rates")).alias("avg_heart_rate"),
+        F.max("max_heart_rate").alias("max_heart_rate"), F.min("min_spo2").alias("min_spo2")).select(
+            "patient_id", "window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
+            "readings", "avg_heart_rate", "max_heart_rate", "min_spo2")
 
-def _write_updates(out: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(out))
-    return write
 
+def run_vitals(stream: DataFrame, readings: str, checkpoint: str, hourly: str | None = None) -> None:
+    """Process what has arrived: store new readings and, with ``hourly``, their sums per hour."""
+    def process(batch: DataFrame, batch_id: int) -> None:
+        _store_new(batch, batch_id, readings)
+        if hourly:
+            new = stored_readings(batch.sparkSession, readings).filter(F.col("batch_id") == batch_id)
+            _write_batch(hourly_partials(new), batch_id, hourly, ["batch_id"])
 
-def run_hourly(readings: DataFrame, out: str, checkpoint: str) -> None:
-    q = (hourly_aggregates(readings).writeStream.foreachBatch(_write_updates(out))
-         .option("checkpointLocation", checkpoint).outputMode("update").trigger(availableNow=True).start())
-    q.awaitTermination()
+    query = (stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
 
 
-def current_windows(spark: SparkSession, updates: str) -> DataFrame:
-    """The latest version of every (patient, window) among the written updates."""
-    log = spark.read.parquet(updates)
-    latest = Window.partitionBy("patient_id", "window_start").orderBy(F.col("batch_id").desc())
-    return (log.withColumn("_rank", F.row_number().over(latest)).filter(F.col("_rank") == 1)
-            .drop("_rank", "batch_id"))
+def current_windows(spark: SparkSession, hourly: str) -> DataFrame:
+    """Hourly aggregates over all readings processed so far."""
+    return hourly_aggregates(spark.read.schema(PARTIALS_DDL).parquet(hourly))
 
 
 def vitals_dedup_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stream the sensor table into an append-only table of distinct readings; return that table."""
     out = run_dir(spark, "vitals_dedup_stream")
-    run_dedup(read_table_stream(spark, root, "vitals_iot", VITALS_DDL), f"{out}/readings", f"{out}/_ckpt")
-    return spark.read.parquet(f"{out}/readings").select(*VITAL_COLUMNS)
+    run_vitals(read_table_stream(spark, root, "vitals_iot", VITALS_DDL), f"{out}/readings", f"{out}/_ckpt")
+    return stored_readings(spark, f"{out}/readings").select(*VITAL_COLUMNS)
 
 
 def vitals_hourly_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Deduplicate the stream, aggregate hourly windows in update mode, return the current table."""
+    """Stream the sensor table into distinct readings and hourly sums; return the current hours."""
     out = run_dir(spark, "vitals_hourly_stream")
-    run_dedup(read_table_stream(spark, root, "vitals_iot", VITALS_DDL), f"{out}/readings", f"{out}/_ckpt_dedup")
-    readings = spark.readStream.schema(VITALS_DDL).parquet(f"{out}/readings")
-    run_hourly(readings, f"{out}/hourly_updates", f"{out}/_ckpt_hourly")
-    return current_windows(spark, f"{out}/hourly_updates")
+    run_vitals(read_table_stream(spark, root, "vitals_iot", VITALS_DDL), f"{out}/readings", f"{out}/_ckpt", f"{out}/hourly")
+    return current_windows(spark, f"{out}/hourly")

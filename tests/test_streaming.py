@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.plans import customers as batch_customers
@@ -19,9 +20,6 @@ def _land(df, folder, key, order):
     return len(keys)
 
 
-import pytest
-
-
 @pytest.mark.parametrize("state", ["claims", "store"])
 def test_customer_stream_equals_batch_across_batches_and_restart(spark, small, state):
     raw = spark.read.parquet(f"{small}/raw_customers.parquet")
@@ -65,23 +63,38 @@ def test_claim_keeps_one_winner_within_and_across_chunks():
     assert again.rejection_reason.tolist() == ["duplicate_customer_id"]
 
 
-def test_vitals_streams_equal_batch(spark, small):
-    vit = spark.read.parquet(f"{small}/vitals_iot.parquet")
+@pytest.mark.parametrize("files_per_batch, newest_first", [(1, False), (100, False), (2, True)])
+def test_vitals_streams_equal_batch(spark, tiny, files_per_batch, newest_first):
+    vitals = spark.read.parquet(f"{tiny}/vitals_iot.parquet")
     work = tempfile.mkdtemp(prefix="vitstream-")
-    days = vit.withColumn("_d", F.to_date("received_ts")).withColumn("_m", F.date_format("_d", "yyyy-MM"))
-    _land(days.drop("_d"), f"{work}/land", "_m", "received_ts")
-    source = spark.readStream.schema(sv.VITALS_DDL).option("maxFilesPerTrigger", 3).parquet(f"{work}/land/*")
-    sv.run_dedup(source, f"{work}/readings", f"{work}/ck1")
-    sv.run_dedup(spark.readStream.schema(sv.VITALS_DDL).parquet(f"{work}/land/*"), f"{work}/readings", f"{work}/ck1")
-    readings = spark.read.parquet(f"{work}/readings")
-    assert readings.count() == vit.select("vital_id").distinct().count()
-    assert readings.exceptAll(vit.dropDuplicates(["vital_id"])).count() == 0
-    stream = spark.readStream.schema(sv.VITALS_DDL).parquet(f"{work}/readings")
-    sv.run_hourly(stream, f"{work}/hourly", f"{work}/ck2")
-    got = sv.current_windows(spark, f"{work}/hourly")
-    static = sv.hourly_aggregates(vit.dropDuplicates(["vital_id"]))
-    assert got.count() == static.count()
-    assert got.exceptAll(static).count() == 0
+    months = vitals.withColumn("_m", F.quarter("received_ts") + 4 * F.year("received_ts"))
+    keys = sorted((r[0] for r in months.select("_m").distinct().collect()), reverse=newest_first)
+    for half, part in enumerate((keys[:len(keys) // 2], keys[len(keys) // 2:])):
+        # The second half arrives after the first run has ended, and the stream is started again.
+        for key in part:
+            months.filter(F.col("_m") == key).drop("_m").coalesce(1).write.parquet(f"{work}/land/{half}-{key}")
+        source = spark.readStream.schema(sv.VITALS_DDL).option("maxFilesPerTrigger", files_per_batch)
+        sv.run_vitals(source.parquet(f"{work}/land/*"), f"{work}/readings", f"{work}/ckpt", f"{work}/hourly")
+    distinct = vitals.dropDuplicates(["vital_id"])
+    readings = sv.stored_readings(spark, f"{work}/readings").select(*sv.VITAL_COLUMNS)
+    assert readings.count() == distinct.count() and readings.exceptAll(distinct).count() == 0
+    hours = sv.current_windows(spark, f"{work}/hourly")
+    expected = sv.hourly_aggregates(sv.hourly_partials(distinct))
+    assert hours.agg(F.sum("readings")).first()[0] == distinct.count()
+    assert hours.count() == expected.count() and hours.exceptAll(expected).count() == 0
+
+
+def test_customer_stream_without_valid_or_rejected_rows(spark):
+    # Made-up customers: the first batch holds no valid row, the second no rejected one.
+    work = tempfile.mkdtemp(prefix="custstream-")
+    good = ("C1", "Ada", "Rossi", "ada@example.com", "1", "Rome", "Italy", "2024-01-02", "10", "yes")
+    for number, row in enumerate([(None,) * 10, good]):
+        spark.createDataFrame([(number, f"b{number}", *row)], sc.RAW_SCHEMA).write.parquet(f"{work}/land/{number}")
+        source = spark.readStream.schema(sc.RAW_SCHEMA).parquet(f"{work}/land/*")
+        sc.run_customer_stream(source, f"{work}/out", f"{work}/ckpt")
+        sc.register_stream_tables(spark, f"{work}/out", "few_customers", "few_rejected")
+        assert spark.table("few_customers").count() == number
+    assert sc.read_stream_output(spark, f"{work}/out", "quarantine").count() == 1
 
 
 def test_customer_stream_query_registers_tables(spark, tiny):
