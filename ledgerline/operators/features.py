@@ -149,9 +149,11 @@ class Projection(_JsonStep):
 # ---- fitting ---------------------------------------------------------------------------
 
 def fit_means(df: DataFrame, cols: Sequence[str]) -> dict[str, float | None]:
-    """Mean of each column over non-NULL, non-NaN values."""
-    row = df.agg(*[F.avg(F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double"))).alias(c)
-                   for c in cols]).first()
+    """Mean of each column over non-NULL, non-NaN values; exactly its value for a constant column."""
+    if not cols:
+        return {}
+    value = {c: F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double")) for c in cols}
+    row = df.agg(*[F.when(F.min(x) == F.max(x), F.min(x)).otherwise(F.avg(x)).alias(c) for c, x in value.items()]).first()
     return {c: row[c] for c in cols}
 
 
@@ -242,6 +244,8 @@ def fit_yeo_johnson(df: DataFrame, cols: Sequence[str], stats: dict | None = Non
     each entry also carries the mean and population deviation of the transformed values,
     read from the last grid scan, so standardizing afterwards needs no further pass.
     """
+    if not cols:
+        return {}
     if stats is None:
         stats = {r["column_name"]: r for r in moments(df, cols).collect()}
     live = [c for c in cols if c in stats and stats[c]["n"] >= 2 and (stats[c]["std_pop"] or 0) > 0]
@@ -328,7 +332,8 @@ def mutual_information(coded: DataFrame, cols: Sequence[str], label: str) -> Dat
     scored = joint.select("column_name", "nxy",
                           F.sum("nxy").over(by_col).alias("n"), F.sum("nxy").over(px).alias("nx"),
                           F.sum("nxy").over(py).alias("ny"))
-    term = (F.col("nxy") / F.col("n")) * F.log(F.col("nxy") * F.col("n") / (F.col("nx") * F.col("ny")))
+    # Ratios first: products of counts would overflow on large tables.
+    term = (F.col("nxy") / F.col("n")) * F.log((F.col("nxy") / F.col("nx")) / (F.col("ny") / F.col("n")))
     return scored.groupBy("column_name").agg(F.sum(term).alias("mutual_info"))
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 # Accuracy of the sketch that brackets order statistics (rank error about n / 10000).
 BRACKET_ACCURACY = 10000
-# Most values one bracket may hold before it is narrowed by a sketch of its own range.
+# Most values whose distinct ones are put in order together; a larger bracket is narrowed first.
 MAX_BRACKET_VALUES = 2_000_000
 # Even probabilities at which an oversized bracket is re-sketched.
 REFINE_GRID = [i / 1000 for i in range(1001)]
@@ -46,11 +46,13 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
 
     One aggregate gives each column's count and a sketch at ``p`` and ``p +- 3/accuracy``;
     those sketch values bracket the order statistics around ``p * (n - 1)``. One grouped
-    count checks each bracket, and only values inside a bracket are ranked. A bracket that
-    does not hold (possible only for small columns) falls back to the whole column.
+    count checks each bracket, and only distinct values inside a bracket are put in order, so
+    a value that fills much of a column is never gathered.
     Returns ``(column_name, prob, value)``; a column without values gives no rows.
     """
     spark = df.sparkSession
+    if not cols:
+        return spark.createDataFrame([], "column_name string, prob double, value double")
     long = spread(long_values(df, cols))
     delta = 3.0 / accuracy
     probe_ps = sorted({min(1.0, max(0.0, p + d)) for p in probs for d in (-delta, 0.0, delta)})
@@ -112,65 +114,74 @@ def _rank_counts(long: DataFrame, bounds: dict[str, list[float]]) -> dict[str, t
 
 
 def _resolve(spark, long: DataFrame, brackets, counts, max_values: int | None = None) -> dict[tuple[str, int], float]:
-    """Exact values at the bracketed ranks: count below each bracket, narrow oversized
-    brackets, then rank the values inside each bracket."""
+    """Exact values at the bracketed ranks.
+
+    A rank that falls on a repeated bracket end is that end. Otherwise the distinct values
+    strictly inside the bracket are counted and their counts added up; a bracket with too many
+    values for that is first narrowed, as often as it takes.
+    """
     max_values = MAX_BRACKET_VALUES if max_values is None else max_values
-    bounds = {}
-    for c, _, lo, hi in brackets:
-        bounds.setdefault(c, set()).update({lo, hi})
-    bounds = {c: sorted(b) for c, b in bounds.items()}
-    ranks_below = _rank_counts(long, bounds)
-    good = []
-    for c, r, lo, hi in brackets:
-        lt, le = ranks_below[c]
-        b, u = lt[bounds[c].index(lo)], le[bounds[c].index(hi)]
-        good.append((c, r, lo, hi, b, u) if b <= r < u else
-                    (c, r, -math.inf, math.inf, 0, counts[c] if counts else counts_of(ranks_below, c)))
-    for _ in range(4):
-        big = [g for g in good if g[5] - g[4] > max_values]
-        if not big:
-            break
-        good = [g for g in good if g[5] - g[4] <= max_values] + _narrow(spark, long, big)
-    chosen = spark.createDataFrame([g[:5] for g in good],
-                                   "column_name string, rank long, lo double, hi double, below long")
-    inside = (long.join(F.broadcast(chosen), "column_name")
-              .filter((F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi"))))
-    w = Window.partitionBy("column_name", "rank").orderBy("value")
-    hits = (inside.withColumn("_pos", F.col("below") + F.row_number().over(w) - 1)
-            .filter(F.col("_pos") == F.col("rank")).select("column_name", "rank", "value").collect())
-    return {(h["column_name"], h["rank"]): float(h["value"]) for h in hits}
-
-
-def counts_of(ranks_below, c) -> int:
-    lt, le = ranks_below[c]
-    return le[-1] if le else 0
-
-
-def _narrow(spark, long: DataFrame, big) -> list[tuple]:
-    """Re-sketch each oversized bracket on its own value range and count the new bounds."""
-    table = spark.createDataFrame([(c, r, lo, hi) for c, r, lo, hi, _, _ in big],
+    waiting, found, ready = {(c, r): (lo, hi) for c, r, lo, hi in brackets}, {}, []
+    while waiting:
+        bounds: dict[str, set[float]] = {}
+        for (c, _), ends in waiting.items():
+            bounds.setdefault(c, set()).update(ends)
+        ordered = {c: sorted(b) for c, b in bounds.items()}
+        below = _rank_counts(long, ordered)
+        large = {}
+        for (c, r), (lo, hi) in waiting.items():
+            lt, le = below[c]
+            i, j = ordered[c].index(lo), ordered[c].index(hi)
+            if lt[i] <= r < le[i]:
+                found[(c, r)] = lo
+            elif lt[j] <= r < le[j]:
+                found[(c, r)] = hi
+            elif le[i] <= r < lt[j]:
+                inside = (c, r, lo, hi, le[i], lt[j] - le[i])
+                if inside[5] > max_values:
+                    large[(c, r)] = inside
+                else:
+                    ready.append(inside[:5])
+            else:
+                # The sketch missed the rank: look outside the bracket, on the side where it lies.
+                large[(c, r)] = (c, r, -math.inf, lo, 0, lt[i]) if r < lt[i] else \
+                    (c, r, hi, math.inf, le[j], counts[c] - le[j])
+        waiting = {}
+        for key, ends in _narrow(spark, long, list(large.values())).items():
+            if ends == large[key][2:4]:
+                ready.append(large[key][:5])
+            else:
+                waiting[key] = ends
+    if ready:
+        chosen = spark.createDataFrame(ready, "column_name string, rank long, lo double, hi double, below long")
+        inside = (long.join(F.broadcast(chosen), "column_name")
+                  .filter((F.col("value") > F.col("lo")) & (F.col("value") < F.col("hi"))))
+        counted = inside.groupBy("column_name", "rank", "below", "value").agg(F.count(F.lit(1)).alias("n"))
+        upto = Window.partitionBy("column_name", "rank").orderBy("value")
+        hits = (counted.withColumn("_past", F.col("below") + F.sum("n").over(upto))
+                .filter((F.col("_past") > F.col("rank")) & (F.col("_past") - F.col("n") <= F.col("rank")))
+                .select("column_name", "rank", "value").collect())
+        found.update({(h["column_name"], h["rank"]): float(h["value"]) for h in hits})
+    return found
+
+
+def _narrow(spark, long: DataFrame, large: list[tuple]) -> dict[tuple[str, int], tuple[float, float]]:
+    """Closer ends around each rank, from a sketch of the values strictly inside its bracket."""
+    if not large:
+        return {}
+    table = spark.createDataFrame([(c, r, lo, hi) for c, r, lo, hi, _, _ in large],
                                   "column_name string, rank long, lo double, hi double")
-    sub = (long.join(F.broadcast(table), "column_name")
-           .filter((F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi")))
-           .select(F.concat_ws("#", "column_name", F.col("rank").cast("string")).alias("column_name"), "value"))
-    sketch = {r["column_name"]: r["q"] for r in sub.groupBy("column_name").agg(
+    inside = (long.join(F.broadcast(table), "column_name")
+              .filter((F.col("value") > F.col("lo")) & (F.col("value") < F.col("hi"))))
+    sketches = {(r["column_name"], r["rank"]): r["q"] for r in inside.groupBy("column_name", "rank").agg(
         F.percentile_approx("value", REFINE_GRID, BRACKET_ACCURACY).alias("q")).collect()}
     step = REFINE_GRID[1] + 3.0 / BRACKET_ACCURACY
-    proposals = {}
-    for c, r, lo, hi, below, upto in big:
-        key = f"{c}#{r}"
-        t = (r - below) / max(1, upto - below)
-        grid = dict(zip(REFINE_GRID, sketch[key]))
-        nlo = grid[max(p for p in REFINE_GRID if p <= max(0.0, t - step))]
-        nhi = grid[min(p for p in REFINE_GRID if p >= min(1.0, t + step))]
-        proposals[key] = (c, r, lo, hi, below, upto, float(nlo), float(nhi))
-    counted = _rank_counts(sub, {k: sorted({p[6], p[7]}) for k, p in proposals.items()})
-    out = []
-    for key, (c, r, lo, hi, below, upto, nlo, nhi) in proposals.items():
-        bs = sorted({nlo, nhi})
-        lt, le = counted[key]
-        nb, nu = below + lt[bs.index(nlo)], below + le[bs.index(nhi)]
-        out.append((c, r, nlo, nhi, nb, nu) if nb <= r < nu else (c, r, lo, hi, below, upto))
+    out = {}
+    for c, r, _, _, below, size in large:
+        share = (r - below) / max(1, size)
+        grid = dict(zip(REFINE_GRID, sketches[(c, r)]))
+        out[(c, r)] = (float(grid[max(p for p in REFINE_GRID if p <= max(0.0, share - step))]),
+                       float(grid[min(p for p in REFINE_GRID if p >= min(1.0, share + step))]))
     return out
 
 
@@ -182,10 +193,14 @@ def moments(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """
     long = long_values(df, cols)
     n = F.count(F.lit(1))
+    # Rounding can give a constant column a mean beside its value and a tiny deviation.
+    constant = F.min("value") == F.max("value")
+    exact = lambda spread: F.when(constant, F.lit(0.0)).otherwise(spread)
     agg = long.groupBy("column_name").agg(
-        n.alias("n"), F.avg("value").alias("mean"), F.stddev_pop("value").alias("std_pop"),
-        F.stddev_samp("value").alias("std"), F.min("value").alias("min"), F.max("value").alias("max"),
-        F.var_pop("value").alias("_var"), F.skewness("value").alias("_g1"))
+        n.alias("n"), F.when(constant, F.min("value")).otherwise(F.avg("value")).alias("mean"),
+        exact(F.stddev_pop("value")).alias("std_pop"), exact(F.stddev_samp("value")).alias("std"),
+        F.min("value").alias("min"), F.max("value").alias("max"),
+        exact(F.var_pop("value")).alias("_var"), F.skewness("value").alias("_g1"))
     nn = F.col("n").cast("double")
     adjusted = F.when(F.col("n") < 3, F.lit(None).cast("double")).when(
         F.col("_var") == 0, F.lit(0.0)).otherwise(F.col("_g1") * F.sqrt(nn * (nn - 1)) / (nn - 2))

@@ -181,3 +181,30 @@ def test_exact_quantiles_with_narrowed_brackets(spark):
         for r in ranks:
             assert got[(c, r)] == srt[r], (c, r)
     assert n == len(vals)
+
+
+def test_exact_quantiles_of_repeated_values(spark):
+    rng = np.random.default_rng(3)
+    two = rng.integers(0, 2, 5000).astype(float)
+    mixed = np.where(rng.random(5000) < 0.4, 3.0, rng.normal(size=5000) * 5)
+    df = spark.createDataFrame([(2.5, float(a), float(b)) for a, b in zip(two, mixed)], "one double, two double, mixed double")
+    probs = [0.0, 0.1, 0.25, 0.5, 0.77, 1.0]
+    from ledgerline.operators.statistics import exact_quantiles
+    got = {(r.column_name, r.prob): r.value for r in exact_quantiles(df, df.columns, probs).collect()}
+    for name, values in (("one", np.full(5000, 2.5)), ("two", two), ("mixed", mixed)):
+        for p in probs:
+            assert got[(name, p)] == pytest.approx(np.quantile(values, p), abs=1e-12)
+
+
+def test_constant_column_with_gaps_scales_to_zero(spark):
+    from ledgerline.operators import features as fe
+    df = spark.createDataFrame([(3.1 if i % 3 else None,) for i in range(1000)], "x double")
+    filled = fe.FillMissing(fe.fit_means(df, ["x"])).transform(df)
+    scaled = fe.AffineScale(fe.standard_spec(fe.fit_scaler(filled, ["x"]))).transform(filled)
+    assert scaled.filter("x <> 0 or x is null").count() == 0
+
+
+def test_empty_column_groups_fit_to_nothing(spark):
+    from ledgerline.operators import features as fe
+    df = spark.createDataFrame([(1.0,)], "x double")
+    assert fe.fit_means(df, []) == fe.fit_medians(df, []) == fe.fit_yeo_johnson(df, []) == {}
