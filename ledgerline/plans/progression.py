@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators.profiling import describe_numeric, scatter_density
 from ledgerline.operators.regression import (coefficients, fit_linear, lasso_select, predict_rows,
-                                             regression_metrics, split_flag)
+                                             regression_metrics, split_flag, train_test_split)
 from ledgerline.operators.statistics import correlation_pairs
 from ledgerline.session import read_table, run_dir
 
@@ -68,8 +68,7 @@ def lasso_coefficients(spark: SparkSession, root: str) -> DataFrame:
 
 def compare_models(df: DataFrame, out: str | None = None) -> dict:
     """Fit both models on the training rows and score the test rows with the saved pipelines."""
-    flagged = df.withColumn("is_test", split_flag(ID))
-    train, test = flagged.filter(~F.col("is_test")), flagged.filter(F.col("is_test"))
+    train, test = train_test_split(df, ID)
     _, kept = lasso_select(train, FEATURES, LABEL, ALPHA)
     models = {"all": (fit_linear(train, FEATURES, LABEL, scale=True, prediction="predicted_all"), FEATURES)}
     if kept:

@@ -6,6 +6,7 @@ import duckdb
 import numpy as np
 import pytest
 
+from ledgerline.operators.regression import lasso_select, split_flag
 from ledgerline.plans import progression as pg
 from tests.oracle import assert_same_rows, duckdb_frame
 
@@ -91,3 +92,18 @@ def test_comparison_and_reloaded_predictions(spark, small):
     assert len(first) == comp["all"].n_test
     for k, r in first.items():
         assert abs(r.predicted_all - again[k].predicted_all) <= 1e-6 * max(1, abs(r.predicted_all))
+
+
+def test_models_score_features_as_they_came(spark, small):
+    df = spark.read.parquet(f"{small}/progression_cases.parquet")
+    result = pg.compare_models(df)
+    rows = df.select(pg.ID, pg.LABEL, split_flag(pg.ID).alias("is_test"),
+                     *pg.FEATURES).toPandas()
+    train, test = rows[~rows.is_test], rows[rows.is_test].sort_values(pg.ID)
+    _, kept = lasso_select(df.filter(~split_flag(pg.ID)), pg.FEATURES, pg.LABEL, pg.ALPHA)
+    scored = result["scored"].toPandas().sort_values(pg.ID)
+    for name, cols in (("all", pg.FEATURES), ("selected", kept)):
+        a = np.column_stack([np.ones(len(train)), train[cols]])
+        weights = np.linalg.lstsq(a, train[pg.LABEL], rcond=None)[0]
+        expected = np.column_stack([np.ones(len(test)), test[cols]]) @ weights
+        np.testing.assert_allclose(scored[f"predicted_{name}"], expected, rtol=1e-6)
