@@ -43,9 +43,14 @@ def title_case(c: ColumnOrName) -> Column:
     ``o'neil jean-luc`` becomes ``O'Neil Jean-Luc``; ``initcap`` would give ``O'neil Jean-luc``.
     """
     runs = F.regexp_extract_all(trim_text(c), F.lit(LETTER_RUNS), 1)
-    cased = F.transform(runs, lambda r: F.when(
-        r.rlike(r"^\p{L}"),
-        F.concat(F.upper(F.substring(r, 1, 1)), F.lower(F.substring(r, 2, 1 << 30)))).otherwise(r))
+    rest = 1 << 30
+
+    def cased_run(run: Column) -> Column:
+        # The capital of one letter can be two, such as SS; only the first of them stays one.
+        first = F.upper(F.substring(run, 1, 1))
+        return F.concat(F.substring(first, 1, 1), F.lower(F.substring(first, 2, rest)), F.lower(F.substring(run, 2, rest)))
+
+    cased = F.transform(runs, lambda r: F.when(r.rlike(r"^\p{L}"), cased_run(r)).otherwise(r))
     return F.nullif(F.array_join(cased, ""), F.lit(""))
 
 

@@ -13,8 +13,8 @@ from html.parser import HTMLParser
 import pandas as pd
 from pyspark.sql import DataFrame
 
-# Star-rating class words and their number of stars.
-RATING_WORDS = {"One": 1, "Two": 2, "Three": 3, "Four": 4, "Five": 5}
+from ledgerline.functions.columns import RATING_WORDS
+
 # Elements that never have an end tag.
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 
@@ -39,6 +39,9 @@ class _Cards(HTMLParser):
     def handle_starttag(self, tag, attrs):
         a = dict(attrs)
         classes = (a.get("class") or "").split()
+        if tag == "p" and self.card is not None and "p" in self.stack[self.card_depth:]:
+            # A paragraph ends where the next one begins, with or without its end tag.
+            self.handle_endtag("p")
         if tag not in VOID:
             self.stack.append(tag)
         if self.card is None:

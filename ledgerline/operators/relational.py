@@ -10,10 +10,6 @@ from pyspark.sql.types import BooleanType, NumericType, StringType
 
 from ledgerline.functions.columns import number_from_text
 
-# Size above which a dimension is left to the planner instead of being broadcast.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
 def select_rename(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     """Keep the listed columns, renamed ``old -> new``, in mapping order."""
     return df.select(*[F.col(f"`{a}`").alias(b) for a, b in mapping.items()])
@@ -45,11 +41,6 @@ def filter_by_label(df: DataFrame, label: str, value=1) -> DataFrame:
     return df.filter(F.col(label) == F.lit(value))
 
 
-def feature_columns(df: DataFrame, label: str) -> DataFrame:
-    """Everything but the label."""
-    return df.drop(label)
-
-
 def columns_by_kind(df: DataFrame, kind: str, exclude: Sequence[str] = ()) -> list[str]:
     """Names of numeric or categorical columns; booleans count as categorical."""
     out = []
@@ -63,43 +54,11 @@ def columns_by_kind(df: DataFrame, kind: str, exclude: Sequence[str] = ()) -> li
     return out
 
 
-def select_by_type(df: DataFrame, kind: str, exclude: Sequence[str] = ()) -> DataFrame:
-    """Project the numeric or the categorical columns."""
-    return df.select(*columns_by_kind(df, kind, exclude))
-
-
-def bounded_broadcast(dim: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``dim`` for broadcast only when its row count is proven under ``limit``.
-
-    The count is one cheap aggregate; above the limit the planner chooses the join.
-    """
-    return F.broadcast(dim) if dim.limit(limit + 1).count() <= limit else dim
-
-
-def join_left_dimension(fact: DataFrame, dim: DataFrame, key: str,
-                        limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Left equi-join of a fact table to a dimension; a proven-small dimension is broadcast."""
-    return fact.join(bounded_broadcast(dim, limit), key, "left")
-
-
-def attach_label(features: DataFrame, labels: DataFrame, key: str) -> DataFrame:
-    """Align labels to feature rows by an explicit id."""
-    return features.join(labels, key, "left")
-
-
-def sort_rows(df: DataFrame, keys: Sequence[Column]) -> DataFrame:
-    """Sort by explicit key expressions (give NULL placement with ``asc_nulls_*``)."""
-    return df.orderBy(*keys)
+def join_left_dimension(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
+    """Left equi-join of a fact table to a dimension; the planner broadcasts a small one by its size."""
+    return fact.join(dim, key, "left")
 
 
 def first_rows(df: DataFrame, order: Sequence[Column | str], n: int = 5) -> DataFrame:
     """The first ``n`` rows in ``order``; Spark takes a top-n per partition, then merges."""
     return df.orderBy(*order).limit(n)
-
-
-def top_k(df: DataFrame, metric: str, k: int = 10, absolute: bool = False,
-          tie: str | None = None) -> DataFrame:
-    """The ``k`` rows with the largest values (or magnitudes) of ``metric``."""
-    m = F.abs(F.col(metric)) if absolute else F.col(metric)
-    order = [m.desc_nulls_last()] + ([F.col(tie).asc()] if tie else [])
-    return df.orderBy(*order).limit(k)

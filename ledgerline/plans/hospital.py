@@ -115,27 +115,25 @@ def register_source_tables(spark: SparkSession, root: str, tables, prefix: str =
 
 
 def publish_kpi_views(spark: SparkSession, prefix: str = PREFIX, tables_schema: str | None = None) -> dict[str, str]:
-    """Publish the three department KPI views over catalog tables (the core tables by default)."""
+    """Publish the three department KPI views over catalog tables (the core tables by default).
+
+    Encounters are summed up per department id; names are joined to those few rows.
+    """
     core, analytics = tables_schema or schema_name("core", prefix), schema_name("analytics", prefix)
-    bodies = {
-        "admissions_by_dept": f"""
-            SELECT e.department_id, d.department_name, COUNT(*) AS total_encounters
-            FROM {core}.encounters e LEFT JOIN {core}.departments d ON d.department_id = e.department_id
-            GROUP BY e.department_id, d.department_name""",
-        "avg_stay_by_dept": f"""
-            SELECT e.department_id, d.department_name,
-                   AVG(timestampdiff(HOUR,
-                       make_timestamp_ntz(year(e.admit_ts), month(e.admit_ts), day(e.admit_ts), hour(e.admit_ts), 0, 0),
-                       make_timestamp_ntz(year(e.discharge_ts), month(e.discharge_ts), day(e.discharge_ts),
-                                          hour(e.discharge_ts), 0, 0))) AS avg_los_hours
-            FROM {core}.encounters e LEFT JOIN {core}.departments d ON d.department_id = e.department_id
-            WHERE e.discharge_ts IS NOT NULL
-            GROUP BY e.department_id, d.department_name""",
-        "outcome_by_dept": f"""
-            SELECT e.department_id, d.department_name, e.outcome, COUNT(*) AS total
-            FROM {core}.encounters e LEFT JOIN {core}.departments d ON d.department_id = e.department_id
-            GROUP BY e.department_id, d.department_name, e.outcome""",
+    hour = "make_timestamp_ntz(year({0}), month({0}), day({0}), hour({0}), 0, 0)"
+    stay = f"timestampdiff(HOUR, {hour.format('admit_ts')}, {hour.format('discharge_ts')})"
+    summaries = {
+        "admissions_by_dept": ("count(*) AS total_encounters", "true", ""),
+        "avg_stay_by_dept": (f"avg({stay}) AS avg_los_hours", "discharge_ts IS NOT NULL", ""),
+        "outcome_by_dept": ("count(*) AS total", "true", ", outcome"),
     }
+    bodies = {}
+    for kpi, (measure, kept, by) in summaries.items():
+        bodies[kpi] = f"""
+            WITH summed AS (SELECT department_id{by}, {measure} FROM {core}.encounters
+                            WHERE {kept} GROUP BY department_id{by})
+            SELECT department_id, department_name{by}, {measure.split(' AS ')[1]}
+            FROM summed LEFT JOIN {core}.departments USING (department_id)"""
     names = {}
     for kpi, body in bodies.items():
         name = f"{analytics}.{VIEWS[kpi]}"
@@ -163,11 +161,13 @@ def hospital_model_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _kpi(spark: SparkSession, root: str, kpi: str) -> DataFrame:
-    for layer in LAYERS:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {schema_name(layer)} "
-                  f"LOCATION '{shared_dir(spark)}/ledgerline-warehouse/{schema_name(layer)}.db'")
-    source = register_source_tables(spark, root, ("encounters", "departments"))
-    return spark.table(publish_kpi_views(spark, tables_schema=source)[kpi])
+    """Publish the KPI views over one folder's tables in schemas of their own, beside the mart's."""
+    prefix = f"{PREFIX}_kpi"
+    schema = schema_name("analytics", prefix)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {schema} "
+              f"LOCATION '{shared_dir(spark)}/ledgerline-warehouse/{schema}.db'")
+    source = register_source_tables(spark, root, ("encounters", "departments"), prefix)
+    return spark.table(publish_kpi_views(spark, prefix, source)[kpi])
 
 
 def admissions_by_dept_view(spark: SparkSession, root: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Outputs of the jobs go below one shared folder. On a cluster that is the folder named by
 ``spark.checkpoint.dir`` (or ``ledgerline.output.dir`` when set), so every executor sees it.
-Only a session without either setting, such as a local test session, gets a fresh
-temporary folder of its own.
+Only a local session without either setting, such as a test session, gets a fresh temporary
+folder of its own; on a cluster, where machines do not share such a folder, that is an error.
 """
 
 from __future__ import annotations
@@ -45,13 +45,16 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder for outputs and checkpoints, taken from the session.
 
     Reads ``ledgerline.output.dir``, then ``spark.checkpoint.dir``, then the context's
-    checkpoint folder. Only when none is set does it create a temporary folder and register
-    it as the checkpoint folder, which is what a local session needs.
+    checkpoint folder. When none is set, a local session gets a temporary folder, which is also
+    registered as its checkpoint folder, and any other session an error.
     """
     for value in (spark.conf.get(OUTPUT_CONF, None), spark.conf.get("spark.checkpoint.dir", None),
                   spark.sparkContext.getCheckpointDir()):
         if value:
             return value.rstrip("/")
+    master = spark.sparkContext.master
+    if master != "local" and not master.startswith("local["):
+        raise ValueError(f"set spark.checkpoint.dir or {OUTPUT_CONF} to a folder that all machines of {master} share")
     local = tempfile.mkdtemp(prefix="ledgerline-")
     spark.sparkContext.setCheckpointDir(local)
     spark.conf.set(OUTPUT_CONF, local)

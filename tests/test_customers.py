@@ -84,3 +84,11 @@ def test_run_report_is_consistent(spark, small):
     r = customers.customer_run_report(spark, small).collect()[0]
     assert r.rows_read == r.rows_cleaned + r.rows_rejected and r.loaded_rows == r.rows_cleaned
     assert r.duplicates_removed <= r.rows_rejected
+
+
+def test_title_case_is_stable(spark):
+    from ledgerline.functions.columns import title_case
+    names = spark.createDataFrame([("ßaum",), ("o'neil JEAN-luc",), ("straße",)], "name string")
+    once = names.select(title_case("name").alias("name"))
+    assert [r.name for r in once.collect()] == ["Ssaum", "O'Neil Jean-Luc", "Straße"]
+    assert once.select(title_case("name").alias("name")).collect() == once.collect()

@@ -92,3 +92,11 @@ def test_sketches_are_close(spark, small):
             tol = 0.01 * len(vs)
             positions = [i for i, v in enumerate(vs) if v == got]
             assert positions and min(abs(i - p * len(vs)) for i in positions) <= tol + 1
+
+
+def test_kpi_query_leaves_the_mart_alone(spark, tiny, small):
+    hospital.hospital_mart(spark, tiny)
+    before = spark.table(f"{hospital.schema_name('analytics')}.{hospital.VIEWS['admissions_by_dept']}").collect()
+    hospital.admissions_by_dept_view(spark, small).collect()
+    after = spark.table(f"{hospital.schema_name('analytics')}.{hospital.VIEWS['admissions_by_dept']}").collect()
+    assert sorted(before, key=str) == sorted(after, key=str)

@@ -84,3 +84,21 @@ def test_catalog_matches_regex_reading(spark, small):
         for i, card in enumerate(_regex_cards(page), start=1):
             want[(pid, i)] = card
     assert got == want
+
+
+def test_unclosed_paragraphs_end_at_the_next_one():
+    # A made-up card whose price paragraph lacks its end tag.
+    card = parse_cards('<article class="product_pod"><p class="star-rating Two"></p>'
+                       '<p class="price_color">£5<p class="instock availability"> In stock </p></article>')[0]
+    assert (card["rating"], card["price"], card["availability"]) == (2, "£5", "In stock")
+
+
+def test_single_csv_keeps_padding_and_quotes(spark, tmp_path):
+    import csv
+
+    from ledgerline.sources.files import write_csv_single
+    rows = [("  padded ", 'a "quoted", text'), ("line\nbreak", ""), (None, "x")]
+    write_csv_single(spark.createDataFrame(rows, "a string, b string"), str(tmp_path / "out"), "rows.csv")
+    with open(tmp_path / "out" / "rows.csv", newline="", encoding="utf-8") as f:
+        got = list(csv.reader(f))
+    assert got[0] == ["a", "b"] and sorted(got[1:]) == sorted([r[0] or "", r[1]] for r in rows)
