@@ -8,7 +8,8 @@ each compared pair is then decided on the full shingle sets.
 Texts with equal sets are one class and take part once. In a band's bucket every class is
 first compared with one centre, a different one per band, so even a bucket that holds a third
 of all classes gives one comparison per member. Only where a bucket still spans several
-groups are the remaining pairs between those groups compared.
+groups are the remaining pairs between those groups compared, except those that small bitmaps of
+the sets prove to be different.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.shingles import shingle_sets, text_chunks
@@ -30,6 +31,8 @@ SIMILAR_PERCENT = 75
 BANDS = 20
 ROWS = 4
 CIRCLE = 1 << 18
+# 64-bit numbers that hold the bitmap of a shingle set.
+BITMAP = 10
 
 
 class CirculantSignature:
@@ -49,11 +52,29 @@ class CirculantSignature:
         return np.stack([np.minimum.reduceat(self.ranks[k:][places], starts) for k in range(self.count)], axis=1)
 
 
+def _bitmap(shingles: np.ndarray) -> np.ndarray:
+    bits = np.zeros(BITMAP * 64, dtype=bool)
+    bits[(shingles >> np.uint64(8)) % np.uint64(len(bits))] = True
+    return np.packbits(bits).view(np.int64)
+
+
+def _may_be_similar(x: str, y: str, percent: int) -> Column:
+    """False only where the bitmaps prove that the sets share less than ``percent`` % of their union.
+
+    Every bit that one set has and the other lacks stands for at least one shingle of its own.
+    """
+    missing = lambda a, b: sum((F.bit_count(F.col(f"{a}_bits{i}").bitwiseAND(F.bitwise_not(F.col(f"{b}_bits{i}"))))
+                                for i in range(BITMAP)), F.lit(0))
+    n_x, n_y = F.col(f"{x}_n"), F.col(f"{y}_n")
+    common = F.least(n_x - missing(x, y), n_y - missing(y, x))
+    return common * 100 >= (n_x + n_y - common) * percent
+
+
 def sign_documents(docs: DataFrame, words: int = SHINGLE_WORDS, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
-    """``doc_id``, ``text_hash``, ``n_shingles``, ``class`` and ``buckets`` of each document row.
+    """``doc_id``, ``text_hash``, ``n_shingles``, ``class``, ``buckets`` and ``bitmap`` of each document row.
 
     ``class`` is a hash of the whole shingle set; it and ``buckets`` are NULL for documents
-    without words.
+    without words. ``bitmap`` has a bit for every shingle, which other shingles may share.
     """
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         signature = CirculantSignature(bands * rows)
@@ -74,10 +95,11 @@ def sign_documents(docs: DataFrame, words: int = SHINGLE_WORDS, bands: int = BAN
                     part.column("doc_id"), part.column("text_hash"), pa.array([len(s) for s in sets], pa.int64()),
                     pa.array(classes, pa.int64()),
                     pa.array([next(keys) if len(s) else None for s in sets], pa.list_(pa.int64())),
-                ], ["doc_id", "text_hash", "n_shingles", "class", "buckets"])
+                    pa.array([_bitmap(s) for s in sets], pa.list_(pa.int64())),
+                ], ["doc_id", "text_hash", "n_shingles", "class", "buckets", "bitmap"])
 
     return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.col("text").cast("binary").alias("text")) \
-        .mapInArrow(sign, "doc_id long, text_hash long, n_shingles long, class long, buckets array<long>")
+        .mapInArrow(sign, "doc_id long, text_hash long, n_shingles long, class long, buckets array<long>, bitmap array<long>")
 
 
 def _full_sets(texts: DataFrame, words: int) -> DataFrame:
@@ -126,7 +148,8 @@ def group_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent:
     signed = stage(docs.transform(lambda d: sign_documents(d, words, bands, rows)), "near-signatures")
     classes = signed.where("class is not null").groupBy("class").agg(
         F.min("doc_id").alias("first_id"), F.min(F.struct("text_hash", "doc_id")).alias("text"),
-        F.first("buckets").alias("buckets"), F.first("n_shingles").alias("n_shingles"))
+        F.first("buckets").alias("buckets"), F.first("n_shingles").alias("n_shingles"),
+        F.first("bitmap").alias("bitmap"))
     classes = stage(classes, "near-classes")
     placed = classes.select("class", F.explode("buckets").alias("bucket"))
     # The centre of a bucket depends on the bucket, so that a large group gets many centres.
@@ -148,10 +171,13 @@ def group_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent:
     counts = grouped.groupBy("bucket", "root").agg(F.count("*").alias("n"))
     split = stage(counts.groupBy("bucket").agg(F.max_by("root", F.struct("n", "root")).alias("main"),
                                                F.count("*").alias("groups")).where("groups > 1"), "near-split-buckets")
-    open_members = stage(grouped.join(split, "bucket").select("bucket", "class", "root", "main"), "near-open")
-    aside = open_members.where("root <> main").select("bucket", F.col("class").alias("x"), F.col("root").alias("x_root"))
-    rest = open_members.select("bucket", F.col("class").alias("y"), F.col("root").alias("y_root"))
-    remaining = aside.join(rest, "bucket").where("x_root <> y_root").select(*_ordered("x", "y")).distinct() \
+    open_members = stage(grouped.join(split, "bucket").join(classes.select("class", "n_shingles", "bitmap"), "class").select(
+        "bucket", "class", "root", "main", F.col("n_shingles").alias("n"),
+        *[F.col("bitmap")[i].alias(f"bits{i}") for i in range(BITMAP)]), "near-open")
+    aside, rest = (open_members.where(kept).select("bucket", F.col("class").alias(side), *[
+        F.col(c).alias(f"{side}_{c}") for c in ("root", "n", *(f"bits{i}" for i in range(BITMAP)))]) for side, kept in (("x", "root <> main"), ("y", "true")))
+    apart = (F.col("x_root") != F.col("y_root")) & _may_be_similar("x", "y", percent)
+    remaining = aside.join(rest, "bucket").where(apart).select(*_ordered("x", "y")).distinct() \
         .join(compared, ["a", "b"], "left_anti")
     more = stage(_similar(remaining, sets, percent), "near-links")
     if not more.isEmpty():
