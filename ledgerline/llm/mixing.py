@@ -88,7 +88,7 @@ def plan_mixture(docs: DataFrame, quality: Column | None = None, weights: tuple[
     targets = source_targets(sums.select("source", "source_size"), weights, total_share, most_passes)
     sources = stage(targets.join(sums.select(F.col("source").alias("name"), "n_docs"),
                                  F.col("source").eqNullSafe(F.col("name"))).drop("name"), "mixture-targets")
-    ranges = F.ceil(F.col("n_docs") / ROWS_PER_RANGE) * 16
+    ranges = F.ceil(F.col("n_docs") / ROWS_PER_RANGE) * 64
     placed = sized.join(sources.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name"))) \
         .drop("name").withColumn("range", F.floor((1 - F.exp(-F.col("key"))) * ranges))
     earlier = Window.partitionBy("source_no").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
