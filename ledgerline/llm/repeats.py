@@ -5,10 +5,12 @@ that length; equal ones stand side by side in suffix order, and all but those of
 document are repeats.
 
 Suffixes are not shuffled one by one. Neighbouring ones that share the smallest hash of a short
-substring travel as one stretch of text to the partition of that hash, so equal strings always
-meet. Stretches that are equal as a whole are settled at once, already before the shuffle;
-only where stretches with the same hash differ are their suffixes sorted: by multikey
-quicksort over the first bytes, then by a blind trie that looks only at bytes which branch.
+substring form one stretch of text, and equal strings always lie in stretches with equal hashes.
+So the hashes travel first, without text, to find the stretches whose hash other documents have
+too. Only those then travel as text to the partition of their hash. Stretches that are equal as
+a whole are settled at once, already before the shuffle; where stretches with the same hash
+differ, their suffixes are sorted: by multikey quicksort over the first bytes, then by a blind
+trie that looks only at bytes which branch.
 """
 
 from __future__ import annotations
@@ -26,8 +28,11 @@ from ledgerline.llm.tables import stage
 from ledgerline.session import read_table
 
 PASSAGE = 50
-GRAM = 12
+# Bytes of the substrings whose hashes bring passages together: long enough to be rare in unrelated texts.
+GRAM = 20
 PARTITION_BYTES = 8 << 20
+# Hashes take far less room than text, so that many more stretches fit into one partition of them.
+HASH_PARTITION_BYTES = 4 * PARTITION_BYTES
 SHALLOW = 2
 SMALL_SORT = 4096
 LAST_ID = (1 << 63) - 1
@@ -132,46 +137,116 @@ def _unpack(n: int, body: bytes) -> tuple[np.ndarray, bytes]:
     return np.frombuffer(body, dtype=np.int64, count=5 * n).reshape(5, n), body[40 * n:]
 
 
+def _stretches(texts: list[bytes], passage: int, gram: int) -> tuple[np.ndarray, ...]:
+    """Stretches of the joined ``texts``: number of the text, first byte, end and smallest hash.
+
+    A stretch ends with the last byte of its last passage.
+    """
+    data = np.frombuffer(b"".join(texts), dtype=np.uint8)
+    if len(data) < passage:
+        return (np.zeros(0, dtype=np.int64),) * 3 + (np.zeros(0, dtype=np.uint64),)
+    owner = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
+    minima = _window_minima(data, passage, gram)
+    inside = owner[:len(minima)] == owner[passage - 1:]
+    breaks = np.ones(len(minima), dtype=bool)
+    breaks[1:] = (minima[1:] != minima[:-1]) | (owner[1:len(minima)] != owner[:len(minima) - 1]) \
+        | (inside[1:] != inside[:-1])
+    first = np.flatnonzero(breaks)
+    past = np.append(first[1:], len(minima))
+    first, past = first[inside[first]], past[inside[first]]
+    return owner[first], first, past + passage - 1, minima[first]
+
+
+def _text_groups(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, list[bytes], np.ndarray]]:
+    """Rows of a batch in groups of bounded size, with their texts and where each begins in the joined ones."""
+    row = 0
+    for texts in text_chunks(t.as_py() for t in batch.column("text")):
+        yield batch.slice(row, len(texts)), texts, np.cumsum([0, *map(len, texts)])[:-1]
+        row += len(texts)
+
+
+def _cuts(*columns: np.ndarray) -> np.ndarray:
+    """Where runs of rows with equal values begin, and the number of rows."""
+    new = np.ones(len(columns[0]) + 1, dtype=bool)
+    new[1:-1] = np.logical_or.reduce([c[1:] != c[:-1] for c in columns])
+    return np.flatnonzero(new) if len(columns[0]) else np.zeros(1, dtype=np.int64)
+
+
+HASHED = np.dtype([("doc", "<i8"), ("mark", "<u4"), ("first", "<u4"), ("hash", "<u4")])
+
+
+def hash_stretches(parts: int, passage: int = PASSAGE, gram: int = GRAM):
+    """Task function from texts to the hashes and places of their stretches, packed by partition."""
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, texts, offset in _text_groups(batch):
+                own, first, _, hashes = _stretches(texts, passage, gram)
+                number = (hashes % np.uint64(parts)).astype(np.int64)
+                order = np.argsort(number, kind="stable")
+                own, number = own[order], number[order]
+                values = {"doc": rows.column("doc").to_numpy()[own], "mark": rows.column("mark").to_numpy()[own],
+                          "first": first[order] - offset[own], "hash": hashes[order] // np.uint64(parts)}
+                cuts = _cuts(number)
+                bodies = [zstandard.compress(b"".join(v[a:b].astype(HASHED[c]).tobytes() for c, v in values.items()), 1)
+                          for a, b in zip(cuts, cuts[1:])]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(number[cuts[:-1]], pa.int64()), pa.array(np.diff(cuts), pa.int64()),
+                     pa.array(bodies, pa.binary())], ["part", "n", "body"])
+
+    return cut
+
+
+def find_shared(group: pa.Table) -> pa.Table:
+    """Places of the stretches, per document, whose hash another document has too.
+
+    Only 32 bits of a hash are compared: a chance match costs a needless comparison of texts, no more.
+    """
+    columns = {name: [] for name in HASHED.names}
+    for n, body in zip(group.column("n").to_pylist(), group.column("body").to_pylist()):
+        body, at = zstandard.decompress(body), 0
+        for name in HASHED.names:
+            columns[name].append(np.frombuffer(body, dtype=HASHED[name], count=n, offset=at))
+            at += n * HASHED[name].itemsize
+    doc, mark, first, hashes = (np.concatenate(c) for c in columns.values())
+    order = np.argsort(hashes, kind="stable")
+    cuts = _cuts(hashes[order])
+    several = np.minimum.reduceat(doc[order], cuts[:-1]) != np.maximum.reduceat(doc[order], cuts[:-1])
+    rows = order[np.repeat(several, np.diff(cuts))]
+    rows = rows[np.lexsort((first[rows], mark[rows], doc[rows]))]
+    doc, mark, first = doc[rows], mark[rows], first[rows]
+    cuts = _cuts(doc, mark)
+    return pa.table({"doc": pa.array(doc[cuts[:-1]], pa.int64()), "mark": pa.array(mark[cuts[:-1]], pa.int64()),
+                     "places": pa.array([first[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())})
+
+
 def cut_stretches(parts: int, passage: int = PASSAGE, gram: int = GRAM):
-    """Task function from texts to stretches, packed by partition; part -1 holds repeats settled here."""
+    """Task function from texts to their shared stretches, packed by partition; repeats settled here are marked."""
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            row = 0
-            for texts in text_chunks(t.as_py() for t in batch.column("text")):
-                ids = batch.column("doc").slice(row, len(texts)).to_numpy()
-                marks = batch.column("mark").slice(row, len(texts)).to_numpy()
-                row += len(texts)
+            for rows, texts, offset in _text_groups(batch):
+                ids, marks = rows.column("doc").to_numpy(), rows.column("mark").to_numpy()
                 data = np.frombuffer(b"".join(texts), dtype=np.uint8)
-                if len(data) < passage:
-                    continue
-                sizes = np.array([len(t) for t in texts])
-                owner = np.repeat(np.arange(len(texts)), sizes)
-                minima = _window_minima(data, passage, gram)
-                inside = owner[:len(minima)] == owner[passage - 1:]
-                breaks = np.ones(len(minima), dtype=bool)
-                breaks[1:] = (minima[1:] != minima[:-1]) | (owner[1:len(minima)] != owner[:len(minima) - 1]) \
-                    | (inside[1:] != inside[:-1])
-                first = np.flatnonzero(breaks)
-                past = np.append(first[1:], len(minima))
-                first, past = first[inside[first]], past[inside[first]]
+                own, first, ends, hashes = _stretches(texts, passage, gram)
+                shared = np.zeros(len(data), dtype=bool)
+                for text, start, places in zip(texts, offset, rows.column("places").to_pylist()):
+                    at = np.frombuffer(b"".join(places), dtype="<u4").astype(np.int64)
+                    shared[start + at[at < len(text)]] = True
+                own, first, ends, hashes = (c[shared[first]] for c in (own, first, ends, hashes))
                 if not len(first):
                     continue
-                # A stretch ends with the last byte of its last passage.
-                ends, hashes, own = past + passage - 1, minima[first], owner[first]
                 later, left = _repeats_of_smallest(_spans_hash(data, first, ends), ids[own])
-                offset = np.cumsum(sizes) - sizes
                 number = np.append(np.full(len(later), -1), (hashes[left] % np.uint64(parts)).astype(np.int64))
-                rows = np.append(later, left)
+                some = np.append(later, left)
                 order = np.argsort(number, kind="stable")
-                rows, number = rows[order], number[order]
-                cuts = np.append(np.flatnonzero(np.append(True, number[1:] != number[:-1])), len(rows))
+                some, number = some[order], number[order]
+                cuts = _cuts(number)
                 bodies = []
                 for a, b in zip(cuts, cuts[1:]):
-                    some = rows[a:b]
-                    lengths = (ends - first)[some]
-                    text = data[_ranges(first[some], lengths)].tobytes() if number[a] >= 0 else b""
-                    bodies.append(_pack([ids[own[some]], marks[own[some]], (first - offset[own])[some], lengths,
-                                         hashes[some].view(np.int64)], text))
+                    part = some[a:b]
+                    lengths = (ends - first)[part]
+                    text = data[_ranges(first[part], lengths)].tobytes() if number[a] >= 0 else b""
+                    bodies.append(_pack([ids[own[part]], marks[own[part]], (first - offset[own])[part], lengths,
+                                         hashes[part].view(np.int64)], text))
                 # Settled repeats travel with any partition; they are only passed on.
                 yield pa.RecordBatch.from_arrays([
                     pa.array(np.where(number[cuts[:-1]] < 0, ids[0] % parts, number[cuts[:-1]]), pa.int64()),
@@ -268,11 +343,15 @@ def remove_repeats(docs: DataFrame, passage: int = PASSAGE, partition_bytes: int
                         F.crc32(F.coalesce("text", F.lit(""))).alias("mark"), F.col("text").cast("binary").alias("text"))
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = int(total // partition_bytes) + 1
-    stretches = keyed.select("doc", "mark", "text").mapInArrow(
+    hashed = keyed.select("doc", "mark", "text").mapInArrow(
+        hash_stretches(int(total // HASH_PARTITION_BYTES) + 1, passage), "part long, n long, body binary")
+    shared = stage(hashed.groupBy("part").applyInArrow(find_shared, "doc long, mark long, places binary"), "repeat-places")
+    shared = shared.groupBy("doc", "mark").agg(F.collect_list("places").alias("places"))
+    # Both joins read the same columns, so that Spark shuffles the texts once for the two.
+    stretches = keyed.join(shared, ["doc", "mark"]).select("doc_id", "doc", "mark", "text", "places").mapInArrow(
         cut_stretches(parts, passage), "part long, settled boolean, n long, body binary")
     spans = stretches.groupBy("part").applyInArrow(find_repeats(passage), "doc long, mark long, first long, past long")
-    spans = stage(spans, "repeat-spans").distinct().groupBy("doc", "mark").agg(
-        F.collect_list(F.struct("first", "past")).alias("spans"))
+    spans = spans.distinct().groupBy("doc", "mark").agg(F.collect_list(F.struct("first", "past")).alias("spans"))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
