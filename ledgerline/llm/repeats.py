@@ -197,7 +197,7 @@ def hash_stretches(parts: int, passage: int = PASSAGE, gram: int = GRAM):
 
 
 def find_shared(group: pa.Table) -> pa.Table:
-    """Places of the stretches, per document, whose hash another document has too.
+    """``doc, mark, place`` of the stretches whose hash another document has too.
 
     Only 32 bits of a hash are compared: a chance match costs a needless comparison of texts, no more.
     """
@@ -213,10 +213,8 @@ def find_shared(group: pa.Table) -> pa.Table:
     several = np.minimum.reduceat(doc[order], cuts[:-1]) != np.maximum.reduceat(doc[order], cuts[:-1])
     rows = order[np.repeat(several, np.diff(cuts))]
     rows = rows[np.lexsort((first[rows], mark[rows], doc[rows]))]
-    doc, mark, first = doc[rows], mark[rows], first[rows]
-    cuts = _cuts(doc, mark)
-    return pa.table({"doc": pa.array(doc[cuts[:-1]], pa.int64()), "mark": pa.array(mark[cuts[:-1]], pa.int64()),
-                     "places": pa.array([first[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())})
+    return pa.table({"doc": pa.array(doc[rows], pa.int64()), "mark": pa.array(mark[rows], pa.int64()),
+                     "place": pa.array(first[rows], pa.int32())})
 
 
 def cut_stretches(parts: int, passage: int = PASSAGE, gram: int = GRAM):
@@ -228,8 +226,8 @@ def cut_stretches(parts: int, passage: int = PASSAGE, gram: int = GRAM):
                 data = np.frombuffer(b"".join(texts), dtype=np.uint8)
                 own, first, ends, hashes = _stretches(texts, passage, gram)
                 shared = np.zeros(len(data), dtype=bool)
-                for text, start, places in zip(texts, offset, rows.column("places").to_pylist()):
-                    at = np.frombuffer(b"".join(places), dtype="<u4").astype(np.int64)
+                for text, start, places in zip(texts, offset, rows.column("places")):
+                    at = places.values.to_numpy()
                     shared[start + at[at < len(text)]] = True
                 own, first, ends, hashes = (c[shared[first]] for c in (own, first, ends, hashes))
                 if not len(first):
@@ -345,8 +343,8 @@ def remove_repeats(docs: DataFrame, passage: int = PASSAGE, partition_bytes: int
     parts = int(total // partition_bytes) + 1
     hashed = keyed.select("doc", "mark", "text").mapInArrow(
         hash_stretches(int(total // HASH_PARTITION_BYTES) + 1, passage), "part long, n long, body binary")
-    shared = stage(hashed.groupBy("part").applyInArrow(find_shared, "doc long, mark long, places binary"), "repeat-places")
-    shared = shared.groupBy("doc", "mark").agg(F.collect_list("places").alias("places"))
+    shared = stage(hashed.groupBy("part").applyInArrow(find_shared, "doc long, mark long, place int"), "repeat-places")
+    shared = shared.groupBy("doc", "mark").agg(F.collect_list("place").alias("places"))
     # Both joins read the same columns, so that Spark shuffles the texts once for the two.
     stretches = keyed.join(shared, ["doc", "mark"]).select("doc_id", "doc", "mark", "text", "places").mapInArrow(
         cut_stretches(parts, passage), "part long, settled boolean, n long, body binary")
