@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators.extract import extract_records
+from ledgerline.operators.links import extract_links
 from ledgerline.operators.relational import filter_numeric_text, select_rename
 from ledgerline.operators.statistics import spread
 from ledgerline.session import read_table, run_dir
@@ -23,6 +24,11 @@ def product_catalog(spark: SparkSession, root: str) -> DataFrame:
     return records
 
 
+def product_links(spark: SparkSession, root: str) -> DataFrame:
+    """Every link inside a list item of the stored web pages, with its address, text and position."""
+    return extract_links(spread(read_table(spark, root, "pages")))
+
+
 def top_rated(movies: DataFrame, above: float = 7) -> DataFrame:
     """Films whose rating text is a decimal number strictly above ``above``, renamed for the report."""
     return select_rename(filter_numeric_text(text_columns(movies, MOVIE_COLUMNS), "rating", above), MOVIE_REPORT)

@@ -60,6 +60,13 @@ def mean_volume(quotes: DataFrame) -> DataFrame:
         F.count("volume").alias("n_volume"))
 
 
+def monthly_volatility(daily: DataFrame) -> DataFrame:
+    """Sample deviation of the daily returns of each UTC month, in percentage points; NULL for a single return."""
+    returned = daily.filter(F.col("daily_return").isNotNull())
+    return returned.groupBy("index_code", F.last_day("date").alias("period_end")).agg(
+        F.count("daily_return").alias("returns"), F.stddev_samp("daily_return").alias("volatility"))
+
+
 def latest_months(monthly: DataFrame, n: int = 5) -> DataFrame:
     return (latest_rows(monthly, "period_end", n, BY)
             .select("index_code", "period_end", "close", "period_return", "rank_from_end"))
@@ -97,6 +104,11 @@ def index_latest_months(spark: SparkSession, root: str) -> DataFrame:
     return latest_months(monthly_returns(_quotes(spark, root)))
 
 
+def index_monthly_volatility(spark: SparkSession, root: str) -> DataFrame:
+    """How widely each index's daily returns spread within each month."""
+    return monthly_volatility(daily_returns(_quotes(spark, root)))
+
+
 def index_report(spark: SparkSession, root: str) -> DataFrame:
     """Write every section of the report and return one summary row per index.
 
@@ -106,16 +118,17 @@ def index_report(spark: SparkSession, root: str) -> DataFrame:
     """
     out = run_dir(spark, "index_report")
     quotes = _quotes(spark, root)
-    daily = daily_returns(quotes)
-    monthly = monthly_returns(quotes)
-    sections = {
-        "daily": daily, "monthly": monthly, "yearly": yearly_returns(quotes),
-        "weekday": weekday_mean_return(daily), "extremes": extreme_days(daily),
-        "volume": mean_volume(quotes), "latest_months": latest_months(monthly),
-    }
-    for name, df in sections.items():
+
+    def section(name: str, df: DataFrame) -> DataFrame:
         write_parquet(df, f"{out}/{name}")
-    read = {name: df.sparkSession.read.parquet(f"{out}/{name}") for name, df in sections.items()}
+        return spark.read.schema(df.schema).parquet(f"{out}/{name}")
+
+    daily = section("daily", daily_returns(quotes))
+    monthly = section("monthly", monthly_returns(quotes))
+    section("yearly", yearly_returns(quotes))
+    section("weekday", weekday_mean_return(daily))
+    read = {"extremes": section("extremes", extreme_days(daily)), "volume": section("volume", mean_volume(quotes)),
+            "latest_months": section("latest_months", latest_months(monthly))}
     last_month = read["latest_months"].filter(F.col("rank_from_end") == 1).select(
         "index_code", F.col("period_end").alias("last_period_end"),
         F.col("close").alias("last_month_close"), F.col("period_return").alias("last_month_return"))
@@ -211,3 +224,8 @@ SELECT index_code, period_end, close, period_return, rank_from_end FROM (
   FROM ({MONTHLY_RETURNS_SQL}) m) s
 WHERE rank_from_end <= 5
 """
+
+MONTHLY_VOLATILITY_SQL = f"""
+SELECT index_code, last_day(date) AS period_end, count(*) AS returns, stddev_samp(daily_return) AS volatility
+FROM ({DAILY_RETURNS_SQL}) d WHERE daily_return IS NOT NULL GROUP BY 1, 2
+"""

@@ -19,7 +19,7 @@ from ledgerline.functions.columns import date_fixed_format, integer_from_text, n
 from ledgerline.operators.relational import drop_nulls, drop_sentinel, rename_if_present
 from ledgerline.operators.series import daily_return, moving_average
 from ledgerline.session import read_table, run_dir
-from ledgerline.sources.files import read_parquet, write_parquet
+from ledgerline.sources.files import read_catalog_table, read_parquet, register_files, write_parquet
 
 # Spellings of the raw price columns, from lost headers and from the source files.
 PRICE_ALIASES = {"col0": "date_text", "Date": "date_text", "date": "date_text",
@@ -158,6 +158,44 @@ def coin_weekly_gold(spark: SparkSession, root: str) -> DataFrame:
             .select("asset", "date", "price_ma10", "google_trend").orderBy("asset", "date"))
 
 
+def refine_market(quotes: DataFrame, interest: DataFrame, out: str) -> DataFrame:
+    """Write both silver layers and the gold layer below ``out`` and count each asset's rows per layer.
+
+    A rerun into the same folder replaces the layers. ``weeks_without_trend`` counts the weeks
+    that have a silver price but no gold row.
+    """
+    spark = quotes.sparkSession
+
+    def layer(name: str, df: DataFrame) -> DataFrame:
+        write_parquet(df, f"{out}/{name}")
+        return read_parquet(spark, f"{out}/{name}", df.schema)
+
+    prices = layer("silver_prices", market_silver_prices(quotes))
+    trends = layer("silver_trends", market_silver_trends(interest))
+    gold = layer("gold", market_gold(prices, trends))
+    weeks = prices.select("asset", week_start("date").alias("date")).distinct()
+    counted = {"raw_prices": quotes, "silver_prices": prices, "raw_trends": interest, "silver_trends": trends,
+               "gold_rows": gold, "weeks_without_trend": weeks.join(gold, ["asset", "date"], "left_anti")}
+    rows = None
+    for name, df in counted.items():
+        dates = [f("date") if name == "gold_rows" else F.lit(None).cast("date") for f in (F.min, F.max)]
+        one = df.groupBy("asset").agg(F.lit(name).alias("layer"), F.count(F.lit(1)).alias("n"),
+                                      dates[0].alias("first_week"), dates[1].alias("last_week"))
+        rows = one if rows is None else rows.unionByName(one)
+    return rows.groupBy("asset").agg(
+        *[F.coalesce(F.sum(F.when(F.col("layer") == name, F.col("n"))), F.lit(0)).alias(name) for name in counted],
+        F.min("first_week").alias("first_week"), F.max("last_week").alias("last_week"))
+
+
+def market_layers(spark: SparkSession, root: str) -> DataFrame:
+    """Whole market job over the raw feeds as the catalog names them; rows of each asset per layer."""
+    feeds = []
+    for name in ("coin_quotes", "search_interest"):
+        register_files(spark, f"market_raw_{name}", f"{root.rstrip('/')}/{name}.parquet")
+        feeds.append(read_catalog_table(spark, f"market_raw_{name}"))
+    return refine_market(*feeds, run_dir(spark, "market_layers"))
+
+
 # Expected results stated in DuckDB SQL over the raw tables.
 _WS = r"[\t\n\x0B\f\r\x{85}\p{Z}]"
 _TRIM = "regexp_replace(COL, '^" + _WS + "+|" + _WS + "+$', '', 'g')"
@@ -223,3 +261,19 @@ t AS (
 SELECT w.asset, w.week_start AS date, w.price_ma10, t.google_trend
 FROM weekly w JOIN t ON t.asset = w.asset AND t.week_date = w.week_start
 """
+
+MARKET_LAYERS_SQL = f"""
+WITH p AS ({SILVER_PRICES_SQL}), t AS ({SILVER_TRENDS_SQL}), g AS ({WEEKLY_GOLD_SQL}),
+w AS (SELECT DISTINCT asset, CAST(date - CAST((isodow(date) - 1) AS INTEGER) AS DATE) AS date FROM p),
+a AS (SELECT asset FROM coin_quotes UNION SELECT asset FROM search_interest)
+SELECT asset,
+  (SELECT count(*) FROM coin_quotes q WHERE q.asset = a.asset) AS raw_prices,
+  (SELECT count(*) FROM p WHERE p.asset = a.asset) AS silver_prices,
+  (SELECT count(*) FROM search_interest i WHERE i.asset = a.asset) AS raw_trends,
+  (SELECT count(*) FROM t WHERE t.asset = a.asset) AS silver_trends,
+  (SELECT count(*) FROM g WHERE g.asset = a.asset) AS gold_rows,
+  (SELECT count(*) FROM w ANTI JOIN g USING (asset, date) WHERE w.asset = a.asset) AS weeks_without_trend,
+  (SELECT min(date) FROM g WHERE g.asset = a.asset) AS first_week,
+  (SELECT max(date) FROM g WHERE g.asset = a.asset) AS last_week
+FROM a
+"""

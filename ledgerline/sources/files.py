@@ -28,6 +28,12 @@ def read_catalog_table(spark: SparkSession, table: str, db: str | None = None) -
     return spark.table(f"{db}.{table}" if db else table)
 
 
+def register_files(spark: SparkSession, table: str, path: str) -> None:
+    """Register the Parquet files at ``path`` as catalog table ``table``; nothing is copied."""
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.catalog.createTable(table, path=path, source="parquet")
+
+
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Header CSV with inferred column types (not for validation input, which must stay text)."""
     return spark.read.csv(path, header=True, inferSchema=True)
