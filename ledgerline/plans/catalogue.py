@@ -9,7 +9,7 @@ from ledgerline.operators.links import extract_links
 from ledgerline.operators.relational import filter_numeric_text, select_rename
 from ledgerline.operators.statistics import spread
 from ledgerline.session import read_table, run_dir
-from ledgerline.sources.files import text_columns, write_csv, write_csv_single
+from ledgerline.sources.files import text_columns, write_csv, write_csv_single, write_parquet
 
 # Declared columns of the film list, read as text by name.
 MOVIE_COLUMNS = ["movies", "title", "genresgenregenre", "year", "rating"]
@@ -19,8 +19,10 @@ MOVIE_REPORT = {"title": "Film", "genresgenregenre": "Genere", "rating": "Valuta
 
 def product_catalog(spark: SparkSession, root: str) -> DataFrame:
     """One record per product card of the stored pages; also written as UTF-8 CSV with header."""
-    records = extract_records(spread(read_table(spark, root, "product_pages")))
-    write_csv(records, run_dir(spark, "product_catalog") + "/products")
+    out = run_dir(spark, "product_catalog")
+    write_parquet(extract_records(spread(read_table(spark, root, "product_pages"))), f"{out}/records")
+    records = spark.read.parquet(f"{out}/records")
+    write_csv(records, f"{out}/products")
     return records
 
 

@@ -48,6 +48,27 @@ def read_csv_declared(spark: SparkSession, path: str, columns: list[str]) -> Dat
     return df.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in columns])
 
 
+def read_csv_records(spark: SparkSession, folder: str, columns: list[str], records: str) -> DataFrame:
+    """Records of all CSV files in ``folder`` as text, with ``source_file`` and ``source_row`` (from 1).
+
+    Every file has its own header: ``columns`` are found in it by name, whatever their order, and
+    are NULL where a file lacks them. A quoted line break does not end a record. The records are
+    written to ``records`` once, so that their numbers stay the same when a task runs again.
+    """
+    commas = spark.read.text(folder).agg(F.max(F.regexp_count("value", F.lit(",")))).first()[0] or 0
+    fields = [f"_f{i}" for i in range(commas + 1)]
+    read = spark.read.schema(", ".join(f"{f} string" for f in fields)).options(**{
+        **FAITHFUL_CSV, "header": "false", "multiLine": "true", "emptyValue": ""}).csv(folder)
+    # A file with quoted line breaks is read by one task, in order, so ids within a file have no gaps.
+    write_parquet(read.select(F.col("_metadata.file_name").alias("source_file"), F.array(*fields).alias("_values"),
+                              F.monotonically_increasing_id().alias("_at")), records)
+    placed = spark.read.parquet(records)
+    headers = placed.groupBy("source_file").agg(F.min_by("_values", "_at").alias("_header"), F.min("_at").alias("_start"))
+    value = lambda name: F.get("_values", (F.array_position("_header", name) - 1).cast("int")).alias(name)
+    return placed.join(headers, "source_file").filter("_at > _start").select(
+        "source_file", (F.col("_at") - F.col("_start")).alias("source_row"), *map(value, columns))
+
+
 def text_columns(df: DataFrame, columns: list[str]) -> DataFrame:
     """Select the declared columns by name as text, whatever else the input holds."""
     return df.select(*[F.col(c).cast("string").alias(c) for c in columns])
