@@ -137,11 +137,12 @@ def group_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent:
     """Assign every document to its group of near duplicates.
 
     ``docs`` needs ``doc_id`` and ``text``. One row per document row: ``doc_id``, ``text_hash``,
-    ``n_shingles`` (distinct runs of ``words`` words), ``component_id``, the smallest id
-    reachable over pairs that share ``percent`` % of their shingles, and ``kept``, true where
-    that is the document's own id.
+    ``n_shingles`` (distinct runs of ``words`` words), ``group``, a key of the documents reachable
+    over pairs that share ``percent`` % of their shingles, ``component_id``, the smallest id among
+    them, and ``kept``, true where that is the document's own id. Groups of different texts under one
+    id, or without any, share a ``component_id`` but never a ``group``.
 
-    NULL, empty and blank texts have no shingles, link with nothing and are kept. Repeated rows
+    NULL, empty and blank texts have no shingles and no ``group``, link with nothing and are kept. Repeated rows
     and equal texts are linked. A NULL id takes part but is never the smallest; a document whose
     group has no id at all keeps a NULL ``component_id`` and is kept. An empty table gives none.
     """
@@ -186,9 +187,9 @@ def group_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent:
     named = classes.join(roots.withColumnRenamed("node", "class"), "class", "left").select(
         "class", "first_id", F.coalesce("root", "class").alias("root"))
     smallest = stage(named.groupBy("root").agg(F.min("first_id").alias("component_id")), "near-smallest")
-    groups = stage(named.join(smallest, "root").select("class", "component_id"), "near-names")
+    groups = stage(named.join(smallest, "root").select("class", F.col("root").alias("group"), "component_id"), "near-names")
     return signed.join(groups, "class", "left").select(
-        "doc_id", "text_hash", "n_shingles",
+        "doc_id", "text_hash", "n_shingles", "group",
         F.when(F.col("class").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id")) \
         .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
@@ -207,7 +208,7 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     Documents without words are all kept.
     """
     groups = stage(group_near_duplicates(docs), "near-report")
-    first = groups.where("n_shingles > 0 and kept").groupBy("component_id").agg(
+    first = groups.where("n_shingles > 0 and kept").groupBy("group").agg(
         F.min(F.struct("doc_id", "text_hash")).alias("first")).select("first.*")
     identity = [F.xxhash64("text").alias("__hash"), F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("__id")]
     kept = first.select(F.col("text_hash").alias("__hash"), identity[1])

@@ -96,6 +96,14 @@ def test_near_duplicates_match_brute_force(docs, rows):
     assert kept.where("doc_id in (7, 8, 9)").count() == 3
 
 
+def test_different_texts_without_own_ids_are_all_kept(spark):
+    own = [(None, words(n, 30)) for n in range(20, 24)] + [(5, words(n, 30)) for n in range(30, 34)]
+    copies = [(None, own[0][1] + " end"), (5, own[4][1].upper()), (9, own[5][1])]
+    df = spark.createDataFrame(own + copies, "doc_id long, text string")
+    kept = [(r.doc_id, r.text.lower().removesuffix(" end")) for r in minhash.drop_near_duplicates(df).collect()]
+    assert sorted(kept, key=str) == sorted(own, key=str)
+
+
 def test_repeats_match_brute_force(docs, rows):
     last = max(i for i, _ in rows if i) + 1
     first = {}
