@@ -43,7 +43,6 @@ class WordEncoder:
         from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
         self.words: dict[str, bytes] = {}
         self.parts: dict[str, bytes] = {}

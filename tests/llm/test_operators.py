@@ -193,7 +193,6 @@ def test_tokens_round_trip(docs, rows):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], token_store.TOKENIZER_FILE)
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     folder = token_store.write_tokens(docs, path)
     stored = token_store.read_tokens(docs.sparkSession, folder).orderBy("place").collect()
     expected = []
@@ -213,9 +212,13 @@ def test_tokens_round_trip(docs, rows):
 
 def test_word_encoder_equals_whole_texts():
     import os
-    encoder = token_store.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], token_store.TOKENIZER_FILE))
-    texts = ["It's THE end..  of\n\nit, isn't it?!", "İstanbul ΣΑΣ é ½x²", "<|endoftext|> a b\tc 123 x1.", "", "…“q”", "ÀÉ,é."]
-    whole = [e.ids for e in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+
+    from tokenizers import Tokenizer
+    path = os.path.join(os.environ["TOKENIZER_DIR"], token_store.TOKENIZER_FILE)
+    encoder = token_store.WordEncoder(path)
+    texts = ["It's THE end..  of\n\nit, isn't it?!", "İstanbul ΣΑΣ é ½x²", "<|endoftext|> a b\tc 123 x1.", "",
+             "one <|endoftext|> two", "a<|startoftext|>b.<|endoftext|>,", "<|endoftext|>\n<|EndOfText|> <|end oftext|>", "…“q”", "ÀÉ,é."]
+    whole = [e.ids for e in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
     assert [np.frombuffer(i, dtype="<u4").tolist() for i in encoder.encode(texts)] == whole
 
 
