@@ -1,8 +1,8 @@
 """Score documents for toxicity from a learned lexicon, misspellings and context.
 
 Terms are learned from labelled documents: words and word stems that toxic documents hold far
-more often than chance allows, in changing company, so that copies of one document teach
-nothing. A word of a text matches a term that is at most one edit away; a Levenshtein automaton
+more often than chance allows. Near duplicates count as one document together, so that copies
+teach nothing. A word of a text matches a term that is at most one edit away; a Levenshtein automaton
 of the word is run over a trie of the lexicon to find such terms. A match between
 quotation marks counts apart from one in plain speech, and a small logistic model turns the
 counts into a score.
@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.decontamination import words_of
+from ledgerline.llm.minhash import group_near_duplicates
 from ledgerline.llm.quality import fit_logistic
 from ledgerline.llm.tables import stage
 from ledgerline.session import read_table
@@ -122,10 +123,14 @@ def _quoted(text: bytes, start: int, end: int) -> bool:
     return before.count(b'"') % 2 == 1 and b'"' in after
 
 
-def _features(text: bytes | None, match) -> list[float]:
+def _straight(text: bytes | None) -> bytes:
+    """``text`` with plain quotation marks."""
     text = text or b""
-    if b"\xe2\x80" in text or b"\xc2" in text:
-        text = QUOTES.sub(b'"', text)
+    return QUOTES.sub(b'"', text) if b"\xe2\x80" in text or b"\xc2" in text else text
+
+
+def _features(text: bytes | None, match) -> list[float]:
+    text = _straight(text)
     words = words_of(text)
     found = {w: kind for w in set(words) if (kind := match(w))}
     plain = close = quoted = 0
@@ -156,7 +161,7 @@ def _telling(counts: DataFrame, overall: float, chances: int) -> DataFrame:
         .where(F.col("gain") > float(np.log(chances + 1) + 2))
 
 
-def _widest(counts: dict[str, int]) -> list[str]:
+def _widest(counts: dict[str, float]) -> list[str]:
     """Drop stems that stand for one word or longer stem only, then terms that a kept stem covers."""
     inner = {sign for term in counts for sign in _signs(term.rstrip("*")) if sign[-1] == "*" and sign != term
              and counts.get(sign, 0) * PURE <= counts[term]}
@@ -166,43 +171,37 @@ def _widest(counts: dict[str, int]) -> list[str]:
 
 def learn_lexicon(docs: DataFrame, labelled: DataFrame, most: int = LEXICON_TERMS) -> list[str]:
     """Words and stems that mark toxic documents, from ``docs`` joined with the bounded table ``labelled``."""
-    overall = labelled.agg(F.avg("toxic")).first()[0]
-    if not overall or overall == 1:
+    if labelled.select("toxic").distinct().count() < 2:
         return []
     texts = stage(docs.join(F.broadcast(labelled), "doc_id").select(
-        F.col("text").cast("binary").alias("text"), F.col("toxic").cast("int").alias("toxic")), "toxic-texts")
+        F.monotonically_increasing_id().alias("doc_id"), F.col("text").cast("binary").alias("text"),
+        F.col("toxic").cast("int").alias("toxic")), "toxic-texts")
+    grouped = stage(group_near_duplicates(texts).where("group is not null").select("doc_id", "group").join(
+        texts.select("doc_id", "toxic"), "doc_id"), "toxic-groups")
+    copies = grouped.groupBy("group", "toxic").agg(F.count("*").alias("copies")).where("copies > 1")
+    weights = stage(grouped.join(copies, ["group", "toxic"], "left").select(
+        "doc_id", "toxic", (1 / F.coalesce("copies", F.lit(1))).alias("weight")), "toxic-weights")
+    overall = weights.agg(F.sum(F.col("weight") * F.col("toxic")) / F.sum("weight")).first()[0]
+    if not overall or overall == 1:
+        return []
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen = {0: Counter(), 1: Counter()}
-            for text, label in zip(batch.column("text"), batch.column("toxic")):
-                words = {w.decode("utf-8", "replace") for w in words_of(text.as_py())}
-                seen[label.as_py()].update({sign for word in words for sign in _signs(word)})
+            for text, label, weight in zip(*(batch.column(c) for c in ("text", "toxic", "weight"))):
+                own, weight = seen[label.as_py()], weight.as_py()
+                for sign in {sign for word in set(words_of(text.as_py())) for sign in _signs(word.decode("utf-8", "replace"))}:
+                    own[sign] += weight
             terms = list(seen[0].keys() | seen[1].keys())
             yield pa.RecordBatch.from_arrays([
-                pa.array(terms, pa.string()), pa.array([seen[0][t] + seen[1][t] for t in terms], pa.int64()),
-                pa.array([seen[1][t] for t in terms], pa.int64())], ["term", "n", "hits"])
+                pa.array(terms, pa.string()), pa.array([seen[0][t] + seen[1][t] for t in terms], pa.float64()),
+                pa.array([seen[1][t] for t in terms], pa.float64())], ["term", "n", "hits"])
 
-    counts = stage(texts.mapInArrow(count, "term string, n long, hits long").groupBy("term").agg(
+    counts = stage(texts.join(weights.drop("toxic"), "doc_id").select("text", "toxic", "weight").mapInArrow(
+        count, "term string, n double, hits double").groupBy("term").agg(
         F.sum("n").alias("n"), F.sum("hits").alias("hits")), "toxic-terms")
-    chances = counts.count()
-    first = {r.term for r in _telling(counts, overall, chances).orderBy(F.desc("gain"), "term").limit(most).collect()}
-
-    def neighbours(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = set()
-            for text, label in zip(batch.column("text"), batch.column("toxic")):
-                before = ""
-                for word in (w.decode("utf-8", "replace") for w in words_of(text.as_py())):
-                    rows.update((sign, before, label.as_py()) for sign in _signs(word) if sign in first)
-                    before = word
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows) if rows else ([], [], []), (pa.string(), pa.string(), pa.int32()))],
-                ["term", "before", "toxic"])
-
-    company = texts.mapInArrow(neighbours, "term string, before string, toxic int").distinct().groupBy("term").agg(
-        F.count("*").alias("n"), F.sum("toxic").alias("hits"))
-    return _widest({r.term: r.n for r in _telling(company, overall, chances).collect()})
+    found = _telling(counts, overall, counts.count()).orderBy(F.desc("gain"), "term").limit(most)
+    return _widest({r.term: r.n for r in found.collect()})
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, fit_documents: int = FIT_DOCUMENTS) -> DataFrame:
