@@ -1,8 +1,8 @@
 """Score documents for toxicity from a learned lexicon, misspellings and context.
 
-Terms are learned from labelled documents: words and word stems that toxic documents hold far
+Terms are learned from labelled documents: words and word stems that toxic documents say far
 more often than chance allows. Near duplicates count as one document together, so that copies
-teach nothing. A word of a text matches a term that is at most one edit away; a Levenshtein automaton
+teach nothing, and words between quotation marks do not count as said. A word of a text matches a term that is at most one edit away; a Levenshtein automaton
 of the word is run over a trie of the lexicon to find such terms. A match between
 quotation marks counts apart from one in plain speech, and a small logistic model turns the
 counts into a score.
@@ -31,7 +31,9 @@ FIT_DOCUMENTS = 20_000
 LEXICON_TERMS = 20_000
 # Letters of a stem, written with a final asterisk; a stem stands for all words that begin with it.
 STEM_LETTERS = range(4, 8)
-# Share of toxic documents from which on a term is a sign of toxicity.
+# A word is a sign of toxicity if more than this share of the documents that say it are toxic.
+MOSTLY = 0.5
+# A stem also stands for words never seen, so nearly all documents that say one of its words must be toxic.
 PURE = 0.9
 EDITS = 1
 # Shorter terms are matched exactly: one edit away from them are too many ordinary words.
@@ -129,6 +131,14 @@ def _straight(text: bytes | None) -> bytes:
     return QUOTES.sub(b'"', text) if b"\xe2\x80" in text or b"\xc2" in text else text
 
 
+def _said(text: bytes | None) -> set[bytes]:
+    """Words that occur outside quotation marks."""
+    text = _straight(text)
+    if b'"' not in text:
+        return set(words_of(text))
+    return {m[0].lower() for m in TOKEN.finditer(text) if not _quoted(text, *m.span())}
+
+
 def _features(text: bytes | None, match) -> list[float]:
     text = _straight(text)
     words = words_of(text)
@@ -157,7 +167,8 @@ def _telling(counts: DataFrame, overall: float, chances: int) -> DataFrame:
     share = F.col("hits") / F.col("n")
     gain = F.col("hits") * F.log(share / overall) + F.when(
         share < 1, (F.col("n") - F.col("hits")) * F.log((1 - share) / (1 - overall))).otherwise(0.0)
-    return counts.where((F.col("hits") > 0) & (share > max(PURE, overall))).withColumn("gain", gain) \
+    least = F.when(F.col("term").endswith("*"), max(PURE, overall)).otherwise(max(MOSTLY, overall))
+    return counts.where((F.col("hits") > 0) & (share > least)).withColumn("gain", gain) \
         .where(F.col("gain") > float(np.log(chances + 1) + 2))
 
 
@@ -190,7 +201,7 @@ def learn_lexicon(docs: DataFrame, labelled: DataFrame, most: int = LEXICON_TERM
             seen = {0: Counter(), 1: Counter()}
             for text, label, weight in zip(*(batch.column(c) for c in ("text", "toxic", "weight"))):
                 own, weight = seen[label.as_py()], weight.as_py()
-                for sign in {sign for word in set(words_of(text.as_py())) for sign in _signs(word.decode("utf-8", "replace"))}:
+                for sign in {sign for word in _said(text.as_py()) for sign in _signs(word.decode("utf-8", "replace"))}:
                     own[sign] += weight
             terms = list(seen[0].keys() | seen[1].keys())
             yield pa.RecordBatch.from_arrays([

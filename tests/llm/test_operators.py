@@ -243,18 +243,19 @@ def test_toxicity_learns_terms_and_spares_quotations(spark):
     assert toxicity.score_toxicity(extra, df.limit(0)).where("score > 0").count() == 0
 
 
-def test_lexicon_counts_documents(spark):
-    # Made-up insults stand in for real ones.
+def test_lexicon_counts_documents_and_spares_their_quotations(spark):
+    # Made-up insults stand in for real ones; clean documents quote the first and sometimes report the second.
     texts = []
     for n in range(400):
         toxic = n % 4 == 0
-        own = " you grobnik and you flumpet " if toxic else " you "
-        texts.append((n, words(n, 40) + own + words(n + 500, 5), int(toxic)))
+        own = " you grobnik and you flumpet " if toxic else ' you said "you grobnik" ' if n % 4 == 1 else " you "
+        report = " called flumpet " if n % 16 == 3 else " "
+        texts.append((n, words(n, 40) + own + words(n + 500, 5) + report, int(toxic)))
     # Near copies of one toxic document.
     texts += [(n, words(999, 60) + f" zanzig {n}", 1) for n in range(400, 440)]
     df = spark.createDataFrame(texts, "doc_id long, text string, toxic int")
     lexicon = toxicity.LexiconTrie(toxicity.learn_lexicon(df.select("doc_id", "text"), df.select("doc_id", "toxic")))
-    assert [lexicon.match(w) for w in (b"grobnik", b"flumpet", b"you", b"zanzig")] == [2, 2, 0, 0]
+    assert [lexicon.match(w) for w in (b"grobnik", b"flumpet", b"you", b"said", b"zanzig")] == [2, 2, 0, 0, 0]
 
 
 def test_quality_separates_and_shrinks(spark):
