@@ -9,7 +9,9 @@ substring form one stretch of text, and equal strings always lie in stretches wi
 So the hashes travel first, without text, to find the stretches whose hash other documents have
 too. Only those then travel as text to the partition of their hash. Stretches that are equal as
 a whole are settled at once, already before the shuffle; where stretches with the same hash
-differ, their suffixes are sorted: by multikey quicksort over the first bytes, then by a blind
+differ, their suffixes are sorted. The stretches at the edges of a passage that very many documents
+share would all meet in one partition; they are cut into single passages, which are dealt by a
+hash of their own. Sorting is done by multikey quicksort over the first bytes, then by a blind
 trie that looks only at bytes which branch.
 """
 
@@ -196,29 +198,45 @@ def hash_stretches(parts: int, passage: int = PASSAGE, gram: int = GRAM):
     return cut
 
 
-def find_shared(group: pa.Table) -> pa.Table:
-    """``doc, mark, place`` of the stretches whose hash another document has too.
+def _short(hashes: np.ndarray, parts: int) -> np.ndarray:
+    """What the partition of a hash and its 32 bits there tell of it, as one number."""
+    return (hashes // np.uint64(parts)).astype(np.uint32).astype(np.int64) * parts + (hashes % np.uint64(parts)).astype(np.int64)
 
-    Only 32 bits of a hash are compared: a chance match costs a needless comparison of texts, no more.
+
+def find_shared(parts: int, most: int):
+    """Group function from packed hashes to ``doc, mark, place`` of the stretches whose hash another document has too.
+
+    ``often`` is the short form of a hash that more than ``most`` stretches have, else NULL. Only 32
+    bits of a hash are compared: a chance match costs a needless comparison of texts, no more.
+    """
+    def find(group: pa.Table) -> pa.Table:
+        columns = {name: [] for name in HASHED.names}
+        for n, body in zip(group.column("n").to_pylist(), group.column("body").to_pylist()):
+            body, at = zstandard.decompress(body), 0
+            for name in HASHED.names:
+                columns[name].append(np.frombuffer(body, dtype=HASHED[name], count=n, offset=at))
+                at += n * HASHED[name].itemsize
+        doc, mark, first, hashes = (np.concatenate(c) for c in columns.values())
+        order = np.argsort(hashes, kind="stable")
+        cuts = _cuts(hashes[order])
+        several = np.minimum.reduceat(doc[order], cuts[:-1]) != np.maximum.reduceat(doc[order], cuts[:-1])
+        counts = np.zeros(len(order), dtype=np.int64)
+        counts[order] = np.repeat(np.diff(cuts), np.diff(cuts))
+        rows = order[np.repeat(several, np.diff(cuts))]
+        rows = rows[np.lexsort((first[rows], mark[rows], doc[rows]))]
+        often = hashes[rows].astype(np.int64) * parts + group.column("part")[0].as_py()
+        return pa.table({"doc": pa.array(doc[rows], pa.int64()), "mark": pa.array(mark[rows], pa.int64()),
+                         "place": pa.array(first[rows], pa.int32()),
+                         "often": pa.array(often, pa.int64(), mask=counts[rows] <= most)})
+
+    return find
+
+
+def cut_stretches(parts: int, often, hash_parts: int, passage: int = PASSAGE, gram: int = GRAM):
+    """Task function from texts to their shared stretches, packed by partition; repeats settled here are marked.
+
+    Stretches whose hash is in the broadcast ``often`` are cut into single passages.
     """
-    columns = {name: [] for name in HASHED.names}
-    for n, body in zip(group.column("n").to_pylist(), group.column("body").to_pylist()):
-        body, at = zstandard.decompress(body), 0
-        for name in HASHED.names:
-            columns[name].append(np.frombuffer(body, dtype=HASHED[name], count=n, offset=at))
-            at += n * HASHED[name].itemsize
-    doc, mark, first, hashes = (np.concatenate(c) for c in columns.values())
-    order = np.argsort(hashes, kind="stable")
-    cuts = _cuts(hashes[order])
-    several = np.minimum.reduceat(doc[order], cuts[:-1]) != np.maximum.reduceat(doc[order], cuts[:-1])
-    rows = order[np.repeat(several, np.diff(cuts))]
-    rows = rows[np.lexsort((first[rows], mark[rows], doc[rows]))]
-    return pa.table({"doc": pa.array(doc[rows], pa.int64()), "mark": pa.array(mark[rows], pa.int64()),
-                     "place": pa.array(first[rows], pa.int32())})
-
-
-def cut_stretches(parts: int, passage: int = PASSAGE, gram: int = GRAM):
-    """Task function from texts to their shared stretches, packed by partition; repeats settled here are marked."""
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, texts, offset in _text_groups(batch):
@@ -233,6 +251,16 @@ def cut_stretches(parts: int, passage: int = PASSAGE, gram: int = GRAM):
                 if not len(first):
                     continue
                 later, left = _repeats_of_smallest(_spans_hash(data, first, ends), ids[own])
+                common = np.isin(_short(hashes[left], hash_parts), often.value)
+                if common.any():
+                    wide, left = left[common], left[~common]
+                    counts = (ends - first)[wide] - passage + 1
+                    singles, at = np.repeat(own[wide], counts), _ranges(first[wide], counts)
+                    single_hashes = _spans_hash(data, at, at + passage)
+                    more, rest = _repeats_of_smallest(single_hashes, ids[singles])
+                    later, left = np.append(later, more + len(own)), np.append(left, rest + len(own))
+                    own, first, ends = np.append(own, singles), np.append(first, at), np.append(ends, at + passage)
+                    hashes = np.append(hashes, single_hashes)
                 number = np.append(np.full(len(later), -1), (hashes[left] % np.uint64(parts)).astype(np.int64))
                 some = np.append(later, left)
                 order = np.argsort(number, kind="stable")
@@ -327,6 +355,23 @@ def remove_spans(text: bytes | None, spans: list[dict] | None) -> tuple[bytes, i
     return b"".join([*kept, text[end:]]), runs
 
 
+def deal_stretches(keyed: DataFrame, total: int, passage: int, partition_bytes: int) -> DataFrame:
+    """Shared stretches of ``keyed`` texts of ``total`` bytes, packed by the partition that compares them."""
+    hash_parts = int(total // HASH_PARTITION_BYTES) + 1
+    hashed = keyed.select("doc", "mark", "text").mapInArrow(hash_stretches(hash_parts, passage), "part long, n long, body binary")
+    # With its place and hash a stretch takes about two passages of room.
+    shared = stage(hashed.groupBy("part").applyInArrow(
+        find_shared(hash_parts, partition_bytes // (2 * passage)), "doc long, mark long, place int, often long"), "repeat-places")
+    often = shared.where("often is not null").groupBy("often").agg(F.count("*").alias("n")).toPandas()
+    singles = int(often["n"].sum()) * (passage - GRAM + 1)
+    parts = int((total + singles * 2 * passage) // partition_bytes) + 1
+    known = keyed.sparkSession.sparkContext.broadcast(often["often"].to_numpy(dtype=np.int64))
+    shared = shared.groupBy("doc", "mark").agg(F.collect_list("place").alias("places"))
+    # This join and the one that removes the spans read the same columns, so that Spark shuffles the texts once for the two.
+    return keyed.join(shared, ["doc", "mark"]).select("doc_id", "doc", "mark", "text", "places").mapInArrow(
+        cut_stretches(parts, known, hash_parts, passage), "part long, settled boolean, n long, body binary")
+
+
 def remove_repeats(docs: DataFrame, passage: int = PASSAGE, partition_bytes: int = PARTITION_BYTES) -> DataFrame:
     """Cut every passage of at least ``passage`` bytes that a document with a smaller id holds.
 
@@ -340,14 +385,7 @@ def remove_repeats(docs: DataFrame, passage: int = PASSAGE, partition_bytes: int
     keyed = docs.select("doc_id", F.coalesce("doc_id", F.lit(LAST_ID)).alias("doc"),
                         F.crc32(F.coalesce("text", F.lit(""))).alias("mark"), F.col("text").cast("binary").alias("text"))
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = int(total // partition_bytes) + 1
-    hashed = keyed.select("doc", "mark", "text").mapInArrow(
-        hash_stretches(int(total // HASH_PARTITION_BYTES) + 1, passage), "part long, n long, body binary")
-    shared = stage(hashed.groupBy("part").applyInArrow(find_shared, "doc long, mark long, place int"), "repeat-places")
-    shared = shared.groupBy("doc", "mark").agg(F.collect_list("place").alias("places"))
-    # Both joins read the same columns, so that Spark shuffles the texts once for the two.
-    stretches = keyed.join(shared, ["doc", "mark"]).select("doc_id", "doc", "mark", "text", "places").mapInArrow(
-        cut_stretches(parts, passage), "part long, settled boolean, n long, body binary")
+    stretches = deal_stretches(keyed, total, passage, partition_bytes)
     spans = stretches.groupBy("part").applyInArrow(find_repeats(passage), "doc long, mark long, first long, past long")
     spans = spans.distinct().groupBy("doc", "mark").agg(F.collect_list(F.struct("first", "past")).alias("spans"))
 

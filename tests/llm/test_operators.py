@@ -104,7 +104,7 @@ def test_different_texts_without_own_ids_are_all_kept(spark):
     assert sorted(kept, key=str) == sorted(own, key=str)
 
 
-def test_repeats_match_brute_force(docs, rows):
+def without_repeats(rows: list[tuple]) -> list[tuple]:
     last = max(i for i, _ in rows if i) + 1
     first = {}
     texts = [(i, (t or "").encode()) for i, t in rows]
@@ -120,10 +120,25 @@ def test_repeats_match_brute_force(docs, rows):
                 gone[at + 1:at + 51] = True
         kept = bytes(b for b, g in zip(text, gone[1:]) if not g)
         expected.append((doc, len(text), int(gone.sum()), int((gone[1:] & ~gone[:-1]).sum()), kept))
+    return sorted(expected, key=str)
+
+
+def test_repeats_match_brute_force(docs, rows):
     for size in (repeats.PARTITION_BYTES, 4000):
         got = repeats.remove_repeats(docs, partition_bytes=size).collect()
         assert sorted(((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got), key=str) \
-            == sorted(expected, key=str)
+            == without_repeats(rows)
+
+
+def test_passage_of_all_documents_is_dealt_over_partitions(spark):
+    rows = [(n, words(n, 12) + " " + words(7000, 20) + " " + words(n + 500, 12)) for n in range(1, 301)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    got = repeats.remove_repeats(df, partition_bytes=4000).collect()
+    assert sorted(((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got), key=str) == without_repeats(rows)
+    keyed = df.select("doc_id", F.col("doc_id").alias("doc"), F.crc32("text").alias("mark"), F.col("text").cast("binary").alias("text"))
+    dealt = repeats.deal_stretches(keyed, sum(len(t) for _, t in rows), repeats.PASSAGE, 4000).where("not settled")
+    sizes = [r.n for r in dealt.groupBy("part").agg(F.sum("n").alias("n")).collect()]
+    assert max(sizes) < len(rows) / 4 < sum(sizes)
 
 
 def test_deep_shallow_order():
