@@ -6,10 +6,10 @@ second permutation is shifted by k. Bands of the signature bring similar documen
 each compared pair is then decided on the full shingle sets.
 
 Texts with equal sets are one class and take part once. In a band's bucket every class is
-first compared with one centre, a different one per band, so even a bucket that holds a third
-of all classes gives one comparison per member. Only where a bucket still spans several
-groups are the remaining pairs between those groups compared, except those that small bitmaps of
-the sets prove to be different.
+compared with one centre only, taken from the bucket's largest group, so even a bucket that holds a
+third of all classes gives one comparison per member. As long as this joins groups, those still
+apart are compared with new centres. What then remains is decided exactly: two sets are only
+similar enough if they share one of their rarest shingles.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.shingles import shingle_sets, text_chunks
@@ -30,26 +30,30 @@ SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
 BANDS = 20
 ROWS = 4
-CIRCLE = 1 << 18
+# New centres, so many per bucket, are tried as long as one comparison in WORTHWHILE finds a link.
+CENTRES = 4
+WORTHWHILE = 50
 # 64-bit numbers that hold the bitmap of a shingle set.
-BITMAP = 10
+BITMAP = 16
 
 
-class CirculantSignature:
-    """Signatures of ``count`` coordinates from two permutations of a circle of positions."""
+def _rank(places: np.ndarray) -> np.ndarray:
+    """The second permutation: a fixed shuffle of the 2^32 places on the circle."""
+    for shift, factor in ((16, 0x85EBCA6B), (13, 0xC2B2AE35)):
+        places ^= places >> np.uint32(shift)
+        places *= np.uint32(factor)
+    places ^= places >> np.uint32(16)
+    return places
 
-    def __init__(self, count: int = BANDS * ROWS, circle: int = CIRCLE, seed: int = 11):
-        random = np.random.default_rng(seed)
-        self.scatter = random.permutation(circle).astype(np.int32)
-        ranks = random.permutation(circle).astype(np.uint32)
-        self.ranks = np.concatenate([ranks, ranks[:count]])
-        self.count, self.circle = count, circle
 
-    def of(self, sets: list[np.ndarray]) -> np.ndarray:
-        """One row of coordinates per non-empty set."""
-        starts = np.cumsum([0, *[len(s) for s in sets]])[:-1]
-        places = self.scatter[(np.concatenate(sets) >> np.uint64(20)).astype(np.int64) % self.circle]
-        return np.stack([np.minimum.reduceat(self.ranks[k:][places], starts) for k in range(self.count)], axis=1)
+def circulant_signature(sets: list[np.ndarray], count: int = BANDS * ROWS) -> np.ndarray:
+    """One row of ``count`` coordinates per non-empty set of hashes.
+
+    The first permutation is the hash itself, which scatters shingles over the circle.
+    """
+    starts = np.cumsum([0, *[len(s) for s in sets]])[:-1]
+    places = (np.concatenate(sets) >> np.uint64(20)).astype(np.uint32)
+    return np.stack([np.minimum.reduceat(_rank(places + np.uint32(k)), starts) for k in range(count)], axis=1)
 
 
 def _bitmap(shingles: np.ndarray) -> np.ndarray:
@@ -71,20 +75,19 @@ def _may_be_similar(x: str, y: str, percent: int) -> Column:
 
 
 def sign_documents(docs: DataFrame, words: int = SHINGLE_WORDS, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
-    """``doc_id``, ``text_hash``, ``n_shingles``, ``class``, ``buckets`` and ``bitmap`` of each document row.
+    """``doc_id``, ``text_hash``, ``n_shingles``, ``class`` and ``buckets`` of each document row.
 
     ``class`` is a hash of the whole shingle set; it and ``buckets`` are NULL for documents
-    without words. ``bitmap`` has a bit for every shingle, which other shingles may share.
+    without words.
     """
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        signature = CirculantSignature(bands * rows)
         for batch in batches:
             row = 0
             for texts in text_chunks(t.as_py() for t in batch.column("text")):
                 sets = shingle_sets(texts, words)
                 full = [s for s in sets if len(s)]
                 if full:
-                    cut = signature.of(full).reshape(len(full), bands, rows)
+                    cut = circulant_signature(full, bands * rows).reshape(len(full), bands, rows)
                     keys = iter([[int.from_bytes(hashlib.blake2b(b.tobytes() + bytes([i]), digest_size=8).digest(),
                                                  "little", signed=True) for i, b in enumerate(one)] for one in cut])
                 classes = [int.from_bytes(hashlib.blake2b(s.tobytes(), digest_size=8).digest(), "little", signed=True)
@@ -95,43 +98,65 @@ def sign_documents(docs: DataFrame, words: int = SHINGLE_WORDS, bands: int = BAN
                     part.column("doc_id"), part.column("text_hash"), pa.array([len(s) for s in sets], pa.int64()),
                     pa.array(classes, pa.int64()),
                     pa.array([next(keys) if len(s) else None for s in sets], pa.list_(pa.int64())),
-                    pa.array([_bitmap(s) for s in sets], pa.list_(pa.int64())),
-                ], ["doc_id", "text_hash", "n_shingles", "class", "buckets", "bitmap"])
+                ], ["doc_id", "text_hash", "n_shingles", "class", "buckets"])
 
     return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.col("text").cast("binary").alias("text")) \
-        .mapInArrow(sign, "doc_id long, text_hash long, n_shingles long, class long, buckets array<long>, bitmap array<long>")
+        .mapInArrow(sign, "doc_id long, text_hash long, n_shingles long, class long, buckets array<long>")
 
 
 def _full_sets(texts: DataFrame, words: int) -> DataFrame:
-    """``class`` and its whole shingle set, from one text per class."""
+    """``class``, its whole shingle set and a bitmap with a bit for every shingle, from one text per class."""
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             row = 0
             for group in text_chunks(t.as_py() for t in batch.column("text")):
-                sets = [s.view(np.int64) for s in shingle_sets(group, words)]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("class").slice(row, len(group)), pa.array(sets, pa.list_(pa.int64()))],
-                    ["class", "shingles"])
+                sets = shingle_sets(group, words)
+                yield pa.RecordBatch.from_arrays([
+                    batch.column("class").slice(row, len(group)), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())),
+                    pa.array([_bitmap(s) for s in sets], pa.list_(pa.int64()))], ["class", "shingles", "bitmap"])
                 row += len(group)
 
-    return texts.mapInArrow(cut, "class long, shingles array<long>")
+    return texts.mapInArrow(cut, "class long, shingles array<long>, bitmap array<long>")
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full sets have at least ``percent`` % of their union in common."""
+def _compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``share`` of their union that the full sets of each pair have in common, and whether it is ``percent`` %."""
     left = sets.select(F.col("class").alias("a"), F.col("shingles").alias("of_a"))
     right = sets.select(F.col("class").alias("b"), F.col("shingles").alias("of_b"))
     both = pairs.join(left, "a").join(right, "b").select(
-        "a", "b", F.size("of_a").alias("in_a"), F.size("of_b").alias("in_b"),
-        F.size(F.array_intersect("of_a", "of_b")).alias("common"))
-    return both.where(F.col("common") * 100 >= (F.col("in_a") + F.col("in_b") - F.col("common")) * percent) \
-        .select("a", "b")
+        "a", "b", (F.size("of_a") + F.size("of_b")).alias("n"), F.size(F.array_intersect("of_a", "of_b")).alias("common"))
+    union = F.col("n") - F.col("common")
+    return both.select("a", "b", (F.col("common") / union).alias("share"), (F.col("common") * 100 >= union * percent).alias("linked"))
 
 
 def _ordered(a: str, b: str) -> list:
     return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
 
+def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
+    """``class`` and each of its rarest shingles that another class has too.
+
+    Of two sets that share ``percent`` % of their union, each has at least that part of itself in
+    common with the other. It cannot leave out all of a set's rarest shingles if one more of them is taken
+    than the rest of the set may hold.
+    """
+    single = sets.select("class", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    known = single.groupBy("shingle").agg(F.count("*").alias("held"))
+    ordered = single.join(known, "shingle").groupBy("class", "n").agg(F.array_sort(F.collect_list(F.struct("held", "shingle"))).alias("all"))
+    return ordered.select("class", F.explode(F.slice("all", 1, F.expr(f"n - cast(ceil(n * {percent} / 100.0) as int) + 1"))).alias("one")) \
+        .where("one.held > 1").select("class", "one.shingle")
+
+
+def _merge(names: DataFrame, links: DataFrame) -> DataFrame:
+    """Join the groups in ``names`` (``class`` and ``root``) that ``links`` connects."""
+    ends = links
+    for end in ("a", "b"):
+        ends = ends.join(names.select(F.col("class").alias(end), "root"), end).drop(end).withColumnRenamed("root", f"{end}_")
+    joined = connected(ends.withColumnsRenamed({"a_": "a", "b_": "b"}), "near-joined").select(
+        F.col("node").alias("root"), F.col("root").alias("over"))
+    return stage(names.join(joined, "root", "left").select("class", F.coalesce("over", "root").alias("root")), "near-groups")
+
+
 def group_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT,
                           bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """Assign every document to its group of near duplicates.
@@ -149,42 +174,68 @@ def group_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent:
     signed = stage(docs.transform(lambda d: sign_documents(d, words, bands, rows)), "near-signatures")
     classes = signed.where("class is not null").groupBy("class").agg(
         F.min("doc_id").alias("first_id"), F.min(F.struct("text_hash", "doc_id")).alias("text"),
-        F.first("buckets").alias("buckets"), F.first("n_shingles").alias("n_shingles"),
-        F.first("bitmap").alias("bitmap"))
+        F.first("buckets").alias("buckets"), F.first("n_shingles").alias("n_shingles"))
     classes = stage(classes, "near-classes")
     placed = classes.select("class", F.explode("buckets").alias("bucket"))
-    # The centre of a bucket depends on the bucket, so that a large group gets many centres.
-    centre = F.min_by("class", F.xxhash64("class", "bucket")).alias("centre")
-    shared = stage(placed.groupBy("bucket").agg(centre, F.count("*").alias("n")).where("n > 1"), "near-buckets")
-    members = stage(placed.join(shared, "bucket").select("bucket", "class", "centre"), "near-members")
-    compared = stage(members.where("class <> centre").select(*_ordered("class", "centre")).distinct(), "near-pairs")
+    shared = placed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
+    members = stage(placed.join(shared, "bucket"), "near-members")
     wanted = members.select("class").distinct().join(classes, "class").select(
         "class", F.col("text.doc_id").alias("of_id"), F.col("text.text_hash").alias("of_hash"))
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.col("text").cast("binary").alias("text"))
     found = texts.join(wanted, (F.col("text_hash") == F.col("of_hash")) & F.col("doc_id").eqNullSafe(F.col("of_id"))) \
         .select("class", "text")
     sets = stage(_full_sets(found, words).dropDuplicates(["class"]), "near-sets")
-    links = stage(_similar(compared, sets, percent), "near-links")
-    roots = connected(links, "near-centres")
-
-    grouped = members.join(roots.withColumnRenamed("node", "class"), "class", "left").select(
-        "bucket", "class", F.coalesce("root", "class").alias("root"))
-    counts = grouped.groupBy("bucket", "root").agg(F.count("*").alias("n"))
-    split = stage(counts.groupBy("bucket").agg(F.max_by("root", F.struct("n", "root")).alias("main"),
-                                               F.count("*").alias("groups")).where("groups > 1"), "near-split-buckets")
-    open_members = stage(grouped.join(split, "bucket").join(classes.select("class", "n_shingles", "bitmap"), "class").select(
-        "bucket", "class", "root", "main", F.col("n_shingles").alias("n"),
-        *[F.col("bitmap")[i].alias(f"bits{i}") for i in range(BITMAP)]), "near-open")
-    aside, rest = (open_members.where(kept).select("bucket", F.col("class").alias(side), *[
-        F.col(c).alias(f"{side}_{c}") for c in ("root", "n", *(f"bits{i}" for i in range(BITMAP)))]) for side, kept in (("x", "root <> main"), ("y", "true")))
+
+    roots = stage(members.select("class").distinct().withColumn("root", F.col("class")), "near-groups")
+    compared, tried = None, 0
+    while True:
+        # A large group gets many centres: first one by chance in each bucket, then the members that
+        # were most similar to those, as they are the likeliest to resemble what is still apart.
+        grouped = members.join(roots, "class")
+        if compared is None:
+            rated = grouped.withColumn("central", F.lit(0.0))
+        else:
+            ends = compared.select(F.explode(F.array("a", "b")).alias("class"), "share")
+            rated = grouped.join(ends.groupBy("class").agg(F.avg("share").alias("central")), "class", "left")
+        best = Window.partitionBy("bucket", "root").orderBy(F.desc("central"), F.xxhash64("class", "bucket"), "class")
+        centres = rated.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= (CENTRES if tried else 1))
+        split = stage(grouped.groupBy("bucket", "root").agg(F.count("*").alias("n")).groupBy("bucket").agg(
+            F.max_by("root", F.struct("n", F.xxhash64("root", "bucket"))).alias("main"), F.count("*").alias("groups")).where("groups > 1"),
+            "near-split-buckets")
+        around = split.join(centres.select("bucket", F.col("root").alias("main"), F.col("class").alias("centre")), ["bucket", "main"])
+        fresh = grouped.join(around, "bucket").where("root <> main").select(*_ordered("class", "centre")).distinct()
+        if compared is not None:
+            fresh = fresh.join(compared, ["a", "b"], "left_anti")
+        told = stage(_compare(fresh, sets, percent), "near-compared")
+        compared = told if compared is None else compared.unionAll(told)
+        links, tried = told.where("linked"), told.count()
+        joined = links.count()
+        if joined:
+            roots = _merge(roots, links.select("a", "b"))
+        if joined * WORTHWHILE <= tried:
+            break
+
+    # A bucket of two is settled by the comparison with its centre.
+    grouped = members.join(roots, "class")
+    split = stage(grouped.groupBy("bucket", "root").agg(F.count("*").alias("n")).groupBy("bucket").agg(
+        F.max_by("root", F.struct("n", "root")).alias("main"), F.count("*").alias("groups"), F.sum("n").alias("n")).where(
+        "groups > 1 and n > 2").select("bucket", "main"), "near-split-buckets")
+    unsettled = stage(grouped.join(split, "bucket").select("class", "root").distinct(), "near-open")
+    rare = stage(_prefixes(sets.join(unsettled, "class", "left_semi"), percent).join(unsettled, "class"), "near-rare")
+    common = rare.groupBy("shingle").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least <> most")
+    hopeful = rare.join(common, "shingle", "left_semi").select("class").distinct()
+    left = stage(hopeful.join(grouped.join(split, "bucket"), "class").join(sets.select("class", "bitmap"), "class").join(
+        classes.select("class", F.col("n_shingles").alias("n")), "class").select(
+        "bucket", "class", "root", "main", "n", *[F.col("bitmap")[i].alias(f"bits{i}") for i in range(BITMAP)]), "near-left")
+    aside, rest = (left.where(kept).select("bucket", F.col("class").alias(side), *[
+        F.col(c).alias(f"{side}_{c}") for c in left.columns[4:] + ["root"]]) for side, kept in (("x", "root <> main"), ("y", "true")))
     apart = (F.col("x_root") != F.col("y_root")) & _may_be_similar("x", "y", percent)
-    remaining = aside.join(rest, "bucket").where(apart).select(*_ordered("x", "y")).distinct() \
-        .join(compared, ["a", "b"], "left_anti")
-    more = stage(_similar(remaining, sets, percent), "near-links")
-    if not more.isEmpty():
-        roots = connected(links.union(more), "near-groups")
+    remaining = aside.join(rest, "bucket").where(apart).select(*_ordered("x", "y")).distinct().join(compared, ["a", "b"], "left_anti")
+    links = stage(_compare(remaining, sets, percent).where("linked").select("a", "b"), "near-links")
+    if not links.isEmpty():
+        roots = _merge(roots, links)
 
-    named = classes.join(roots.withColumnRenamed("node", "class"), "class", "left").select(
+    named = classes.join(roots, "class", "left").select(
         "class", "first_id", F.coalesce("root", "class").alias("root"))
     smallest = stage(named.groupBy("root").agg(F.min("first_id").alias("component_id")), "near-smallest")
     groups = stage(named.join(smallest, "root").select("class", F.col("root").alias("group"), "component_id"), "near-names")
