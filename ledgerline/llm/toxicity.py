@@ -28,7 +28,6 @@ from ledgerline.session import read_table
 
 # Labelled documents that lexicon and model are learned from at most, chosen by a hash of their ids.
 FIT_DOCUMENTS = 20_000
-LEXICON_TERMS = 20_000
 # Letters of a stem, written with a final asterisk; a stem stands for all words that begin with it.
 STEM_LETTERS = range(4, 8)
 # A word is a sign of toxicity if more than this share of the documents that say it are toxic.
@@ -38,9 +37,9 @@ PURE = 0.9
 EDITS = 1
 # Shorter terms are matched exactly: one edit away from them are too many ordinary words.
 FUZZY_LENGTH = 5
-CONTEXT_BYTES = 120
 QUOTES = re.compile("|".join("\u201c\u201d\u201e\u00ab\u00bb").encode())
-TOKEN = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
+# Marks pair up within a line; one without a partner quotes nothing.
+QUOTATION = re.compile(rb'"[^"\n]*"')
 
 
 class LevenshteinAutomaton:
@@ -118,44 +117,25 @@ class LexiconTrie:
         return int(len(text) >= FUZZY_LENGTH - 1 and self.near(text))
 
 
-def _quoted(text: bytes, start: int, end: int) -> bool:
-    """Whether a quotation mark opens shortly before ``start`` and closes shortly after ``end``."""
-    before = text[max(0, start - CONTEXT_BYTES):start].rpartition(b"\n")[2]
-    after = text[end:end + CONTEXT_BYTES].partition(b"\n")[0]
-    return before.count(b'"') % 2 == 1 and b'"' in after
-
-
 def _straight(text: bytes | None) -> bytes:
     """``text`` with plain quotation marks."""
     text = text or b""
     return QUOTES.sub(b'"', text) if b"\xe2\x80" in text or b"\xc2" in text else text
 
 
-def _said(text: bytes | None) -> set[bytes]:
-    """Words that occur outside quotation marks."""
+def _split(text: bytes | None) -> tuple[list[bytes], list[bytes]]:
+    """The words outside and those inside quotation marks."""
     text = _straight(text)
-    if b'"' not in text:
-        return set(words_of(text))
-    return {m[0].lower() for m in TOKEN.finditer(text) if not _quoted(text, *m.span())}
+    return words_of(QUOTATION.sub(b" ", text)), words_of(b" ".join(QUOTATION.findall(text)))
 
 
 def _features(text: bytes | None, match) -> list[float]:
-    text = _straight(text)
-    words = words_of(text)
-    found = {w: kind for w in set(words) if (kind := match(w))}
-    plain = close = quoted = 0
-    if found:
-        for m in TOKEN.finditer(text):
-            kind = found.get(m[0].lower())
-            if kind:
-                if _quoted(text, *m.span()):
-                    quoted += 1
-                elif kind == 2:
-                    plain += 1
-                else:
-                    close += 1
+    said, cited = _split(text)
+    found = {w: kind for w in {*said, *cited} if (kind := match(w))}
+    kinds = Counter(found.get(w) for w in said) if found else {}
+    plain, close, quoted = kinds.get(2, 0), kinds.get(1, 0), sum(w in found for w in cited)
     return [np.log1p(plain), np.log1p(close), np.log1p(quoted), float(plain > 0),
-            min(100.0 * plain / max(len(words), 1), 10.0)]
+            min(100.0 * plain / max(len(said) + len(cited), 1), 10.0)]
 
 
 def _signs(word: str) -> list[str]:
@@ -180,7 +160,7 @@ def _widest(counts: dict[str, float]) -> list[str]:
     return sorted(t for t in kept if not any(sign in kept for sign in _signs(t.rstrip("*")) if sign != t and sign[-1] == "*"))
 
 
-def learn_lexicon(docs: DataFrame, labelled: DataFrame, most: int = LEXICON_TERMS) -> list[str]:
+def learn_lexicon(docs: DataFrame, labelled: DataFrame) -> list[str]:
     """Words and stems that mark toxic documents, from ``docs`` joined with the bounded table ``labelled``."""
     if labelled.select("toxic").distinct().count() < 2:
         return []
@@ -201,7 +181,7 @@ def learn_lexicon(docs: DataFrame, labelled: DataFrame, most: int = LEXICON_TERM
             seen = {0: Counter(), 1: Counter()}
             for text, label, weight in zip(*(batch.column(c) for c in ("text", "toxic", "weight"))):
                 own, weight = seen[label.as_py()], weight.as_py()
-                for sign in {sign for word in _said(text.as_py()) for sign in _signs(word.decode("utf-8", "replace"))}:
+                for sign in {sign for word in set(_split(text.as_py())[0]) for sign in _signs(word.decode("utf-8", "replace"))}:
                     own[sign] += weight
             terms = list(seen[0].keys() | seen[1].keys())
             yield pa.RecordBatch.from_arrays([
@@ -211,7 +191,7 @@ def learn_lexicon(docs: DataFrame, labelled: DataFrame, most: int = LEXICON_TERM
     counts = stage(texts.join(weights.drop("toxic"), "doc_id").select("text", "toxic", "weight").mapInArrow(
         count, "term string, n double, hits double").groupBy("term").agg(
         F.sum("n").alias("n"), F.sum("hits").alias("hits")), "toxic-terms")
-    found = _telling(counts, overall, counts.count()).orderBy(F.desc("gain"), "term").limit(most)
+    found = _telling(counts, overall, counts.count())
     return _widest({r.term: r.n for r in found.collect()})
 
 
