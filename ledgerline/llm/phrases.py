@@ -1,10 +1,12 @@
 """Phrases whose words occur together far more often than apart, by Toivonen mining.
 
-A sample of the documents proposes phrases. A full pass then counts exactly the proposed phrases
-and their negative border: phrases that were not proposed although all their parts were. Where a
+A sample of the documents proposes phrases. A full pass then counts the proposed phrases and
+their negative border: phrases that were not proposed although all their parts were. Where a
 phrase of the border turns out to be frequent, the proposals grow by it, and a further pass counts
-the phrases that this adds, until no pass finds anything new. No frequent phrase is missed, and
-the many rare ones are neither kept nor shuffled.
+the phrases that this adds, until no pass finds anything new. No frequent phrase is missed.
+
+These passes count 64-bit hashes, as most phrases of the border are rare and never needed as text.
+A last pass counts the frequent ones by their words, so equal hashes cannot change a count.
 
 The proposals travel as a bitmap of fixed size. Two phrases may share a bit; this only makes a
 pass count a phrase that it need not.
@@ -13,7 +15,7 @@ pass count a phrase that it need not.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from itertools import count
 
 import numpy as np
@@ -43,8 +45,6 @@ UNKNOWN_LANGUAGE = "und"
 # ASCII letters are lower-cased, tabs are blanks, and all characters that end a piece become dots.
 PLAIN = bytes(b + 32 if 65 <= b <= 90 else 32 if b == 9 else 46 if chr(b) in ".,;:!?\n\v\f\r" else b for b in range(256))
 
-Wanted = Callable[[np.ndarray], np.ndarray]
-
 
 class Proposals:
     """A set of phrases, tested by one bit of their hash."""
@@ -57,28 +57,33 @@ class Proposals:
         return (self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
-def _occurrences(words: np.ndarray, hashes: np.ndarray, longest: int, proposed: Wanted | None,
-                 counted: Wanted | None) -> Iterator[tuple[int, np.ndarray]]:
-    """Where phrases of 1, 2, ... words to be counted begin; word 0 ends a piece.
-
-    A phrase is to be counted if it is ``proposed`` or all its parts are, unless that holds
-    for the earlier proposals ``counted`` too. Without proposals everything is.
-    """
-    inside, value = words > 0, hashes[words]
-    held = [None if test is None else np.ones(len(words) + 1, dtype=bool) for test in (proposed, counted)]
+def _phrases(words: np.ndarray, inside: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The hash of the phrase of 1, 2, ... words that begins at each place, and whether one piece holds it."""
+    within, value = inside, words
     for size in range(1, longest + 1):
         if size > 1:
-            inside = inside[:-1] & (words[size - 1:] > 0)
-            value = mix(value[:-1] * np.uint64(FACTOR) + hashes[words[size - 1:]])
+            within = within[:-1] & inside[size - 1:]
+            value = mix(value[:-1] * np.uint64(FACTOR) + words[size - 1:])
+        yield value, within
+
+
+def _due(words: np.ndarray, inside: np.ndarray, longest: int, tests: list[Proposals | None]) -> Iterator[np.ndarray]:
+    """Hashes of all occurrences of phrases to be counted.
+
+    A phrase is to be counted if it is proposed or all its parts are, unless that holds for the
+    earlier proposals, the second of ``tests``, too. Without proposals everything is.
+    """
+    held = [np.ones(len(words) + 1, dtype=bool) for _ in tests]
+    for value, within in _phrases(words, inside, longest):
         due = []
-        for i, test in enumerate((proposed, counted)):
+        for i, test in enumerate(tests):
             if test is None:
                 due.append(np.full(len(value), i == 0))
             else:
                 own = test(value)
                 due.append(own | (held[i][:-1] & held[i][1:]))
                 held[i] = own
-        yield size, np.flatnonzero(inside & due[0] & ~due[1])
+        yield value[within & due[0] & ~due[1]]
 
 
 def _distinct(words: np.ndarray, at: np.ndarray, size: int, vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
@@ -105,56 +110,67 @@ def _parts(text: bytes) -> Iterator[bytes]:
     yield text[start:]
 
 
-def _count_part(lang: str, texts: list[bytes], longest: int, proposed: Wanted | None,
-                counted: Wanted | None) -> Iterator[pa.RecordBatch]:
-    number = defaultdict(count().__next__)
-    number[b"."]
-    found = b".".join(texts).replace(b".", b" . ").split()
-    words = np.fromiter(map(number.__getitem__, found), dtype=np.int64, count=len(found))
-    names = pa.array(number, pa.binary())
-    hashes = word_hashes([b" ".join(number)])[0]
-    blocks = [(0, [b""], [0], [int((words > 0).sum())])] if counted is None else []
-    for size, at in _occurrences(words, hashes, longest, proposed, counted):
-        if len(at):
-            at, counts = _distinct(words, at, size, len(number))
-            value = hashes[words[at]]
-            for step in range(1, size):
-                value = mix(value * np.uint64(FACTOR) + hashes[words[at + step]])
-            phrase = pc.binary_join_element_wise(*(names.take(pa.array(words[at + i])) for i in range(size)), b" ")
-            blocks.append((size, phrase, value.view(np.int64), counts))
-    for size, phrase, value, counts in blocks:
-        yield pa.RecordBatch.from_arrays([
-            pa.array([lang], pa.string()).take(pa.array(np.zeros(len(counts), dtype=np.int32))),
-            pa.array(np.full(len(counts), size, dtype=np.int32)), pa.array(phrase, pa.binary()), pa.array(value, pa.int64()),
-            pa.array(counts, pa.int64())], ["lang", "size", "phrase", "hash", "n"])
-
-
-def count_phrases(texts: DataFrame, longest: int, least: int, proposed: Wanted | None = None,
-                  counted: Wanted | None = None) -> DataFrame:
-    """Phrases of ``texts`` (``lang`` and binary ``text``) that occur ``least`` times, with exact counts ``n``.
-
-    A row of size 0 per language counts all words; a pass after ``counted`` leaves it out.
-    """
-    shared = texts.sparkSession.sparkContext.broadcast([test and test.bits for test in (proposed, counted)])
+def _parts_by_language(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+    """Texts of one language joined to parts of about PART_BYTES, with a dot as a word wherever a piece ends."""
+    waiting, held = defaultdict(list), 0
+    for batch in batches:
+        for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text")):
+            for part in _parts((text.as_py() or b"").translate(PLAIN)):
+                waiting[lang].append(part)
+                held += len(part)
+                if held >= PART_BYTES:
+                    yield from ((own, b".".join(parts).replace(b".", b" . ")) for own, parts in waiting.items())
+                    waiting, held = defaultdict(list), 0
+    yield from ((own, b".".join(parts).replace(b".", b" . ")) for own, parts in waiting.items())
+
+
+def _hashes(lang: str, text: bytes) -> np.ndarray:
+    """Hashes of all words of ``text``, different ones for each language."""
+    return mix(word_hashes([text])[0] ^ word_hashes([lang.encode() + b" "])[0].sum(dtype=np.uint64))
+
+
+def _frequent_hashes(texts: DataFrame, longest: int, least: int, *tests: Proposals | None) -> DataFrame:
+    """Hashes of the phrases of ``texts`` that are due (see ``_due``) and occur ``least`` times."""
+    shared = texts.sparkSession.sparkContext.broadcast([test and test.bits for test in tests])
 
     def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tests = [None if bits is None else Proposals(bits) for bits in shared.value]
-        waiting, held = defaultdict(list), 0
-        for batch in batches:
-            for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text")):
-                for part in _parts((text.as_py() or b"").translate(PLAIN)):
-                    waiting[lang].append(part)
-                    held += len(part)
-                    if held >= PART_BYTES:
-                        for own, parts in waiting.items():
-                            yield from _count_part(own, parts, longest, *tests)
-                        waiting, held = defaultdict(list), 0
-        for own, parts in waiting.items():
-            yield from _count_part(own, parts, longest, *tests)
-
-    counts = texts.mapInArrow(tally, "lang string, size int, phrase binary, hash long, n long")
-    return counts.groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"), F.first("hash").alias("hash")) \
-        .where((F.col("n") >= least) | (F.col("size") == 0))
+        for lang, text in _parts_by_language(batches):
+            words, end = _hashes(lang, text), _hashes(lang, b".")
+            for due in _due(words, words != end[0], longest, tests):
+                found, counts = np.unique(due, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts, pa.int64())], ["hash", "n"])
+
+    return texts.mapInArrow(tally, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+
+
+def _named_phrases(texts: DataFrame, longest: int, least: int, frequent: Proposals) -> DataFrame:
+    """``lang``, ``size``, ``phrase`` and exact count ``n`` of the ``frequent`` phrases; all words of a language have size 0."""
+    shared = texts.sparkSession.sparkContext.broadcast(frequent.bits)
+
+    def name(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        test = Proposals(shared.value)
+        for lang, text in _parts_by_language(batches):
+            number = defaultdict(count().__next__)
+            number[b"."]
+            found = text.split()
+            words = np.fromiter(map(number.__getitem__, found), dtype=np.int64, count=len(found))
+            names = pa.array(number, pa.binary())
+            blocks = [(0, pa.array([b""], pa.binary()), [int((words > 0).sum())])]
+            hashes = _hashes(lang, b" ".join(number))[words]
+            for size, (value, within) in enumerate(_phrases(hashes, words > 0, longest), 1):
+                at = np.flatnonzero(within)
+                at, counts = _distinct(words, at[test(value[at])], size, len(number))
+                if len(at):
+                    phrase = pc.binary_join_element_wise(*(names.take(pa.array(words[at + i])) for i in range(size)), b" ")
+                    blocks.append((size, phrase, counts))
+            for size, phrase, counts in blocks:
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([lang] * len(counts), pa.string()), pa.array(np.full(len(counts), size, dtype=np.int32)),
+                    phrase, pa.array(counts, pa.int64())], ["lang", "size", "phrase", "n"])
+
+    return texts.mapInArrow(name, "lang string, size int, phrase binary, n long").groupBy("lang", "size", "phrase").agg(
+        F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("size") == 0))
 
 
 def _propose(phrases: DataFrame, before: Proposals | None = None) -> Proposals:
@@ -180,18 +196,15 @@ def frequent_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST
     expected = least / step
     lowered = max(2, int(expected - np.sqrt(2 * expected * np.log(1 / MISS_CHANCE))))
     sampled = texts.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(step)) == 0)
-    proposed, counted, passes = _propose(count_phrases(sampled.drop("doc_id"), longest, lowered).where("size > 0")), None, []
+    proposed, counted = _propose(_frequent_hashes(sampled.drop("doc_id"), longest, lowered, None, None)), None
+    frequent, texts = Proposals(np.zeros_like(proposed.bits)), texts.drop("doc_id")
     while True:
-        found = stage(count_phrases(texts.drop("doc_id"), longest, least, proposed, counted), "frequent-phrases")
-        passes.append(found)
-        grown = _propose(found.where("size > 0"), proposed)
+        found = stage(_frequent_hashes(texts, longest, least, proposed, counted), "frequent-phrases")
+        frequent, grown = _propose(found, frequent), _propose(found, proposed)
         if np.array_equal(grown.bits, proposed.bits):
             break
         proposed, counted = grown, proposed
-    frequent = passes[0]
-    for found in passes[1:]:
-        frequent = frequent.unionAll(found)
-    return frequent.select("lang", "size", F.col("phrase").cast("string").alias("phrase"), "n")
+    return _named_phrases(texts, longest, least, frequent).withColumn("phrase", F.col("phrase").cast("string"))
 
 
 def _exact(column: str):
