@@ -23,7 +23,7 @@ VITALS_DDL = ("vital_id bigint, patient_id string, measure_ts timestamp_ntz, hea
               "spo2 decimal(38,0), systolic_bp decimal(38,0), diastolic_bp decimal(38,0), temperature_c double, "
               "received_ts timestamp_ntz")
 VITAL_COLUMNS = [c.split()[0] for c in VITALS_DDL.split(", ")]
-STORED_DDL = f"{VITALS_DDL}, batch_id bigint, measure_day date"
+STORED_DDL = f"{VITALS_DDL}, measure_day date, batch_id bigint"
 PARTIALS_DDL = ("patient_id string, window_start timestamp_ntz, readings bigint, heart_rates bigint, "
                 "heart_rate_sum double, max_heart_rate decimal(38,0), min_spo2 decimal(38,0), batch_id bigint")
 
@@ -41,12 +41,13 @@ def _store_new(batch: DataFrame, batch_id: int, path: str) -> None:
         earlier = stored_readings(spark, path).filter(
             (F.col("batch_id") < batch_id) & (F.col("measure_day").between(first, last) | F.col("measure_day").isNull()))
         new = new.join(earlier.select("vital_id"), "vital_id", "left_anti")
-    _write_batch(new.select(*VITAL_COLUMNS, "measure_day"), batch_id, path, ["batch_id", "measure_day"])
+    # In order of time, the statistics of a file's parts tell later batches which of them to read.
+    _write_batch(new.select(*VITAL_COLUMNS, "measure_day").sortWithinPartitions("measure_ts"), batch_id, path)
 
 
-def _write_batch(df: DataFrame, batch_id: int, path: str, by: list[str]) -> None:
+def _write_batch(df: DataFrame, batch_id: int, path: str) -> None:
     (df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path))
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
 
 
 def hourly_partials(readings: DataFrame) -> DataFrame:
@@ -75,7 +76,7 @@ def run_vitals(stream: DataFrame, readings: str, checkpoint: str, hourly: str |
         _store_new(batch, batch_id, readings)
         if hourly:
             new = stored_readings(batch.sparkSession, readings).filter(F.col("batch_id") == batch_id)
-            _write_batch(hourly_partials(new), batch_id, hourly, ["batch_id"])
+            _write_batch(hourly_partials(new), batch_id, hourly)
 
     query = (stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())

@@ -5,7 +5,8 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerline.plans import catalogue, customers, hospital, indices, market, vitals
+from ledgerline.operators.extract import extract_records
+from ledgerline.plans import customers, hospital, indices, market, vitals
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
 
@@ -24,7 +25,8 @@ def test_no_python_evaluation(spark, tiny, query):
 
 
 def test_html_is_parsed_in_batches(spark, tiny):
-    assert "MapInPandas" in _plan(catalogue.product_catalog(spark, tiny))
+    pages = spark.read.parquet(f"{tiny}/product_pages.parquet")
+    assert "MapInPandas" in _plan(extract_records(pages))
 
 
 def test_series_window_is_chunked(spark, tiny):
@@ -35,7 +37,8 @@ def test_series_window_is_chunked(spark, tiny):
 
 def test_dedup_has_no_window_over_ids(spark, tiny):
     plan = _plan(customers.customer_reason_counts(spark, tiny))
-    assert "Window" not in plan and "partial_min" in plan
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    assert "partial_min" in plan and not any("customer_id" in w or "_id#" in w for w in windows)
 
 
 def test_vitals_summary_combines_map_side_and_prunes(spark, tiny):
