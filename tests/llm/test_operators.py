@@ -5,16 +5,20 @@ All texts are made up for the tests.
 
 from __future__ import annotations
 
+import hashlib
+import heapq
 import random
+import re
 import zlib
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.llm import (archives, decontamination, embeddings, minhash, mixing, quality, repeats, token_store,
-                            toxicity, transcripts)
+from ledgerline.llm import (archives, decontamination, embeddings, languages, minhash, mixing, phrases, quality, repair, repeats,
+                            token_store, toxicity, transcripts)
 
 DOCS = "doc_id long, text string, lang string, source string, class string, key long"
 
@@ -300,3 +304,139 @@ def test_transcripts_in_pieces_equal_whole(spark, monkeypatch):
     assert sorted(transcripts.parse_transcripts(given, model).collect(), key=str) == sorted(whole, key=str)
     first = sorted((r for r in whole if r.conv_id == 0), key=lambda r: r.turn)
     assert [r.role for r in first] == [role for role, _ in talk] and first[0].text == "hello?\nmore"
+
+
+def cheapest_by_dijkstra(turns: str) -> tuple[int, str]:
+    """Cost and edits for the turns of ``repair.search_edits``, tried in order of cost, then of spelling."""
+    follow = {"": "su", "s": "u", "u": "a", "a": "u"}
+    heap, seen = [(0, "", 0, "")], set()
+    while heap:
+        cost, edits, at, role = heapq.heappop(heap)
+        if at == len(turns) and role in ("", "a"):
+            return cost, edits
+        if (at, role) in seen:
+            continue
+        seen.add((at, role))
+        for after in follow[role]:
+            if after != "s":
+                heapq.heappush(heap, (cost + 3, edits + "I", at, after))
+            if at < len(turns) and turns[at] != "-":
+                extra = 3 if turns[at].isupper() else 0
+                if turns[at].lower() == after:
+                    heapq.heappush(heap, (cost + extra, edits + "K", at + 1, after))
+                elif after != "s":
+                    heapq.heappush(heap, (cost + 3 + extra, edits + "R", at + 1, after))
+        if at < len(turns):
+            heapq.heappush(heap, (cost + 4, edits + "D", at + 1, role))
+
+
+def test_edits_are_the_cheapest():
+    chance = random.Random(3)
+    for size in [*range(13)] * 20 + [13, 20, 37] * 15:
+        turns = "".join(chance.choices("uauaUAsSxX--", k=size))
+        cost, edits = repair.cheapest_edits(turns)
+        assert (cost, "".join(c for e in edits for c in e if c.isupper())) == cheapest_by_dijkstra(turns), turns
+
+
+def test_conversations_are_repaired(spark):
+    # Made-up chats with deliberate faults.
+    rows = [(1, 0, "system", "Be kind."), (1, 1, "user", "Hi!"), (1, 2, "assistant", "Hello."), (2, 0, "user", "Hi!"),
+            (2, 0, "user", "Hi!"), (2, 3, "user", "cut of"), (3, None, None, None), (None, 1, "assistant", "Yes."), (None, None, "user", "No?")]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").withColumn("place", F.lit("x"))
+    known = spark.createDataFrame([(1,), (2,), (3,), (4,), (None,)], "conv_id long")
+    got = {r.conv_id: tuple(r)[1:] for r in repair.repair_summary(turns, known).collect()}
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    assert got == {
+        1: (0, 0, 0, 0, 0, 0, "KKK", digest("system:Be kind.\nuser:Hi!\nassistant:Hello.")),
+        2: (2, 0, 1, 1, 2, 10, "KDR", digest("user:Hi!\nassistant:cut of")),
+        3: (0, 1, 0, 0, 0, 4, "D", digest("")), 4: (0, 0, 0, 0, 0, 0, "", digest("")),
+        None: (0, 0, 0, 0, 0, 0, "KK", digest("user:No?\nassistant:Yes."))}
+    assert repair.repair_summary(turns.limit(0), known.limit(0)).count() == 0
+
+
+def test_languages_of_unseen_texts(spark, small):
+    docs = spark.read.parquet(f"{small}/documents.parquet")
+    test = F.col("doc_id") % 3 == 0
+    told = languages.tell_languages(docs.where(test), languages.fit_languages(docs.where(~test)))
+    both = told.join(docs.select("doc_id", "lang"), "doc_id").toPandas()
+    assert (both.lang == both.lang_pred).mean() > 0.98 and both.score.between(0, 1).all()
+
+
+def test_language_of_odd_rows(spark, docs):
+    labelled = spark.createDataFrame([(1, "der die das und", "de"), (2, "the and of that", "en"), (3, None, "fr"), (4, "12", "fr"), (5, "le la", None)],
+                                     "doc_id long, text string, lang string")
+    model = languages.fit_languages(labelled)
+    assert model.languages == ["de", "en"]
+    odd = spark.createDataFrame([(1, None), (2, ""), (3, " 1.2 "), (4, "the dog and that"), (4, "das und die"), (None, "яблоко")], "doc_id long, text string")
+    got = sorted(((r.doc_id or 0, r.lang_pred) for r in languages.tell_languages(odd, model).collect()))
+    assert got == [(0, "de"), (1, "und"), (2, "und"), (3, "und"), (4, "de"), (4, "en")]
+    assert languages.fit_languages(labelled.limit(0)) is None
+    assert {r.lang_pred for r in languages.tell_languages(odd, None).collect()} == {"und"}
+    assert languages.tell_languages(odd.limit(0), model).count() == 0
+
+
+def plain_collocations(rows, longest: int, least: int, top: int) -> list[tuple]:
+    counts, total = defaultdict(Counter), Counter()
+    for text, lang in rows:
+        lower = "".join(c.lower() if c.isascii() else c for c in text or "")
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", lower):
+            found = re.findall(r"[^\x20\x09]+", piece)
+            total[lang or "und"] += len(found)
+            counts[lang or "und"].update(tuple(found[i:i + k]) for k in range(1, longest + 1) for i in range(len(found) - k + 1))
+    out = []
+    for lang, f in counts.items():
+        phrases = {p: a for p, a in f.items() if len(p) > 1 and a >= least}
+        longer = Counter()
+        for p, a in phrases.items():
+            for k in range(2, len(p)):
+                for i in range(len(p) - k + 1):
+                    longer[p[i:i + k]] = max(longer[p[i:i + k]], a)
+        ranked = []
+        for p, a in phrases.items():
+            if not longer[p] or 100 * longer[p] < 50 * a:
+                score, _, l, r = min((1_000_000 * a * a // (f[p[:k]] * f[p[k:]]), k, f[p[:k]], f[p[k:]]) for k in range(1, len(p)))
+                ranked.append((-score, -a, " ".join(p).encode(), l, r))
+        out += [(lang, i, p.decode(), -a, l, r, total[lang], -s) for i, (s, a, p, l, r) in enumerate(sorted(ranked)[:top], 1)]
+    return sorted(out)
+
+
+@pytest.mark.parametrize("longest, least, top", [(3, 10, 2000), (4, 3, 20)])
+def test_collocations_match_brute_force(spark, longest, least, top):
+    chance = random.Random(8)
+    pick = lambda: "".join(chance.choice(["New York", "new", "York", "a b c d", "é", "ß", "x", "y"]) + chance.choice([" ", " ", "\t", ". ", "\n"])
+                           for _ in range(chance.randint(0, 40)))
+    rows = [(pick(), chance.choice(["en", "de", None])) for _ in range(300)] + [(None, "en"), ("", "fr"), ("a b " * 3000, "en")] * 2
+    docs = spark.createDataFrame([(None if i % 9 == 0 else i, *row, "x") for i, row in enumerate(rows)],
+                                 "doc_id long, text string, lang string, phrase string")
+    got = sorted(map(tuple, phrases.mine_collocations(docs, longest, least, top).collect()))
+    assert got and got == plain_collocations(rows, longest, least, top)
+
+
+def test_no_documents_have_no_collocations(spark, docs):
+    assert phrases.mine_collocations(docs.limit(0)).count() == 0
+
+
+def test_quotation_marks_pair_within_a_line():
+    # Invented insult words.
+    quoted = b'He said "' + b"word " * 60 + b'zork" and left.'
+    assert b"zork" in toxicity._split(quoted)[1] and b"zork" not in toxicity._split(quoted)[0]
+    after = b'She wrote "' + b"word " * 60 + b'" to you zork "at last".'
+    assert b"zork" in toxicity._split(after)[0] and b"zork" not in toxicity._split(after)[1]
+    assert b"zork" in toxicity._split(b'an open " mark\nzork "')[0]
+
+
+def test_automaton_agrees_with_edit_distance():
+    def distance(a: str, b: str) -> int:
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            row, last = [i], row
+            for j, y in enumerate(b, 1):
+                row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (x != y)))
+        return row[-1]
+
+    chance = random.Random(4)
+    make = lambda: "".join(chance.choices("abc", k=chance.randint(5, 8)))
+    terms = {make() for _ in range(60)}
+    trie = toxicity.LexiconTrie(terms)
+    for word in (make() for _ in range(600)):
+        assert trie.near(word) == any(distance(word, t) <= 1 for t in terms), word
