@@ -209,10 +209,6 @@ def moments(df: DataFrame, cols: Sequence[str]) -> DataFrame:
                       adjusted.alias("skewness"))
 
 
-def skewness_of(df: DataFrame, cols: Sequence[str]) -> dict[str, float | None]:
-    return {r["column_name"]: r["skewness"] for r in moments(df, cols).select("column_name", "skewness").collect()}
-
-
 def pearson(x: Column, y: Column) -> Column:
     """Pearson correlation over rows where both are non-NULL; NULL when either is constant."""
     r = F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))

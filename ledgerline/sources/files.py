@@ -6,7 +6,7 @@ through one task by nature, so it is meant for results, not for raw layers.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -34,18 +34,61 @@ def register_files(spark: SparkSession, table: str, path: str) -> None:
     spark.catalog.createTable(table, path=path, source="parquet")
 
 
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Header CSV with inferred column types (not for validation input, which must stay text)."""
-    return spark.read.csv(path, header=True, inferSchema=True)
+def read_in_order(spark: SparkSession, folder: str, position: str = "position") -> DataFrame:
+    """The rows of the Parquet files in ``folder``, numbered from 1 in order of file name and place.
+
+    Only the number of rows per file is summed up in order; the rows themselves are not sorted.
+    """
+    rows = spark.read.parquet(folder)
+    placed = rows.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    earlier = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    starts = placed.groupBy("_file").agg(F.count("*").alias("_n")).select(
+        "_file", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"))
+    return placed.join(starts, "_file").select((F.col("_start") + F.col("_row") + 1).alias(position), *rows.columns)
+
+
+# How a missing value may be written, apart from an empty field.
+MISSING = ("NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None")
+INTEGER = r"^\s*[+-]?[0-9]+\s*$"
+NUMBER = r"^\s*[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\s*$"
+TRUTH = r"^\s*(?i:true|false)\s*$"
 
 
-def read_csv_declared(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Header CSV read as text and resolved by name: extra columns are allowed and ignored.
+def infer_column_types(text: DataFrame) -> list[tuple[str, str, int]]:
+    """Name, narrowest type and number of missing values of every text column.
 
-    Comma separated, ``"`` quoted with backslash escapes. A missing path raises.
+    The type is the first of ``bigint``, ``double``, ``boolean`` and ``string`` that fits all values, and
+    ``double`` without any. Which types still fit is found per task and combined, so every
+    value of every file counts and their order does not.
     """
-    df = spark.read.csv(path, header=True, inferSchema=False, quote='"', escape="\\")
-    return df.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in columns])
+    checks = []
+    for i, name in enumerate(text.columns):
+        column = F.col(f"`{name}`")
+        given = F.when((column != "") & ~column.isin(*MISSING), column)
+        whole = F.when(given.isNotNull(), given.rlike(INTEGER) & given.try_cast("bigint").isNotNull())
+        fits = (whole, given.rlike(NUMBER), given.rlike(TRUTH))
+        checks += [F.count_if(given.isNull()).alias(f"missing{i}"), *(F.bool_and(fit).alias(f"fits{i}_{k}") for k, fit in enumerate(fits))]
+    found = text.agg(*checks).first()
+    kind = lambda i: next((t for k, t in enumerate(("bigint", "double", "boolean")) if found[f"fits{i}_{k}"]),
+                          "double" if found[f"fits{i}_0"] is None else "string")
+    return [(name, kind(i), found[f"missing{i}"]) for i, name in enumerate(text.columns)]
+
+
+def read_csv_text(spark: SparkSession, folder: str) -> DataFrame:
+    """CSV files with a header, all columns as the text that they hold."""
+    return spark.read.options(**{**FAITHFUL_CSV, "multiLine": "true", "emptyValue": ""}).csv(folder)
+
+
+def with_types(text: DataFrame, types: list[tuple[str, str, int]]) -> DataFrame:
+    """Convert text columns to the types found by ``infer_column_types``; missing values become NULL."""
+    return text.select(*[F.when((F.col(f"`{name}`") != "") & ~F.col(f"`{name}`").isin(*MISSING), F.col(f"`{name}`"))
+                         .try_cast(kind).alias(name) for name, kind, _ in types])
+
+
+def read_csv_inferred(spark: SparkSession, folder: str) -> DataFrame:
+    """CSV files with a header, each column with the narrowest type that fits all its values."""
+    text = read_csv_text(spark, folder)
+    return with_types(text, infer_column_types(text))
 
 
 def read_csv_records(spark: SparkSession, folder: str, columns: list[str], records: str) -> DataFrame:
