@@ -24,8 +24,8 @@ from ledgerline.operators.statistics import covariance_matrix, exact_quantiles,
 # Search range and refinement of the Yeo-Johnson parameter: a 21-point grid on [-5, 5],
 # then two finer grids around the best point, each ten times finer (final step 0.005).
 YJ_RANGE = (-5.0, 5.0)
-YJ_POINTS = 21
-YJ_ROUNDS = 3
+# Parts of a column's range, on a logarithmic scale, that the parameter is searched on.
+YJ_PARTS = 4096
 # Two quantile edges closer than this are merged.
 EDGE_EPSILON = 1e-8
 
@@ -214,76 +214,65 @@ def standard_spec(stats: DataFrame) -> dict[str, tuple[float, float]]:
     return {r["column_name"]: (r["mean"] or 0.0, r["std_pop"] or 0.0) for r in stats.collect()}
 
 
-def yj_loglik_table(df: DataFrame, cols: Sequence[str], grid: dict[str, list[float]]) -> DataFrame:
-    """Profile log-likelihood of every candidate parameter of every column, in one scan.
-
-    Values are unpivoted, each row meets its column's candidates through a broadcast of the
-    (column, candidate) grid, and ``var_pop`` of the transform is aggregated per candidate.
-    """
-    spark = df.sparkSession
-    long = spread(long_values(df, cols))
-    table = spark.createDataFrame([(c, float(l)) for c, ls in grid.items() for l in ls],
-                                  "column_name string, lam double")
+def _log_histogram(df: DataFrame, cols: Sequence[str]) -> tuple[dict, dict[str, np.ndarray]]:
+    """Count, ends and mean of every column, and count, mean and variance of ``sign(x) log(1 + |x|)`` in equal parts of its range."""
     x = F.col("value")
-    scored = (long.join(F.broadcast(table), "column_name")
-              .groupBy("column_name", "lam")
-              .agg(F.count(F.lit(1)).alias("n"), F.var_pop(yeo_johnson(x, F.col("lam"))).alias("v"),
-                   F.avg(yeo_johnson(x, F.col("lam"))).alias("m"),
-                   F.sum(F.signum(x) * F.log1p(F.abs(x))).alias("s")))
-    n = F.col("n").cast("double")
-    return scored.select("column_name", "lam", "n", "v", "m",
-                         (-n / 2.0 * F.log(F.col("v")) + (F.col("lam") - 1.0) * F.col("s")).alias("ll"))
-
-
-def fit_yeo_johnson(df: DataFrame, cols: Sequence[str], stats: dict | None = None,
-                    with_scale: bool = False) -> dict[str, tuple]:
+    long = spread(long_values(df, cols)).withColumn("t", F.signum(x) * F.log1p(F.abs(x)))
+    ends = long.groupBy("column_name").agg(F.count("*").alias("n"), F.min("t").alias("low"), F.max("t").alias("high"), F.avg(x).alias("mean"))
+    found = {r["column_name"]: r for r in ends.collect()}
+    live = [(c, r["low"], r["high"]) for c, r in found.items() if r["high"] > r["low"]]
+    if not live:
+        return found, {}
+    ranges = df.sparkSession.createDataFrame(live, "column_name string, low double, high double")
+    part = F.floor((F.col("t") - F.col("low")) / (F.col("high") - F.col("low")) * YJ_PARTS)
+    parts = long.join(F.broadcast(ranges), "column_name").groupBy("column_name", part.alias("part")).agg(
+        F.count("*").alias("n"), F.avg("t").alias("t"), F.var_pop("t").alias("v")).toPandas()
+    return found, {c: own[["n", "t", "v"]].to_numpy(dtype=float).T for c, own in parts.groupby("column_name")}
+
+
+def _transformed_moments(parts: np.ndarray, lam: float) -> tuple[float, float]:
+    """Mean and population variance of the transformed values, with the spread inside each part to second order."""
+    n, t, v = parts
+    rate = np.where(t >= 0, lam, 2.0 - lam)
+    size = np.abs(t)
+    with np.errstate(over="ignore", invalid="ignore"):
+        slope = np.exp(rate * size)
+        value = np.sign(t) * (np.where(np.abs(rate) < 1e-12, size, np.expm1(rate * size) / np.where(rate == 0, 1.0, rate))
+                              + rate * slope * v / 2)
+        mean = np.average(value, weights=n)
+        return float(mean), float(np.average((value - mean) ** 2 + slope ** 2 * v, weights=n))
+
+
+def fit_yeo_johnson(df: DataFrame, cols: Sequence[str], with_scale: bool = False) -> dict[str, tuple]:
     """Maximum-likelihood Yeo-Johnson parameter in [-5, 5] per column, with the count used.
 
-    NULL parameter for a column with fewer than two values or a constant one. ``stats`` may
-    pass the column moments already computed on ``df`` (saving a scan). With ``with_scale``
-    each entry also carries the mean and population deviation of the transformed values,
-    read from the last grid scan, so standardizing afterwards needs no further pass.
+    NULL parameter for a column with fewer than two values or a constant one. One scan finds the
+    columns' ranges and one a fine histogram of each, on which the parameter is searched. With
+    ``with_scale`` each entry also has the mean and population deviation of the transformed values.
     """
     if not cols:
         return {}
-    if stats is None:
-        stats = {r["column_name"]: r for r in moments(df, cols).collect()}
-    live = [c for c in cols if c in stats and stats[c]["n"] >= 2 and (stats[c]["std_pop"] or 0) > 0]
+    found, histograms = _log_histogram(df, cols)
     out = {}
     for c in cols:
-        n = int(stats[c]["n"]) if c in stats else 0
-        mean = stats[c]["mean"] if c in stats else None
-        out[c] = (n, None, mean, 0.0) if with_scale else (n, None)
-    if not live:
-        return out
-    lo, hi = YJ_RANGE
-    step = (hi - lo) / (YJ_POINTS - 1)
-    centre = {c: 0.0 for c in live}
-    best: dict[str, tuple] = {}
-    for rnd in range(YJ_ROUNDS):
-        if rnd == 0:
-            grid = {c: [lo + i * step for i in range(YJ_POINTS)] for c in live}
-        else:
-            half = (YJ_POINTS - 1) // 2
-            grid = {c: sorted({min(hi, max(lo, centre[c] + (i - half) * step)) for i in range(YJ_POINTS)})
-                    for c in live}
-        best = {}
-        for r in yj_loglik_table(df, live, grid).collect():
-            ll = r["ll"]
-            if ll is None or (isinstance(ll, float) and math.isnan(ll)):
-                continue
-            cur = best.get(r["column_name"])
-            if cur is None or ll > cur[0]:
-                best[r["column_name"]] = (ll, r["lam"], r["m"], r["v"])
-        centre = {c: best[c][1] if c in best else centre[c] for c in live}
-        step /= 10.0
-    for c in live:
-        n = int(stats[c]["n"])
-        if with_scale:
-            _, lam, m, v = best.get(c, (None, centre[c], None, None))
-            out[c] = (n, lam, m, math.sqrt(v) if v is not None and v > 0 else 0.0)
-        else:
-            out[c] = (n, centre[c])
+        n, lam = (int(found[c]["n"]) if c in found else 0), None
+        mean, deviation = (found[c]["mean"] if c in found else None), 0.0
+        if c in histograms:
+            parts, best, reach = histograms[c], 0.0, YJ_RANGE[1]
+
+            def likelihood(at: float) -> float:
+                variance = _transformed_moments(parts, at)[1]
+                if not 0 < variance < math.inf:
+                    return -math.inf
+                return -n / 2.0 * math.log(variance) + (at - 1.0) * float(parts[0] @ parts[1])
+
+            for points in (201, 41, 41):
+                best = max(np.clip(np.linspace(best - reach, best + reach, points), *YJ_RANGE), key=likelihood)
+                reach *= 4.0 / points
+            lam = float(best)
+            mean, variance = _transformed_moments(parts, lam)
+            deviation = math.sqrt(variance)
+        out[c] = (n, lam, mean, deviation) if with_scale else (n, lam)
     return out
 
 

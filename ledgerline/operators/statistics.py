@@ -9,9 +9,11 @@ the exact one. Everything else is one ``agg`` over all columns at once.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Accuracy of the sketch that brackets order statistics (rank error about n / 10000).
@@ -209,42 +211,60 @@ def moments(df: DataFrame, cols: Sequence[str]) -> DataFrame:
                       adjusted.alias("skewness"))
 
 
-def pearson(x: Column, y: Column) -> Column:
-    """Pearson correlation over rows where both are non-NULL; NULL when either is constant."""
-    r = F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
-    return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
+def pair_sums(df: DataFrame, cols: Sequence[str]) -> np.ndarray:
+    """``n``, sum of x, sum of x squared and sum of x times y over the rows where both columns x and y have a value.
 
+    An array of shape (4, columns, columns). Values are taken from their column's mean, which keeps
+    sums exact enough to subtract. Every task adds up its rows in one such array with matrix
+    products, and the arrays are added cell by cell: no row is multiplied.
+    """
+    d = len(cols)
+    numbers = df.select(*[F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate(cols)])
+    # A constant column must become zero exactly.
+    centre = numbers.agg(*[F.when(F.min(c) == F.max(c), F.min(c)).otherwise(F.avg(c)).alias(c) for c in numbers.columns]).first()
+    shift = np.array([v or 0.0 for v in centre], dtype=float)
 
-def correlation_pairs(df: DataFrame, cols: Sequence[str], pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """``(col_a, col_b, corr, n_pairs)`` for the given pairs.
+    def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((4, d, d))
+        for batch in batches:
+            values = np.column_stack([column.to_numpy(zero_copy_only=False) for column in batch.columns]).astype(float)
+            known = np.column_stack([column.is_valid().to_numpy(zero_copy_only=False) for column in batch.columns])
+            x, known = np.where(known, values - shift, 0.0), known.astype(float)
+            sums += np.stack([known.T @ known, x.T @ known, (x * x).T @ known, x.T @ x])
+        yield pa.RecordBatch.from_arrays([pa.array([sums.ravel()], pa.list_(pa.float64()))], ["sums"])
 
-    Every row emits one ``(pair, x, y)`` entry per distinct unordered pair, and the entries
-    are aggregated per pair (combined map-side), so each pair drops only its own NULL rows.
-    """
-    spark = df.sparkSession
-    uniq = sorted({tuple(sorted(p)) for p in pairs})
-    entries = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(a).cast("double").alias("x"),
-                                 F.col(b).cast("double").alias("y")) for a, b in uniq])
-    long = df.select(F.explode(entries).alias("p")).select("p.*")
-    stats = {(r["a"], r["b"]): (r["r"], int(r["n"] or 0)) for r in long.groupBy("a", "b").agg(
-        pearson(F.col("x"), F.col("y")).alias("r"), F.regr_count("y", "x").alias("n")).collect()}
+    cells = numbers.mapInArrow(add, "sums array<double>").select(F.posexplode("sums").alias("cell", "part")) \
+        .groupBy("cell").agg(F.sum("part").alias("total")).collect()
+    out = np.zeros(4 * d * d)
+    for r in cells:
+        out[r["cell"]] = r["total"]
+    return out.reshape(4, d, d)
+
+
+def pair_covariances(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows per pair, sum of products of deviations, and sum of squared deviations of the pair's first column."""
+    n, x, xx, xy = sums
+    rows = np.maximum(n, 1.0)
+    squares = xx - x * x / rows
+    # What rounding leaves of a column that is constant where the other has values.
+    squares[squares <= 1e-13 * xx] = 0.0
+    return n, xy - x * x.T / rows, squares
+
+
+def correlation_pairs(df: DataFrame, cols: Sequence[str], pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """``(col_a, col_b, corr, n_pairs)`` for the given pairs; each pair drops only its own NULL rows."""
+    place = {c: i for i, c in enumerate(cols)}
+    n, products, squares = pair_covariances(pair_sums(df, cols))
     out = []
     for a, b in pairs:
-        r, n = stats.get(tuple(sorted((a, b))), (None, 0))
-        if a == b and r is not None:
-            r = 1.0
-        out.append((a, b, None if r is None else float(r), n))
-    return spark.createDataFrame(out, "col_a string, col_b string, corr double, n_pairs bigint")
+        i, j = place[a], place[b]
+        spread_of_both = math.sqrt(squares[i, j] * squares[j, i])
+        r = None if not spread_of_both else 1.0 if a == b else float(np.clip(products[i, j] / spread_of_both, -1.0, 1.0))
+        out.append((a, b, r, int(n[i, j])))
+    return df.sparkSession.createDataFrame(out, "col_a string, col_b string, corr double, n_pairs bigint")
 
 
 def covariance_matrix(df: DataFrame, cols: Sequence[str]) -> list[list[float]]:
-    """Sample covariance (divisor n - 1) of every pair of columns, aggregated per pair."""
-    d = len(cols)
-    entries = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.col(cols[i]).cast("double").alias("x"),
-                                 F.col(cols[j]).cast("double").alias("y")) for i in range(d) for j in range(i, d)])
-    long = df.select(F.explode(entries).alias("p")).select("p.*")
-    m = [[0.0] * d for _ in range(d)]
-    for r in long.groupBy("i", "j").agg(F.covar_samp("x", "y").alias("c")).collect():
-        v = float(r["c"]) if r["c"] is not None else 0.0
-        m[r["i"]][r["j"]] = m[r["j"]][r["i"]] = v
-    return m
+    """Sample covariance (divisor n - 1) of every pair of columns; 0 with fewer than two rows."""
+    n, products, _ = pair_covariances(pair_sums(df, cols))
+    return np.where(n > 1, products / np.maximum(n - 1, 1), 0.0).tolist()
