@@ -42,6 +42,8 @@ CORE_DDL = {
                   "spo2 DECIMAL(38,0), systolic_bp DECIMAL(38,0), diastolic_bp DECIMAL(38,0), "
                   "temperature_c DOUBLE, received_ts TIMESTAMP_NTZ",
 }
+# What a column gets when an insert leaves it out.
+DEFAULTS = {"patients": {"created_at": "localtimestamp()"}}
 KEYS = {"patients": "patient_id", "departments": "department_id", "encounters": "encounter_id",
         "vitals_iot": "vital_id"}
 LOADED = ("patients", "departments", "encounters", "vitals_iot")
@@ -68,6 +70,8 @@ def create_model_tables(spark: SparkSession, location: str, prefix: str = PREFIX
     for t in tables:
         spark.sql(f"DROP TABLE IF EXISTS {core}.{t}")
         spark.sql(f"CREATE TABLE {core}.{t} ({CORE_DDL[t]}) USING parquet LOCATION '{location}/{t}'")
+        for column, value in DEFAULTS.get(t, {}).items():
+            spark.sql(f"ALTER TABLE {core}.{t} ALTER COLUMN {column} SET DEFAULT {value}")
 
 
 def _table_columns(t: str) -> list[tuple[str, str]]:

@@ -152,8 +152,7 @@ def coin_weekly_gold(spark: SparkSession, root: str) -> DataFrame:
     prices = _silver_prices_layer(spark, root, out + "/silver_prices")
     trends = _silver_trends_layer(spark, root, out + "/silver_trends")
     gold = market_gold(prices, trends)
-    # Gold holds one row per asset and week, so one writer per asset stays small.
-    write_parquet(gold.repartition("asset").sortWithinPartitions("asset", "date"), out + "/gold", ["asset"])
+    write_parquet(gold, out + "/gold", ["asset"], order=["date"])
     return (read_parquet(spark, out + "/gold", GOLD_SCHEMA)
             .select("asset", "date", "price_ma10", "google_trend").orderBy("asset", "date"))
 

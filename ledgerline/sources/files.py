@@ -123,8 +123,16 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
     return reader.parquet(path)
 
 
-def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace the Parquet layer at ``path``, optionally one folder per partition value."""
+def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None, order: list[str] | None = None) -> None:
+    """Replace the Parquet layer at ``path``, optionally one folder per partition value.
+
+    Rows of one folder meet in few tasks first, which gives few files; the planner splits a value
+    with many rows over several tasks. ``order`` sorts the rows within each file.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *[F.col(c) for c in partition_by])
+        if order:
+            df = df.sortWithinPartitions(*partition_by, *order)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

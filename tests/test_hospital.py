@@ -100,3 +100,10 @@ def test_kpi_query_leaves_the_mart_alone(spark, tiny, small):
     hospital.admissions_by_dept_view(spark, small).collect()
     after = spark.table(f"{hospital.schema_name('analytics')}.{hospital.VIEWS['admissions_by_dept']}").collect()
     assert sorted(before, key=str) == sorted(after, key=str)
+
+
+def test_load_time_is_filled_in(spark, tmp_path):
+    hospital.create_model_tables(spark, str(tmp_path), prefix="defaults", tables=["patients"])
+    spark.sql("INSERT INTO defaults_core.patients (patient_id, sex) VALUES ('P1', 'F')")
+    row = spark.table("defaults_core.patients").first()
+    assert row.patient_id == "P1" and row.created_at is not None and row.city is None
