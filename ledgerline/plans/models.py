@@ -7,7 +7,6 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators.features import to_long
 from ledgerline.operators.regression import split_flag
 from ledgerline.plans import progression, tumor
 from ledgerline.session import read_table, run_dir
@@ -22,10 +21,14 @@ def save_load_pipeline(models: dict[str, PipelineModel], path: str) -> dict[str,
     return out
 
 
-def _mismatches(a: DataFrame, b: DataFrame, key: list[str], value: str) -> DataFrame:
-    joined = a.alias("a").join(b.alias("b"), key, "full_outer")
-    differs = ~F.col(f"a.{value}").eqNullSafe(F.col(f"b.{value}"))
-    return joined.agg(F.count(F.lit(1)).alias("n_scored"), F.count_if(differs).alias("n_mismatched"))
+def _mismatches(rows: DataFrame, model: PipelineModel, other: PipelineModel, outputs: list[str]) -> DataFrame:
+    """Score each row with both models side by side and count the values that differ."""
+    value = lambda c: F.col(f"`{c}`").cast("double")
+    once = model.transform(rows.withColumn("_row", F.struct(*rows.columns))).select(
+        "_row.*", F.array(*map(value, outputs)).alias("_first"))
+    differs = [(~value(c).eqNullSafe(F.col("_first")[i])).cast("long") for i, c in enumerate(outputs)]
+    return other.transform(once).agg((F.count("*") * len(outputs)).alias("n_scored"),
+                                     F.coalesce(F.sum(sum(differs, F.lit(0))), F.lit(0)).alias("n_mismatched"))
 
 
 def save_load_fitted_models(spark: SparkSession, root: str) -> DataFrame:
@@ -50,16 +53,8 @@ def save_load_fitted_models(spark: SparkSession, root: str) -> DataFrame:
                "prep_numeric_pca": [f"pc{i}" for i in range(1, k + 1)]}
     reloaded = save_load_pipeline(models, out)
     rows = []
-    for name in models:
-        if name == "progression_regression":
-            test = flagged.filter(F.col("is_test"))
-            a = models[name].transform(test).select(progression.ID, F.col("prediction").alias("value"))
-            b = reloaded[name].transform(test).select(progression.ID, F.col("prediction").alias("value"))
-            key = [progression.ID]
-        else:
-            a = to_long(models[name].transform(cases), tumor.ID, outputs[name])
-            b = to_long(reloaded[name].transform(cases), tumor.ID, outputs[name])
-            key = [tumor.ID, "feature"]
-        stats = _mismatches(a, b, key, "value").first()
+    for name, model in models.items():
+        scored, columns = (flagged.filter("is_test"), ["prediction"]) if name == "progression_regression" else (cases, outputs[name])
+        stats = _mismatches(scored, model, reloaded[name], columns).first()
         rows.append((name, int(stats["n_scored"]), int(stats["n_mismatched"]), f"{out}/{name}"))
     return spark.createDataFrame(rows, "pipeline string, n_scored bigint, n_mismatched bigint, path string")
