@@ -38,8 +38,10 @@ def top_rated(movies: DataFrame, above: float = 7) -> DataFrame:
 
 def top_rated_titles(spark: SparkSession, root: str) -> DataFrame:
     """Top-rated films, exported as exactly one named CSV file."""
-    report = top_rated(read_table(spark, root, "movie_titles"))
-    write_csv_single(report, run_dir(spark, "top_rated_titles"), "top_rated_titles.csv")
+    out = run_dir(spark, "top_rated_titles")
+    write_parquet(top_rated(read_table(spark, root, "movie_titles")), f"{out}/rows")
+    report = spark.read.parquet(f"{out}/rows")
+    write_csv_single(report, f"{out}/export", "top_rated_titles.csv")
     return report
 
 
