@@ -6,8 +6,10 @@ an exponential key divided by its quality weight, documents are taken in key ord
 running sum of their sizes tells where the budget ends.
 
 Everything is expressed with built-in column functions. Running sums are split: a source is
-cut into key ranges of similar size, ranges are summed first, and only the rows of one range
-are ordered together, so no source is ever ordered in one task.
+cut into key ranges, ranges are summed first, and only the rows of one range are ordered
+together, so no source is ever ordered in one task. Ranges are equally wide in the logarithm of
+the key. An exponential key has at most 1/e of its probability in any unit of its logarithm,
+whatever its weight, so a range stays small however quality is spread over the documents.
 """
 
 from __future__ import annotations
@@ -22,6 +24,8 @@ SOURCE_WEIGHTS = (3.0, 1.0, 2.0)
 TOTAL_SHARE = 1.5
 MOST_PASSES = 2.0
 ROWS_PER_RANGE = 100_000
+# Key ranges per unit of the key's logarithm, for every ROWS_PER_RANGE documents of a source.
+RANGES_PER_UNIT = 32
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -88,9 +92,9 @@ def plan_mixture(docs: DataFrame, quality: Column | None = None, weights: tuple[
     targets = source_targets(sums.select("source", "source_size"), weights, total_share, most_passes)
     sources = stage(targets.join(sums.select(F.col("source").alias("name"), "n_docs"),
                                  F.col("source").eqNullSafe(F.col("name"))).drop("name"), "mixture-targets")
-    ranges = F.ceil(F.col("n_docs") / ROWS_PER_RANGE) * 64
+    ranges = F.ceil(F.col("n_docs") / ROWS_PER_RANGE) * RANGES_PER_UNIT
     placed = sized.join(sources.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name"))) \
-        .drop("name").withColumn("range", F.floor((1 - F.exp(-F.col("key"))) * ranges))
+        .drop("name").withColumn("range", F.floor(F.log("key") * ranges))
     earlier = Window.partitionBy("source_no").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     starts = stage(placed.groupBy("source_no", "range").agg(F.sum("size").alias("range_size")), "mixture-ranges") \
         .select("source_no", "range", F.coalesce(F.sum("range_size").over(earlier), F.lit(0)).alias("range_start"))
