@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.operators.statistics import covariance_matrix, exact_quantiles, long_values, moments, spread
+from ledgerline.sources.files import read_in_order, write_parquet
 
 # Search range and refinement of the Yeo-Johnson parameter: a 21-point grid on [-5, 5],
 # then two finer grids around the best point, each ten times finer (final step 0.005).
@@ -130,6 +131,22 @@ class CategoryCodes(_JsonStep):
         return df.drop(*drop) if drop else df
 
 
+class FittedSteps(_JsonStep):
+    """Fitted steps of this module applied one after the other, saved and loaded as one document."""
+
+    def __init__(self, steps: Sequence[_JsonStep] | None = None):
+        super().__init__(None if steps is None else {"steps": [[type(s).__name__, s.values()] for s in steps]})
+
+    def steps(self) -> list[_JsonStep]:
+        kinds = {kind.__name__: kind for kind in _JsonStep.__subclasses__()}
+        return [kinds[name]()._set(spec=json.dumps(values)) for name, values in self.values().get("steps", [])]
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        for step in self.steps():
+            df = step.transform(df)
+        return df
+
+
 class Projection(_JsonStep):
     """Linear projection onto fitted components: ``pc<k> = sum_i w_ik * x_i``."""
 
@@ -196,6 +213,30 @@ def fit_category_codes(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return counts.select("column_name", "category", (F.row_number().over(w) - 1).cast("int").alias("code"), "n")
 
 
+def write_category_codes(df: DataFrame, cols: Sequence[str], path: str) -> DataFrame:
+    """The table of ``fit_category_codes`` for any number of categories, kept in the new folder ``path``.
+
+    Categories are sorted over all tasks and written; a code is a category's place among the
+    written rows, so neither one task nor the driver ever holds a column's categories.
+    """
+    long = df.select(*[F.col(c).cast("string").alias(c) for c in cols]).unpivot([], list(cols), "column_name", "category")
+    counts = long.filter(F.col("category").isNotNull()).groupBy("column_name", "category").agg(F.count(F.lit(1)).alias("n"))
+    write_parquet(counts.orderBy("column_name", "category"), path)
+    placed = read_in_order(df.sparkSession, path)
+    first = placed.groupBy("column_name").agg(F.min("position").alias("_first"))
+    return placed.join(first, "column_name").select(
+        "column_name", "category", (F.col("position") - F.col("_first")).cast("int").alias("code"), "n")
+
+
+def encode_by_table(df: DataFrame, codes: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Replace each category by its code from a table of codes: NULL stays NULL, an unseen one becomes -1."""
+    for c in cols:
+        own = codes.filter(F.col("column_name") == c).select(F.col("category").alias("_category"), F.col("code").alias("_code"))
+        code = F.when(F.col(c).isNotNull(), F.coalesce("_code", F.lit(-1)).cast("double"))
+        df = df.join(own, F.col(c).cast("string") == F.col("_category"), "left").withColumn(c, code).drop("_category", "_code")
+    return df
+
+
 def codes_dict(codes: DataFrame) -> dict[str, dict[str, int]]:
     out: dict[str, dict[str, int]] = {}
     for r in codes.orderBy("column_name", "code").collect():

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators.regression import split_flag
 from ledgerline.operators.text import (accuracy, confusion_counts, corpus_profile, fit_classifier,
-                                       fit_text_features, term_document_frequency)
+                                       fit_text_features, keywords, term_document_frequency)
 from ledgerline.operators.statistics import spread
 from ledgerline.session import read_table, run_dir
 from ledgerline.sources.files import write_parquet
@@ -53,6 +53,11 @@ def classify_articles(spark: SparkSession, root: str) -> DataFrame:
     return scored
 
 
+def article_keywords(spark: SparkSession, root: str) -> DataFrame:
+    """The ten terms that tell each article apart from the others of its language."""
+    return keywords(_docs(spark, root))
+
+
 # Expected results stated in DuckDB SQL.
 _NOT_WS = r"[^\t\n\x0B\f\r\x{85}\p{Z}]+"
 CORPUS_PROFILE_SQL = f"""
@@ -66,3 +71,16 @@ WITH t AS (SELECT lang, doc_id, lower(unnest(regexp_extract_all(text, '\pL+')))
            FROM documents WHERE text IS NOT NULL)
 SELECT lang, term, count(DISTINCT doc_id) AS doc_freq, count(*) AS term_count FROM t GROUP BY 1, 2
 """
+KEYWORDS_SQL = rf"""
+WITH f AS ({TERM_FREQUENCY_SQL}),
+     c AS (SELECT doc_id, lang, lower(unnest(regexp_extract_all(text, '\pL+'))) AS term FROM documents WHERE text IS NOT NULL),
+     w AS (SELECT c.doc_id, c.lang, c.term, count(*) AS term_count,
+                  count(*) * ln((any_value(n.n) + 1) / (any_value(f.doc_freq) + 1)) AS weight
+           FROM c JOIN f ON f.term = c.term AND f.lang IS NOT DISTINCT FROM c.lang
+           JOIN (SELECT lang, count(*) AS n FROM documents WHERE text IS NOT NULL GROUP BY 1) n
+             ON n.lang IS NOT DISTINCT FROM c.lang
+           GROUP BY 1, 2, 3)
+SELECT doc_id, row_number() OVER (PARTITION BY doc_id ORDER BY round(weight, 6) DESC, term) AS rank,
+       lang, term, term_count, weight
+FROM w QUALIFY rank <= 10
+"""

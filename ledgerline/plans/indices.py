@@ -7,7 +7,7 @@ and NaN prices or volumes count as missing. Every index is its own series (``ind
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import format_metric, nan_to_null, timestamp_utc, utc_date
@@ -67,6 +67,33 @@ def monthly_volatility(daily: DataFrame) -> DataFrame:
         F.count("daily_return").alias("returns"), F.stddev_samp("daily_return").alias("volatility"))
 
 
+def max_drawdown(quotes: DataFrame) -> DataFrame:
+    """Deepest fall of each index from its highest close so far, with peak, trough and recovery.
+
+    An index that never falls has 0 and no dates; a fall not made good yet has no recovery. The
+    highest close so far comes from the highs of earlier days and the rows of the same day, so a
+    long series is not ordered as a whole.
+    """
+    rows = quotes.filter(F.col("ts").isNotNull() & (F.col("close") > 0)).withColumn("at", F.struct("ts", "quote_id"))
+    earlier = Window.partitionBy(*BY).orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    days = rows.groupBy(*BY, "date").agg(F.max("close").alias("day_high")).select(
+        *BY, "date", F.max("day_high").over(earlier).alias("before"))
+    so_far = Window.partitionBy(*BY, "date").orderBy("ts", "quote_id").rowsBetween(Window.unboundedPreceding, 0)
+    falls = rows.join(days, [*BY, "date"]).withColumn("high", F.greatest("before", F.max("close").over(so_far)))
+    trough = falls.groupBy(*BY).agg(F.min(F.struct(
+        ((F.col("close") / F.col("high") - 1) * 100).alias("drawdown"), "at", "date", "close", "high")).alias("trough"))
+    peak = (F.col("at") < F.col("trough.at")) & (F.col("close") == F.col("trough.high"))
+    recovered = (F.col("at") > F.col("trough.at")) & (F.col("close") >= F.col("trough.high"))
+    found = rows.join(trough, BY).groupBy(*BY).agg(
+        F.first("trough").alias("trough"), F.max(F.when(peak, F.struct("at", "date"))).alias("peak"),
+        F.min(F.when(recovered, F.struct("at", "date"))).alias("recovery"))
+    fell = lambda column: F.when(F.col("trough.drawdown") < 0, F.col(column))
+    return found.select(
+        *BY, F.col("trough.drawdown").alias("max_drawdown"), fell("peak.date").alias("peak_date"),
+        fell("trough.high").alias("peak_close"), fell("trough.date").alias("trough_date"),
+        fell("trough.close").alias("trough_close"), fell("recovery.date").alias("recovery_date"))
+
+
 def latest_months(monthly: DataFrame, n: int = 5) -> DataFrame:
     return (latest_rows(monthly, "period_end", n, BY)
             .select("index_code", "period_end", "close", "period_return", "rank_from_end"))
@@ -109,6 +136,11 @@ def index_monthly_volatility(spark: SparkSession, root: str) -> DataFrame:
     return monthly_volatility(daily_returns(_quotes(spark, root)))
 
 
+def index_max_drawdown(spark: SparkSession, root: str) -> DataFrame:
+    """Deepest fall of each index from an earlier high."""
+    return max_drawdown(_quotes(spark, root))
+
+
 def index_report(spark: SparkSession, root: str) -> DataFrame:
     """Write every section of the report and return one summary row per index.
 
@@ -229,3 +261,18 @@ MONTHLY_VOLATILITY_SQL = f"""
 SELECT index_code, last_day(date) AS period_end, count(*) AS returns, stddev_samp(daily_return) AS volatility
 FROM ({DAILY_RETURNS_SQL}) d WHERE daily_return IS NOT NULL GROUP BY 1, 2
 """
+MAX_DRAWDOWN_SQL = f"""
+WITH q AS (SELECT *, max(close) OVER (PARTITION BY index_code ORDER BY ts, quote_id) AS high,
+                  row_number() OVER (PARTITION BY index_code ORDER BY ts, quote_id) AS place
+           FROM ({DAILY_RETURNS_SQL}) d WHERE close > 0),
+     t AS (SELECT *, (close / high - 1) * 100 AS fall FROM q
+           QUALIFY row_number() OVER (PARTITION BY index_code ORDER BY (close / high - 1) * 100, place) = 1)
+SELECT t.index_code, t.fall AS max_drawdown,
+       CASE WHEN t.fall < 0 THEN (SELECT arg_max(q.date, q.place) FROM q WHERE q.index_code = t.index_code
+                                  AND q.place < t.place AND q.close = t.high) END AS peak_date,
+       CASE WHEN t.fall < 0 THEN t.high END AS peak_close, CASE WHEN t.fall < 0 THEN t.date END AS trough_date,
+       CASE WHEN t.fall < 0 THEN t.close END AS trough_close,
+       CASE WHEN t.fall < 0 THEN (SELECT arg_min(q.date, q.place) FROM q WHERE q.index_code = t.index_code
+                                  AND q.place > t.place AND q.close >= t.high) END AS recovery_date
+FROM t
+"""

@@ -7,10 +7,11 @@ and block of days, and every stay then looks up the few blocks it covers.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import nan_to_null
+from ledgerline.operators.series import null_safe_join
 from ledgerline.plans.vitals import distinct_readings
 from ledgerline.session import read_table
 
@@ -60,6 +61,47 @@ def readmissions_by_dept(spark: SparkSession, root: str) -> DataFrame:
         (F.col("readmitted") / F.col("discharges")).alias("readmission_rate"))
 
 
+def daily_census(encounters: DataFrame) -> DataFrame:
+    """Inpatients in house per department at the end of every day, from the first admission to the last event.
+
+    Overlapping rows of one encounter are merged first. Every stretch in house then counts once when
+    it begins and once when it ends, so a stay of years costs no more than a short one.
+    ``still_open`` are those in house that no row with a discharge accounts for.
+    """
+    who = ["department_id", "encounter_id", "patient_id"]
+    inpatient = encounters.filter("encounter_type = 'inpatient'")
+    days = inpatient.agg(F.min(_day("admit_ts")).alias("first_day"),
+                         F.greatest(F.max(_day("admit_ts")), F.max(_day("discharge_ts"))).alias("last_day"))
+    rows = inpatient.select(*who, _day("admit_ts").alias("begin"), _day("discharge_ts").alias("end"))
+    # Far later than any day of the table.
+    rows = rows.withColumn("closed", F.col("end").isNotNull()).fillna({"end": 2**31 - 1}).filter("begin < end").distinct()
+
+    def changes(part: DataFrame, name: str) -> DataFrame:
+        before = Window.partitionBy(*who).orderBy("begin", "end").rowsBetween(Window.unboundedPreceding, -1)
+        added = part.withColumn("begin", F.greatest("begin", F.max("end").over(before))).filter("begin < end")
+        steps = F.inline(F.array(F.struct(F.col("begin").alias("day"), F.lit(1).alias("step")),
+                                 F.struct(F.col("end").alias("day"), F.lit(-1).alias("step"))))
+        return added.select("department_id", steps).groupBy("department_id", "day").agg(F.sum("step").alias(name))
+
+    departments = inpatient.select("department_id").distinct()
+    # One row holds the first and the last day.
+    spine = departments.crossJoin(F.broadcast(days)).select(
+        "department_id", F.explode(F.sequence("first_day", "last_day")).alias("day"))
+    for part, name in ((rows, "all_steps"), (rows.filter("closed"), "closed_steps")):
+        spine = null_safe_join(spine, changes(part, name), ["department_id", "day"], "left")
+    until = Window.partitionBy("department_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    total = lambda name: F.coalesce(F.sum(name).over(until), F.lit(0))
+    return spine.select("department_id", F.date_from_unix_date("day").alias("day"), total("all_steps").alias("in_house"),
+                        (total("all_steps") - total("closed_steps")).alias("still_open"))
+
+
+def dept_daily_census(spark: SparkSession, root: str) -> DataFrame:
+    """Occupied beds per department and day, for bed planning."""
+    names = read_table(spark, root, "departments").select("department_id", "department_name")
+    return daily_census(read_table(spark, root, "encounters")).join(names, "department_id", "left").select(
+        "department_id", "department_name", "day", "in_house", "still_open")
+
+
 def _covered_blocks(start: Column, end: Column, levels: int) -> Column:
     """The fewest aligned blocks of 1, 2, 4, ... days that make up the days from ``start`` to before ``end``."""
     def at(level: Column) -> Column:
@@ -138,3 +180,18 @@ FROM s LEFT JOIN v ON v.patient_id = s.patient_id AND v.measure_ts >= s.admit_ts
   AND (s.discharge_ts IS NULL OR v.measure_ts <= s.discharge_ts)
 GROUP BY 1, 2, 3, 4
 """
+DAILY_CENSUS_SQL = """
+WITH i AS (SELECT * FROM encounters WHERE encounter_type = 'inpatient'),
+     d AS (SELECT CAST(unnest(generate_series(min(admit_ts)::DATE, greatest(max(admit_ts), max(discharge_ts))::DATE,
+                                              INTERVAL 1 DAY)) AS DATE) AS day FROM i),
+     h AS (SELECT i.department_id, d.day, i.encounter_id, i.patient_id, bool_and(i.discharge_ts IS NULL) AS still
+           FROM i JOIN d ON i.admit_ts < d.day + INTERVAL 1 DAY
+            AND (i.discharge_ts IS NULL OR i.discharge_ts >= d.day + INTERVAL 1 DAY)
+           GROUP BY 1, 2, 3, 4)
+SELECT p.department_id, n.department_name, d.day, count(h.encounter_id) AS in_house,
+       count(h.encounter_id) FILTER (h.still) AS still_open
+FROM (SELECT DISTINCT department_id FROM i) p CROSS JOIN d
+LEFT JOIN h ON h.department_id IS NOT DISTINCT FROM p.department_id AND h.day = d.day
+LEFT JOIN departments n ON n.department_id = p.department_id
+GROUP BY 1, 2, 3
+"""

@@ -118,7 +118,7 @@ def yeo_johnson_lambdas(spark: SparkSession, root: str) -> DataFrame:
 
 
 def category_encoding(spark: SparkSession, root: str) -> DataFrame:
-    return fx.fit_category_codes(_cases(spark, root), CATEGORICAL)
+    return fx.write_category_codes(_cases(spark, root), CATEGORICAL, run_dir(spark, "category_encoding") + "/codes")
 
 
 def _mean_filled(df: DataFrame) -> DataFrame:
@@ -146,8 +146,8 @@ def fit_binned_encoding(df: DataFrame) -> PipelineModel:
     filled = fx.FillMissing(means).transform(df)
     edges = fx.quantile_edges(filled, NUMERIC, 20, exact=True)
     modes, codes = fx.modes_from_codes(fx.fit_category_codes(df, CATEGORICAL), CATEGORICAL)
-    return PipelineModel(stages=[fx.FillMissing(means), fx.BinByEdges(edges), fx.FillMissing(modes),
-                                 fx.CategoryCodes(codes, one_hot=False)])
+    return PipelineModel(stages=[fx.FittedSteps([
+        fx.FillMissing(means), fx.BinByEdges(edges), fx.FillMissing(modes), fx.CategoryCodes(codes, one_hot=False)])])
 
 
 def mutual_information_table(df: DataFrame, model: PipelineModel | None = None) -> DataFrame:
@@ -187,8 +187,9 @@ def fit_positive_class(df: DataFrame) -> tuple[PipelineModel, list[str]]:
     scale = {c: (f[2] or 0.0, f[3] or 0.0) for c, f in fitted.items()}
     scale.update(fx.standard_spec(fx.fit_scaler(filled, symmetric)) if symmetric else {})
     modes, codes = fx.modes_from_codes(fx.fit_category_codes(df, CATEGORICAL), CATEGORICAL)
-    model = PipelineModel(stages=[fx.FillMissing({**means, **medians}), fx.PowerTransform(lambdas),
-                                  fx.AffineScale(scale), fx.FillMissing(modes), fx.CategoryCodes(codes, one_hot=True)])
+    model = PipelineModel(stages=[fx.FittedSteps([
+        fx.FillMissing({**means, **medians}), fx.PowerTransform(lambdas), fx.AffineScale(scale),
+        fx.FillMissing(modes), fx.CategoryCodes(codes, one_hot=True)])])
     indicators = [f"{c}={cat}" for c in CATEGORICAL for cat in codes.get(c, {})]
     return model, symmetric + skewed + indicators
 
@@ -247,7 +248,7 @@ def fit_numeric_pca(df: DataFrame) -> tuple[PipelineModel, int]:
     projected = proj.transform(z)
     row = projected.agg(*[F.min(c).alias(f"lo{c}") for c in pcs], *[F.max(c).alias(f"hi{c}") for c in pcs]).first()
     minmax = {c: (row[f"lo{c}"], (row[f"hi{c}"] - row[f"lo{c}"])) for c in pcs}
-    return PipelineModel(stages=[*stages, proj, fx.AffineScale(minmax)]), k
+    return PipelineModel(stages=[fx.FittedSteps([*stages, proj, fx.AffineScale(minmax)])]), k
 
 
 def prep_numeric_pca(spark: SparkSession, root: str) -> DataFrame:

@@ -7,7 +7,8 @@ row of it a duplicate. Two ways to remember claimed ids are offered:
 - ``claims`` (default): every batch writes the ids it claimed into a claims table under
   its own ``batch_id``; a batch consults only claims of earlier batches. All of it is joins
   and aggregates in the JVM, and a replayed batch sees exactly what it saw the first time.
-  Each batch reads the claimed ids of all earlier batches once.
+  Each batch scans the claimed ids of all earlier batches once, without a shuffle when the
+  batch itself is small; every ``MERGE_EVERY`` batches they are merged, so their files stay few.
 - ``store``: a keyed state store remembers each claimed id (``applyInPandasWithState``);
   a batch touches only its own ids, at the price of one Python call per id.
 
@@ -37,6 +38,10 @@ RAW_SCHEMA = StructType([StructField("record_no", LongType()), *string_schema(["
 TAGGED_DDL = ", ".join([f"{f.name} {f.dataType.simpleString()}" for f in RAW_SCHEMA.fields]
                        + ["_id string", "rejection_reason string"])
 STATE_DDL = "winner long"
+# Batches whose claims are merged into one table at a time.
+MERGE_EVERY = 20
+# A batch with no more ids than this is broadcast to the claims of earlier batches.
+BROADCAST_IDS = 200_000
 
 
 def _claim(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
@@ -106,6 +111,24 @@ def _claims(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema("_id string, record_no bigint, batch_id bigint").parquet(path)
 
 
+def _earlier_claims(spark: SparkSession, out: str, batch_id: int) -> DataFrame:
+    """Ids claimed before ``batch_id``: those merged last, and those of the batches since.
+
+    Which merged table a batch reads depends only on its number, so a replay reads the same one.
+    """
+    claims = _claims(spark, f"{out}/claims").filter(F.col("batch_id") < batch_id)
+    merged = batch_id // MERGE_EVERY * MERGE_EVERY
+    path = f"{out}/claims_merged/{merged}"
+    complete = path_exists(spark, f"{path}/_SUCCESS")
+    if merged == 0 or (merged != batch_id and not complete):
+        return claims.select("_id")
+    if not complete:
+        # An attempt that failed half-way can only leave ids twice, which changes nothing.
+        before = _earlier_claims(spark, out, batch_id - 1)
+        before.unionAll(claims.filter(F.col("batch_id") == batch_id - 1).select("_id")).write.mode("append").parquet(path)
+    return spark.read.schema("_id string").parquet(path).unionAll(claims.filter(F.col("batch_id") >= merged).select("_id"))
+
+
 def _claim_batch(out: str):
     """Validate one raw micro-batch, claim its first valid rows against earlier claims, route it."""
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -117,8 +140,9 @@ def _claim_batch(out: str):
                      .groupBy("_id").agg(F.min("record_no").alias("record_no")))
             claims = first
             if path_exists(spark, f"{out}/claims"):
-                earlier = _claims(spark, f"{out}/claims").filter(F.col("batch_id") < batch_id)
-                claims = first.join(earlier.select("_id"), "_id", "left_anti")
+                ids = first.select("_id")
+                ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+                claims = first.join(_earlier_claims(spark, out, batch_id).join(ids, "_id", "left_semi"), "_id", "left_anti")
             _write_partition(claims, f"{out}/claims", batch_id)
             won = _claims(spark, f"{out}/claims").filter(F.col("batch_id") == batch_id).select(
                 "_id", "record_no", F.lit(True).alias("_winner"))

@@ -5,8 +5,10 @@ from __future__ import annotations
 import math
 
 from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
 from ledgerline.operators import estimators as est
+from ledgerline.operators import features as fx
 from ledgerline.plans import tumor
 
 
@@ -38,3 +40,16 @@ def test_binner_selector_and_pca(spark, small):
     assert "pc1" in pcs.columns and not math.isnan(pcs.agg({"pc1": "avg"}).first()[0])
     ranged = est.RangeScaler(tumor.NUMERIC).fit(filled).transform(filled)
     assert ranged.agg({"area_mm2": "min"}).first()[0] == 0.0 and ranged.agg({"area_mm2": "max"}).first()[0] == 1.0
+
+
+def test_many_categories_are_encoded_by_a_table(spark, tmp_path):
+    df = spark.range(30_000).selectExpr("id", "CASE WHEN id % 10 > 0 THEN concat('k', id % 9000) END AS a",
+                                        "id % 3 = 0 AS b").repartition(7)
+    codes = fx.write_category_codes(df, ["a", "b"], str(tmp_path / "codes"))
+    seen = {c: sorted({str(r[0]) for r in df.selectExpr(f"CAST({c} AS string)").distinct().collect() if r[0] is not None}) for c in "ab"}
+    want = {(c, value): code for c in "ab" for code, value in enumerate(seen[c])}
+    assert {(r.column_name, r.category): r.code for r in codes.collect()} == want
+    later = df.unionByName(spark.createDataFrame([(-1, "new", None)], df.schema))
+    for r in fx.encode_by_table(later.withColumn("was", F.struct("a", "b")), codes, ["a", "b"]).collect():
+        assert r.a == (None if r.was.a is None else want.get(("a", r.was.a), -1))
+        assert r.b == (None if r.was.b is None else float(r.was.b))

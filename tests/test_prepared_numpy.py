@@ -32,7 +32,7 @@ def _std(v):
 def test_numeric_pca_matches_numpy(spark, small, cases):
     df = spark.read.parquet(f"{small}/tumor_cases.parquet")
     model, k = tumor.fit_numeric_pca(df)
-    lambdas = model.stages[1].values()
+    lambdas = model.stages[0].steps()[1].values()
     z = []
     for c in tumor.NUMERIC:
         v = cases[c].fillna(cases[c].mean()).to_numpy()
@@ -56,8 +56,8 @@ def test_positive_class_matches_numpy(spark, small, cases):
     pos_pd = cases[cases.target == 1]
     df = spark.read.parquet(f"{small}/tumor_cases.parquet").filter("target = 1")
     model, outputs = tumor.fit_positive_class(df)
-    fills = {**model.stages[0].values()}
-    lambdas = model.stages[1].values()
+    fills = model.stages[0].steps()[0].values()
+    lambdas = model.stages[0].steps()[1].values()
     got = tumor.prep_positive_class(spark, small).toPandas().pivot(index="case_id", columns="feature", values="value")
     for c in tumor.NUMERIC:
         v = pos_pd[c].to_numpy()

@@ -15,6 +15,8 @@ CASES = [
     (stays.encounter_vitals, stays.ENCOUNTER_VITALS_SQL),
     (market.market_layers, market.MARKET_LAYERS_SQL),
     (indices.index_monthly_volatility, indices.MONTHLY_VOLATILITY_SQL),
+    (indices.index_max_drawdown, indices.MAX_DRAWDOWN_SQL),
+    (stays.dept_daily_census, stays.DAILY_CENSUS_SQL),
 ]
 
 

@@ -21,7 +21,8 @@ def _land(df, folder, key, order):
 
 
 @pytest.mark.parametrize("state", ["claims", "store"])
-def test_customer_stream_equals_batch_across_batches_and_restart(spark, small, state):
+def test_customer_stream_equals_batch_across_batches_and_restart(spark, small, state, monkeypatch):
+    monkeypatch.setattr(sc, "MERGE_EVERY", 2)
     raw = spark.read.parquet(f"{small}/raw_customers.parquet")
     expected = batch_customers.customer_clean_load(spark, small)
     rejected = batch_customers.customer_rejections(spark, small)

@@ -8,6 +8,7 @@ import re
 import duckdb
 
 from ledgerline.operators.extract import parse_cards
+from ledgerline.operators.text import term_counts
 from ledgerline.plans import catalogue, corpus
 from tests.oracle import assert_same_rows, duckdb_frame
 
@@ -15,6 +16,13 @@ from tests.oracle import assert_same_rows, duckdb_frame
 def test_corpus_queries_match_sql(spark, small):
     assert_same_rows(corpus.corpus_profile_query(spark, small), duckdb_frame(small, corpus.CORPUS_PROFILE_SQL))
     assert_same_rows(corpus.term_document_frequency_query(spark, small), duckdb_frame(small, corpus.TERM_FREQUENCY_SQL))
+    assert_same_rows(corpus.article_keywords(spark, small), duckdb_frame(small, corpus.KEYWORDS_SQL))
+
+
+def test_terms_are_counted_within_their_row(spark):
+    rows = spark.createDataFrame([(1, "b a, B 7 b"), (2, ""), (3, None), (4, "42 !")], "doc_id int, text string")
+    got = {(r.doc_id, r.term): r.term_count for r in term_counts(rows, ["doc_id"]).collect()}
+    assert got == {(1, "a"): 1, (1, "b"): 3}
 
 
 def test_top_rated_matches_sql(spark, small):
