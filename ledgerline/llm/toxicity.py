@@ -73,32 +73,47 @@ class LevenshteinAutomaton:
 
 
 class LexiconTrie:
-    """Terms of a lexicon, searched with an automaton."""
+    """Terms of a lexicon, searched with an automaton.
+
+    One edit leaves the first or the second half of a term as it is. So for one edit, terms that
+    share a half and their length have a trie of their own, which holds their other halves.
+    """
 
     def __init__(self, terms: Iterable[str], edits: int = EDITS, fuzzy_length: int = FUZZY_LENGTH):
         terms = frozenset(terms)
         self.stems = frozenset(t[:-1] for t in terms if t.endswith("*"))
         self.edits, self.exact, self.root = edits, frozenset(t for t in terms if not t.endswith("*")), {}
-        self.heads, self.tails = set(), set()
+        self.by_head: dict[tuple[str, int], dict] = {}
+        self.by_tail: dict[tuple[str, int], dict] = {}
         for term in self.exact:
             if len(term) < fuzzy_length:
                 continue
-            node = self.root
-            for letter in term:
-                node = node.setdefault(letter, {})
-            node[""] = {}
-            self.heads.add(term[:len(term) // 2])
-            self.tails.add(term[len(term) // 2:])
-        self.head_sizes, self.tail_sizes = ({len(x) for x in ends} for ends in (self.heads, self.tails))
+            head, tail = term[:len(term) // 2], term[len(term) // 2:]
+            self._add(self.root, term)
+            self._add(self.by_head.setdefault((head, len(term)), {}), tail)
+            self._add(self.by_tail.setdefault((tail, len(term)), {}), head)
+
+    @staticmethod
+    def _add(node: dict, text: str) -> None:
+        for letter in text:
+            node = node.setdefault(letter, {})
+        node[""] = {}
 
     def near(self, word: str) -> bool:
         """Whether a term is within the allowed edits of ``word``."""
-        # One edit leaves the first or the second half of the term as it is.
-        if self.edits == 1 and not (any(word[:n] in self.heads for n in self.head_sizes)
-                                    or any(word[-n:] in self.tails for n in self.tail_sizes)):
-            return False
+        if self.edits != 1:
+            return self._search(self.root, word)
+        for size in range(max(len(word) - 1, 2), len(word) + 2):
+            head, tail = size // 2, size - size // 2
+            if (rest := self.by_head.get((word[:head], size))) and self._search(rest, word[head:]):
+                return True
+            if (rest := self.by_tail.get((word[-tail:], size))) and self._search(rest, word[:-tail]):
+                return True
+        return False
+
+    def _search(self, trie: dict, word: str) -> bool:
         automaton = LevenshteinAutomaton(word, self.edits)
-        open_nodes = [(self.root, automaton.start())]
+        open_nodes = [(trie, automaton.start())]
         while open_nodes:
             node, state = open_nodes.pop()
             for letter, below in node.items():
