@@ -7,12 +7,13 @@ document are repeats.
 Suffixes are not shuffled one by one. Neighbouring ones that share the smallest hash of a short
 substring form one stretch of text, and equal strings always lie in stretches with equal hashes.
 So the hashes travel first, without text, to find the stretches whose hash other documents have
-too. Only those then travel as text to the partition of their hash. Stretches that are equal as
-a whole are settled at once, already before the shuffle; where stretches with the same hash
-differ, their suffixes are sorted. The stretches at the edges of a passage that very many documents
-share would all meet in one partition; they are cut into single passages, which are dealt by a
-hash of their own. Sorting is done by multikey quicksort over the first bytes, then by a blind
-trie that looks only at bytes which branch.
+too. Only those then travel as text to the partition of their hash. Hashes only choose which texts
+meet; what is removed is decided by sorting the texts. Stretches are sorted as a whole first,
+already before the shuffle, so that one of each remains; of those that differ, all suffixes are
+sorted. The stretches at the edges of a passage that very many documents share would all meet in
+one partition; they are cut into single passages, which are dealt by a hash of their own. Sorting
+is done by multikey quicksort over the first bytes, then by a blind trie that looks only at bytes
+which branch.
 """
 
 from __future__ import annotations
@@ -117,14 +118,19 @@ def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(lengths.sum()) + np.repeat(starts - firsts, lengths)
 
 
-def _repeats_of_smallest(key: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Rows whose ``key`` a smaller ``doc`` has too, and the rows that are left."""
-    order = np.lexsort((doc, key))
-    new = np.ones(len(order), dtype=bool)
-    new[1:] = key[order[1:]] != key[order[:-1]]
-    smallest = doc[order[np.flatnonzero(new)]][np.cumsum(new) - 1]
-    later = doc[order] > smallest
-    return order[later], order[~later]
+def _later_copies(data: bytes, starts: np.ndarray, lengths: np.ndarray, meeting: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Which of these pieces of ``data`` (8 bytes or more) a smaller ``doc`` has too, among those with an equal ``meeting``."""
+    if not len(starts):
+        return np.zeros(0, dtype=bool)
+    # Characters of 8 bytes from every byte on; the last of a piece overlaps the one before, so that it ends with it.
+    characters = np.ndarray(len(data) - 7, dtype=">u8", buffer=data, strides=(1,))
+    keys = np.stack([meeting.view(np.uint64), *[characters[starts + np.minimum(c, lengths - 8)] for c in range(0, lengths.max(), 8)],
+                     lengths.astype(np.uint64)], axis=1, dtype=np.uint64, casting="unsafe")
+    order, group = deep_shallow_sort(keys)
+    smallest = np.minimum.reduceat(doc[order], _cuts(group)[:-1])[group]
+    later = np.zeros(len(order), dtype=bool)
+    later[order] = doc[order] > smallest
+    return later
 
 
 SPANS = ["doc", "mark", "first", "past"]
@@ -142,7 +148,8 @@ def _unpack(n: int, body: bytes) -> tuple[np.ndarray, bytes]:
 def _stretches(texts: list[bytes], passage: int, gram: int) -> tuple[np.ndarray, ...]:
     """Stretches of the joined ``texts``: number of the text, first byte, end and smallest hash.
 
-    A stretch ends with the last byte of its last passage.
+    A stretch ends with the last byte of its last passage. Where a substring repeats itself, as in a
+    row of dashes, stretches end after as many passages as can hold one substring.
     """
     data = np.frombuffer(b"".join(texts), dtype=np.uint8)
     if len(data) < passage:
@@ -156,6 +163,10 @@ def _stretches(texts: list[bytes], passage: int, gram: int) -> tuple[np.ndarray,
     first = np.flatnonzero(breaks)
     past = np.append(first[1:], len(minima))
     first, past = first[inside[first]], past[inside[first]]
+    most = passage - gram + 1
+    pieces = -(-(past - first) // most)
+    first = np.repeat(first, pieces) + most * _ranges(np.zeros(len(pieces), dtype=np.int64), pieces)
+    past = np.minimum(first + most, np.repeat(past, pieces))
     return owner[first], first, past + passage - 1, minima[first]
 
 
@@ -192,7 +203,7 @@ def hash_stretches(parts: int, passage: int = PASSAGE, gram: int = GRAM):
                 bodies = [zstandard.compress(b"".join(v[a:b].astype(HASHED[c]).tobytes() for c, v in values.items()), 1)
                           for a, b in zip(cuts, cuts[1:])]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(number[cuts[:-1]], pa.int64()), pa.array(np.diff(cuts), pa.int64()),
+                    [pa.array(number[cuts[:-1]].astype(np.int32)), pa.array(np.diff(cuts), pa.int64()),
                      pa.array(bodies, pa.binary())], ["part", "n", "body"])
 
     return cut
@@ -241,7 +252,8 @@ def cut_stretches(parts: int, often, hash_parts: int, passage: int = PASSAGE, gr
         for batch in batches:
             for rows, texts, offset in _text_groups(batch):
                 ids, marks = rows.column("doc").to_numpy(), rows.column("mark").to_numpy()
-                data = np.frombuffer(b"".join(texts), dtype=np.uint8)
+                joined = b"".join(texts)
+                data = np.frombuffer(joined, dtype=np.uint8)
                 own, first, ends, hashes = _stretches(texts, passage, gram)
                 shared = np.zeros(len(data), dtype=bool)
                 for text, start, places in zip(texts, offset, rows.column("places")):
@@ -250,15 +262,17 @@ def cut_stretches(parts: int, often, hash_parts: int, passage: int = PASSAGE, gr
                 own, first, ends, hashes = (c[shared[first]] for c in (own, first, ends, hashes))
                 if not len(first):
                     continue
-                later, left = _repeats_of_smallest(_spans_hash(data, first, ends), ids[own])
+                copies = _later_copies(joined, first, ends - first, hashes, ids[own])
+                later, left = np.flatnonzero(copies), np.flatnonzero(~copies)
                 common = np.isin(_short(hashes[left], hash_parts), often.value)
                 if common.any():
                     wide, left = left[common], left[~common]
                     counts = (ends - first)[wide] - passage + 1
                     singles, at = np.repeat(own[wide], counts), _ranges(first[wide], counts)
                     single_hashes = _spans_hash(data, at, at + passage)
-                    more, rest = _repeats_of_smallest(single_hashes, ids[singles])
-                    later, left = np.append(later, more + len(own)), np.append(left, rest + len(own))
+                    copies = _later_copies(joined, at, np.full(len(at), passage), single_hashes, ids[singles])
+                    later = np.append(later, np.flatnonzero(copies) + len(own))
+                    left = np.append(left, np.flatnonzero(~copies) + len(own))
                     own, first, ends = np.append(own, singles), np.append(first, at), np.append(ends, at + passage)
                     hashes = np.append(hashes, single_hashes)
                 number = np.append(np.full(len(later), -1), (hashes[left] % np.uint64(parts)).astype(np.int64))
@@ -275,7 +289,7 @@ def cut_stretches(parts: int, often, hash_parts: int, passage: int = PASSAGE, gr
                                          hashes[part].view(np.int64)], text))
                 # Settled repeats travel with any partition; they are only passed on.
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(np.where(number[cuts[:-1]] < 0, ids[0] % parts, number[cuts[:-1]]), pa.int64()),
+                    pa.array(np.where(number[cuts[:-1]] < 0, ids[0] % parts, number[cuts[:-1]]).astype(np.int32)),
                     pa.array(number[cuts[:-1]] < 0), pa.array(np.diff(cuts), pa.int64()), pa.array(bodies, pa.binary())],
                     ["part", "settled", "n", "body"])
 
@@ -284,39 +298,28 @@ def cut_stretches(parts: int, often, hash_parts: int, passage: int = PASSAGE, gr
 
 def _shared_passages(columns: np.ndarray, text: bytes, passage: int) -> np.ndarray:
     """``doc, mark, first, past`` of passages in these stretches that a smaller document has too."""
-    doc, mark, start, length, gram = columns
+    doc, mark, start, length, meeting = columns
     at = np.cumsum(length) - length
-    data = np.frombuffer(text + bytes(8), dtype=np.uint8)
 
     def in_several(rows: np.ndarray) -> np.ndarray:
         """Those of ``rows`` whose hash occurs in more than one document."""
-        order = rows[np.argsort(gram[rows], kind="stable")]
+        order = rows[np.argsort(meeting[rows], kind="stable")]
         if not len(order):
             return order
-        starts = np.flatnonzero(np.append(True, gram[order[1:]] != gram[order[:-1]]))
-        several = np.minimum.reduceat(doc[order], starts) != np.maximum.reduceat(doc[order], starts)
-        return order[np.repeat(several, np.diff(np.append(starts, len(order))))]
+        cuts = _cuts(meeting[order])
+        several = np.minimum.reduceat(doc[order], cuts[:-1]) != np.maximum.reduceat(doc[order], cuts[:-1])
+        return order[np.repeat(several, np.diff(cuts))]
 
     rows = in_several(np.arange(len(doc)))
-    later, left = _repeats_of_smallest(_spans_hash(data, at[rows], (at + length)[rows]), doc[rows])
-    whole = rows[later]
+    copies = _later_copies(text, at[rows], length[rows], meeting[rows], doc[rows])
+    whole = rows[copies]
     found = [np.stack([doc[whole], mark[whole], start[whole], (start + length)[whole]])]
-    rows = in_several(rows[left])
+    rows = in_several(rows[~copies])
     if len(rows):
-        wide = data.astype(np.uint64)
-        for step in (1, 2, 4):
-            wide = (wide[:-step] << np.uint64(8 * step)) | wide[step:]
         counts = length[rows] - passage + 1
         source = np.repeat(rows, counts)
         place = _ranges(at[rows], counts)
-        # The last character overlaps the one before, so that it ends with the passage.
-        characters = [*range(0, passage - 7, 8), *([passage - 8] if passage % 8 else [])]
-        keys = np.stack([gram[source].view(np.uint64), *[wide[place + c] for c in characters]], axis=1)
-        order, group = deep_shallow_sort(keys)
-        starts = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
-        smallest = np.minimum.reduceat(doc[source[order]], starts)[group]
-        hit = np.zeros(len(order), dtype=bool)
-        hit[order] = doc[source[order]] > smallest
+        hit = _later_copies(text, place, np.full(len(place), passage), meeting[source], doc[source])
         runs = np.flatnonzero(hit & ~np.concatenate([[False], hit[:-1] & (source[1:] == source[:-1])]))
         ends = np.flatnonzero(hit & ~np.concatenate([hit[1:] & (source[1:] == source[:-1]), [False]]))
         own = source[runs]
@@ -358,7 +361,8 @@ def remove_spans(text: bytes | None, spans: list[dict] | None) -> tuple[bytes, i
 def deal_stretches(keyed: DataFrame, total: int, passage: int, partition_bytes: int) -> DataFrame:
     """Shared stretches of ``keyed`` texts of ``total`` bytes, packed by the partition that compares them."""
     hash_parts = int(total // HASH_PARTITION_BYTES) + 1
-    hashed = keyed.select("doc", "mark", "text").mapInArrow(hash_stretches(hash_parts, passage), "part long, n long, body binary")
+    hashed = keyed.select("doc", "mark", "text").mapInArrow(
+        hash_stretches(hash_parts, passage), "part int, n long, body binary").repartitionById(hash_parts, "part")
     # With its place and hash a stretch takes about two passages of room.
     shared = stage(hashed.groupBy("part").applyInArrow(
         find_shared(hash_parts, partition_bytes // (2 * passage)), "doc long, mark long, place int, often long"), "repeat-places")
@@ -368,8 +372,10 @@ def deal_stretches(keyed: DataFrame, total: int, passage: int, partition_bytes:
     known = keyed.sparkSession.sparkContext.broadcast(often["often"].to_numpy(dtype=np.int64))
     shared = shared.groupBy("doc", "mark").agg(F.collect_list("place").alias("places"))
     # This join and the one that removes the spans read the same columns, so that Spark shuffles the texts once for the two.
+    # One partition per task, however many there are.
     return keyed.join(shared, ["doc", "mark"]).select("doc_id", "doc", "mark", "text", "places").mapInArrow(
-        cut_stretches(parts, known, hash_parts, passage), "part long, settled boolean, n long, body binary")
+        cut_stretches(parts, known, hash_parts, passage), "part int, settled boolean, n long, body binary"
+    ).repartitionById(parts, "part")
 
 
 def remove_repeats(docs: DataFrame, passage: int = PASSAGE, partition_bytes: int = PARTITION_BYTES) -> DataFrame:
