@@ -22,6 +22,8 @@ from ledgerline.llm.tables import stage
 from ledgerline.session import read_table, run_dir
 
 FILE_BYTES = 32 << 20
+# Index entries merged by one task; more entries make more key ranges.
+RANGE_ENTRIES = 200_000
 CAPTURED_AT = "1970-01-01T00:00:00Z"
 END = "\r\n"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -157,12 +159,14 @@ class LoserTree:
             self._play(run)
 
 
-def merge_index(entries: DataFrame) -> DataFrame:
+def merge_index(entries: DataFrame, range_entries: int = RANGE_ENTRIES) -> DataFrame:
     """Capture histories: index entries in global order of URL key, capture time and page.
 
-    Each range of keys is merged from its sorted runs, one per archive file, by one task; a host or
-    URL with very many captures is split over ranges by time and page.
+    Each range of about ``range_entries`` is merged from its sorted runs, one per archive file, by one
+    task; a host or URL with very many captures is split over ranges by time and page.
     """
+    entries = stage(entries, "warc-entries")
+    ranges = entries.count() // range_entries + 1
     order = ["url_key", "captured_at", "page_id", "run", "offset"]
     keyed = entries.withColumn("url_key", url_key(F.col("url")))
     columns = keyed.columns
@@ -175,7 +179,7 @@ def merge_index(entries: DataFrame) -> DataFrame:
             starts = [*whole.index[whole["run"] != whole["run"].shift()], len(whole)]
             yield whole.iloc[[key[-1] for key in LoserTree([keys[a:b] for a, b in zip(starts, starts[1:])])]]
 
-    return keyed.repartitionByRange(*order).sortWithinPartitions("run", *order).mapInPandas(merge, keyed.schema)
+    return keyed.repartitionByRange(ranges, *order).sortWithinPartitions("run", *order).mapInPandas(merge, keyed.schema)
 
 
 def archive_pages(pages: DataFrame, captured_at: Column | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ the windows that may end there, and a direct comparison confirms each occurrence
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -19,7 +20,8 @@ from ledgerline.session import read_table
 
 WINDOW_WORDS = 10
 # Text of benchmark items searched in one pass over the documents; more items take more passes.
-BLOCK_BYTES = 16 << 20
+# The search tables take some 30 times this room in every Python worker.
+BLOCK_BYTES = 8 << 20
 # ASCII letters are lower-cased, other ASCII characters except digits separate words, and
 # every byte of a non-ASCII character belongs to a word.
 WORD_BYTES = bytes(
@@ -31,48 +33,77 @@ def words_of(text: bytes | None) -> list[bytes]:
 
 
 class WindowSearch:
-    """Wu-Manber tables for windows of one length."""
+    """Wu-Manber tables for windows of one length.
 
-    def __init__(self, windows: dict[tuple[bytes, ...], tuple[str, ...]], length: int):
+    Windows are kept as places in the joined words of all items, which are held once. Only where
+    different windows end with the same block does the bucket hold them as tuples.
+    """
+
+    def __init__(self, items: Iterable[tuple[str | None, list[bytes]]], length: int):
         self.length = length
         self.block = min(2, length)
         self.furthest = length - self.block + 1
+        self.words: list[bytes] = []
+        self.firsts: list[int] = []
+        self.names: list[str | None] = []
         self.shift: dict[tuple[bytes, ...], int] = {}
-        self.buckets: dict[tuple[bytes, ...], dict[tuple[bytes, ...], tuple[str, ...]]] = {}
-        for window, items in windows.items():
-            for end in range(self.block, length + 1):
-                block = window[end - self.block:end]
+        self.buckets: dict[tuple[bytes, ...], int | dict[tuple[bytes, ...], int]] = {}
+        self.also_in: dict[int, set[str | None]] = {}
+        known: dict[bytes, bytes] = {}
+        for name, words in items:
+            first = len(self.words)
+            self.firsts.append(first)
+            self.names.append(name)
+            self.words += [known.setdefault(word, word) for word in words]
+            # Later blocks of the item close a window of their own.
+            for end in range(self.block, length):
+                block = tuple(self.words[first + end - self.block:first + end])
                 self.shift[block] = min(self.shift.get(block, self.furthest), length - end)
-            self.buckets.setdefault(window[-self.block:], {})[window] = items
-
-    def occurrences(self, words: list[bytes]) -> Iterator[tuple[int, tuple[str, ...]]]:
+            for start in range(first, len(self.words) - length + 1):
+                self._add(start, name)
+
+    def _add(self, start: int, name: str | None) -> None:
+        window = tuple(self.words[start:start + self.length])
+        block = window[-self.block:]
+        held = self.buckets.setdefault(block, start)
+        if isinstance(held, int) and tuple(self.words[held:held + self.length]) != window:
+            held = self.buckets[block] = {tuple(self.words[held:held + self.length]): held}
+        same = held if isinstance(held, int) else held.setdefault(window, start)
+        if same != start:
+            self.also_in.setdefault(same, set()).add(name)
+
+    def _items(self, start: int) -> set[str]:
+        names = {self.names[bisect_right(self.firsts, start) - 1], *self.also_in.get(start, ())}
+        return names - {None}
+
+    def occurrences(self, words: list[bytes]) -> Iterator[tuple[int, set[str]]]:
         """Start position and items of every window that occurs in ``words``."""
-        shift, furthest, length, pair = self.shift.get, self.furthest, self.length, self.block == 2
+        shift, bucket, furthest, length, pair = self.shift.get, self.buckets.get, self.furthest, self.length, self.block == 2
         end, last = length - 1, len(words)
         while end < last:
             block = (words[end - 1], words[end]) if pair else (words[end],)
-            jump = shift(block, furthest)
-            if jump:
-                end += jump
+            held = bucket(block)
+            if held is None:
+                end += shift(block, furthest)
                 continue
             start = end - length + 1
-            items = self.buckets[block].get(tuple(words[start:end + 1]))
-            if items is not None:
-                yield start, items
+            if isinstance(held, dict):
+                held = held.get(tuple(words[start:end + 1]))
+            elif self.words[held:held + length] != words[start:end + 1]:
+                held = None
+            if held is not None:
+                yield start, self._items(held)
             end += 1
 
 
 def build_searches(items: Iterable[tuple[object, str | None]], size: int = WINDOW_WORDS) -> list[WindowSearch]:
     """One search per window length for ``(item_id, text)`` rows."""
-    windows: dict[int, dict[tuple[bytes, ...], set[str]]] = {}
+    by_length: dict[int, list[tuple[str | None, list[bytes]]]] = {}
     for item, text in items:
         words = words_of(text.encode() if text else None)
-        length = min(size, len(words))
-        for start in range(len(words) - length + 1 if length else 0):
-            found = windows.setdefault(length, {}).setdefault(tuple(words[start:start + length]), set())
-            if item is not None:
-                found.add(str(item))
-    return [WindowSearch({w: tuple(i) for w, i in found.items()}, length) for length, found in windows.items()]
+        if words:
+            by_length.setdefault(min(size, len(words)), []).append((None if item is None else str(item), words))
+    return [WindowSearch(found, length) for length, found in by_length.items()]
 
 
 def find_hits(text: bytes | None, searches: list[WindowSearch]) -> tuple[int, list[tuple[int, int]], set[str]]:

@@ -11,6 +11,7 @@ already met in an earlier table is skipped there, so that every link is counted
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -23,17 +24,32 @@ from ledgerline.llm.tables import connected, stage
 from ledgerline.session import read_table
 
 SIMILAR = 0.95
-TABLES = 32
-PROJECTIONS = 14
 STEP = 2.0
+# Share of pairs right at the limit that may meet in no table.
+MISSED = 0.005
 BLOCK = 256
 
 
+def table_shape(count: int, least: float = SIMILAR, missed: float = MISSED, step: float = STEP) -> tuple[int, int]:
+    """Number of tables and of projections for ``count`` vectors.
+
+    With these projections a vector shares a bucket with half an unrelated (orthogonal) vector on
+    average, however many there are, so comparisons grow with the number of vectors and not with
+    its square. The tables make up for the near pairs that so many projections separate.
+    """
+    def meet(cosine: float) -> float:
+        """Chance that one projection puts two vectors into the same step."""
+        width = step / math.sqrt(max(2 - 2 * cosine, 1e-9))
+        return math.erf(width / math.sqrt(2)) - math.sqrt(2 / math.pi) / width * (1 - math.exp(-width * width / 2))
+
+    projections = max(1, math.ceil(math.log(2 * max(count, 1)) / -math.log(meet(0))))
+    return math.ceil(math.log(missed) / math.log1p(-meet(least) ** projections)), projections
+
+
 class StableHash:
     """``tables`` bucket keys per vector from ``projections`` Gaussian projections each."""
 
-    def __init__(self, size: int, tables: int = TABLES, projections: int = PROJECTIONS, step: float = STEP,
-                 seed: int = 5):
+    def __init__(self, size: int, tables: int, projections: int, step: float = STEP, seed: int = 5):
         random = np.random.default_rng([seed, size])
         self.directions = random.standard_normal((size, tables * projections))
         self.shifts = random.uniform(0, step, tables * projections)
@@ -51,8 +67,7 @@ def _unit(vectors: list) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def bucket_vectors(vectors: DataFrame, tables: int = TABLES, projections: int = PROJECTIONS,
-                   step: float = STEP) -> DataFrame:
+def bucket_vectors(vectors: DataFrame, tables: int, projections: int, step: float = STEP) -> DataFrame:
     """Add ``buckets``, one key per table, to rows of ``node`` and a finite, non-zero ``vector``."""
     def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes: dict[int, StableHash] = {}
@@ -127,16 +142,16 @@ def _compare(least: float):
     return compare
 
 
-def group_near_vectors(vectors: DataFrame, least: float = SIMILAR, tables: int = TABLES,
-                       projections: int = PROJECTIONS, step: float = STEP, block: int = BLOCK) -> DataFrame:
+def group_near_vectors(vectors: DataFrame, least: float = SIMILAR, missed: float = MISSED, step: float = STEP,
+                       block: int = BLOCK) -> DataFrame:
     """Link vectors whose cosine is at least ``least`` and name their groups.
 
     ``vectors`` needs ``vec_id`` and ``embedding`` (numbers); other columns are ignored. One row
     per input row: ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (the
     smallest id reachable, its own included) and ``kept``, true where that is the own id.
 
-    With the given tables, two vectors at the limit meet with a probability of 99 %, closer ones
-    almost surely. Vectors that are NULL, empty or zero or that hold NULL or non-finite numbers
+    Two vectors right at the limit are missed with a probability of ``missed``, closer ones hardly
+    ever. Vectors that are NULL, empty or zero or that hold NULL or non-finite numbers
     link with nothing, as do vectors of different length. Repeated rows link with each other. An
     empty table gives no rows.
     """
@@ -149,6 +164,7 @@ def group_near_vectors(vectors: DataFrame, least: float = SIMILAR, tables: int =
     nodes = rows.where("vector is not null").groupBy("node").agg(
         F.first("vector").alias("vector"), F.count("*").alias("weight"), F.min("vec_id").alias("first_id"))
     nodes = stage(nodes, "vector-nodes")
+    tables, projections = table_shape(nodes.count(), least, missed, step)
     placed = stage(bucket_vectors(nodes, tables, projections, step), "vector-buckets")
     bucket = placed.select("node", F.size("vector").alias("length"), F.posexplode("buckets").alias("slot", "bucket"))
     key = ["slot", "bucket", "length"]
