@@ -7,15 +7,19 @@ and block of days, and every stay then looks up the few blocks it covers.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import nan_to_null
 from ledgerline.operators.series import null_safe_join
-from ledgerline.plans.vitals import distinct_readings
 from ledgerline.session import read_table
 
 READMISSION_DAYS = 30
+# Each block of days is this many times as wide as one of the level below: a power of two.
+FAN_BITS = 5
+FAN = 1 << FAN_BITS
 STAY = ["encounter_id", "patient_id", "admit_ts", "discharge_ts"]
 
 
@@ -102,53 +106,74 @@ def dept_daily_census(spark: SparkSession, root: str) -> DataFrame:
         "department_id", "department_name", "day", "in_house", "still_open")
 
 
-def _covered_blocks(start: Column, end: Column, levels: int) -> Column:
-    """The fewest aligned blocks of 1, 2, 4, ... days that make up the days from ``start`` to before ``end``."""
-    def at(level: Column) -> Column:
-        width = F.pow(F.lit(2.0), level)
-        low, high = F.ceil(start / width), F.floor(end / width)
-        piece = lambda wanted, block: F.when((low < high) & (F.pmod(wanted, F.lit(2)) == 1), F.struct(
-            level.alias("level"), block.cast("long").alias("block")))
-        return F.array(piece(low, low), piece(high, high - 1))
-    return F.array_compact(F.flatten(F.transform(F.sequence(F.lit(0), F.lit(levels)), at)))
+def _covered_blocks(start: Column, end: Column, level: int, top: int) -> Column:
+    """The aligned blocks of ``FAN ** level`` days needed to make up the days from ``start`` to before ``end``.
+
+    Days that fill a wider block are left to the next level; ``top`` is the last one.
+    """
+    def inside(width: int) -> tuple[Column, Column]:
+        return F.ceil(start / width), F.floor(end / width)
+
+    def numbers(low: Column, high: Column) -> Column:
+        return F.when(low < high, F.sequence(low, high - 1)).otherwise(F.array().cast("array<bigint>"))
+
+    low, high = inside(FAN ** level)
+    if level == top:
+        return numbers(low, high)
+    wide_low, wide_high = inside(FAN ** (level + 1))
+    return F.when(wide_low < wide_high, F.concat(numbers(low, wide_low * FAN), numbers(wide_high * FAN, high))) \
+        .otherwise(numbers(low, high))
 
 
 def vitals_per_stay(encounters: DataFrame, vitals: DataFrame) -> DataFrame:
     """Readings of each distinct stay from admission to discharge, or to the last one of an open stay.
 
-    Whole days come from daily sums, rolled up into blocks of 1, 2, 4, ... days so that even a stay
-    of years needs few of them. Only on the days of admission and discharge are single readings
-    compared with the stay's times. Copies of a reading count once; a stay without readings has 0.
+    Whole days come from daily sums, and long stretches from sums of ``FAN`` days, of ``FAN`` times as
+    many and so on, so that even a stay of years needs few of them. Each width is summed up from the
+    one below, so a reading is moved about once per width. Only on the days of admission and discharge
+    are single readings compared with the stay's times. Copies of a reading count once; a stay
+    without readings has 0.
     """
-    readings = distinct_readings(vitals).select(
-        "patient_id", "measure_ts", _day("measure_ts").alias("day"), F.lit(1).cast("long").alias("n"),
-        F.col("heart_rate").cast("double").alias("hr_sum"), F.col("heart_rate").isNotNull().cast("long").alias("hr_n"),
-        F.col("spo2").alias("spo2"), nan_to_null("temperature_c").alias("temperature"))
+    # Copies agree in patient and time, so one exchange by patient and day serves to drop them, to
+    # sum up days and to look at single readings. It is shared as long as no use adds a filter of its
+    # own below it, so times are known to be there and days cannot be NULL.
+    keys = ["patient_id", "day", "measure_ts", "vital_id"]
+    readings = vitals.filter("patient_id IS NOT NULL AND measure_ts IS NOT NULL").select(
+        "patient_id", F.coalesce(_day("measure_ts"), F.lit(0)).alias("day"), "measure_ts", "vital_id", F.col("heart_rate").cast("double"),
+        "spo2", nan_to_null("temperature_c").alias("temperature")).repartition("patient_id", "day").groupBy(*keys).agg(
+        *[F.first(c).alias(c) for c in ("heart_rate", "spo2", "temperature")]).select(
+        "patient_id", "measure_ts", "day", F.lit(1).cast("long").alias("n"), F.col("heart_rate").alias("hr_sum"),
+        F.col("heart_rate").isNotNull().cast("long").alias("hr_n"), "spo2", "temperature")
     sums = [F.sum("n").alias("n"), F.sum("hr_sum").alias("hr_sum"), F.sum("hr_n").alias("hr_n"),
             F.min("spo2").alias("spo2"), F.max("temperature").alias("temperature")]
     values = ["n", "hr_sum", "hr_n", "spo2", "temperature"]
     first, last = vitals.agg(F.min(_day("measure_ts")), F.max(_day("measure_ts"))).first()
     first, last = first or 0, last or 0
-    levels = (last - first + 1).bit_length()
+    top = 0
+    while (last - first) // FAN ** top >= 2 * FAN:
+        top += 1
 
+    stays = encounters.select(*STAY).distinct()
     # Days are counted from the first one with readings.
     since = lambda day: day - F.lit(first)
-    daily = readings.groupBy("patient_id", since(F.col("day")).alias("day")).agg(*sums)
-    blocks = daily.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(levels)))).groupBy(
-        "patient_id", "level", F.floor(F.col("day") / F.pow(F.lit(2.0), "level")).alias("block")).agg(*sums)
-
-    stays = encounters.select(*STAY).distinct()
     begin = F.greatest(since(_day("admit_ts")) + 1, F.lit(0))
     end = F.least(F.coalesce(since(_day("discharge_ts")), F.lit(last - first + 1)), F.lit(last - first + 1))
-    whole = stays.withColumn("_at", F.explode(_covered_blocks(begin, end, levels))).select(
-        *STAY, "_at.level", "_at.block").join(blocks, ["patient_id", "level", "block"]).select(*STAY, *values)
+    blocks = readings.groupBy("patient_id", "day").agg(*sums).withColumn("block", since(F.col("day")).cast("long"))
+    whole = []
+    for level in range(top + 1):
+        # Days keep their own numbers, by which the readings are already dealt out.
+        place = "block" if level else "day"
+        wanted = F.explode(_covered_blocks(begin, end, level, top))
+        wanted = stays.select(*STAY, wanted.alias("block")).withColumn("day", (F.col("block") + first).cast("int"))
+        whole.append(wanted.select(*STAY, place).join(blocks, ["patient_id", place]).select(*STAY, *values))
+        blocks = blocks.groupBy("patient_id", F.shiftright("block", FAN_BITS).alias("block")).agg(*sums)
     edges = F.array_distinct(F.array_compact(F.array(_day("admit_ts"), _day("discharge_ts"))))
     inside = (F.col("measure_ts") >= F.col("admit_ts")) & F.coalesce(F.col("measure_ts") <= F.col("discharge_ts"), F.lit(True))
     partial = stays.withColumn("day", F.explode(edges)).join(readings, ["patient_id", "day"]).filter(inside).select(
         *STAY, *values)
     none = stays.select(*STAY, F.lit(0).cast("long").alias("n"), *[
         F.lit(None).cast(readings.schema[v].dataType).alias(v) for v in values[1:]])
-    return none.unionByName(whole).unionByName(partial).groupBy(*STAY).agg(*sums).select(
+    return reduce(DataFrame.unionByName, [none, *whole, partial]).groupBy(*STAY).agg(*sums).select(
         *STAY, F.col("n").alias("readings"), F.try_divide("hr_sum", "hr_n").alias("avg_heart_rate"),
         F.col("spo2").alias("min_spo2"), F.col("temperature").alias("max_temperature_c"))
 
