@@ -6,9 +6,11 @@ import html as htmllib
 import re
 
 import duckdb
+import pyarrow as pa
+import pytest
 
 from ledgerline.operators.extract import parse_cards
-from ledgerline.operators.text import term_counts
+from ledgerline.operators.text import contenders, keywords, term_counts
 from ledgerline.plans import catalogue, corpus
 from tests.oracle import assert_same_rows, duckdb_frame
 
@@ -110,3 +112,20 @@ def test_single_csv_keeps_padding_and_quotes(spark, tmp_path):
     with open(tmp_path / "out" / "rows.csv", newline="", encoding="utf-8") as f:
         got = list(csv.reader(f))
     assert got[0] == ["a", "b"] and sorted(got[1:]) == sorted([r[0] or "", r[1]] for r in rows)
+
+
+@pytest.mark.parametrize("common_terms", [0, 60, 3000])
+def test_keywords_do_not_depend_on_the_common_terms(spark, small, common_terms):
+    """Terms are left out early only if they cannot be among the best, however few are known beforehand."""
+    docs = spark.read.parquet(f"{small}/documents.parquet")
+    assert_same_rows(keywords(docs, common_terms=common_terms), duckdb_frame(small, corpus.KEYWORDS_SQL))
+
+
+def test_common_words_are_dropped_before_the_join(spark):
+    """Two words of each text are its own, the other six stand in all texts: only the two are joined."""
+    texts = [(i, "xx", f"a b c d e f own{'xyz'[i % 3] * (i + 1)} more{'xyz'[i % 3] * (i + 1)}") for i in range(30)]
+    docs = spark.createDataFrame(texts, "doc_id long, lang string, text string")
+    found = keywords(docs, top=2, common_terms=6)
+    assert found.count() == 60 and found.filter("length(term) = 1").isEmpty()
+    common = pa.table({"lang": ["xx"] * 6, "term": list("abcdef"), "rarity": [0.0] * 6})
+    assert term_counts(docs, ["doc_id", "lang"], wanted=contenders(common, 2.0, 3.0, 2)).count() == 60
